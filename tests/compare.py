@@ -1,0 +1,67 @@
+"""Comparing a job's result with a DuckDB statement over the same inputs."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections import Counter
+
+import duckdb
+
+INPUTS = (
+    "subjects",
+    "sync_requests",
+    "google_pages",
+    "heart_rate_samples",
+    "apple_exports",
+    "withings_payloads",
+    "weather_payloads",
+)
+
+
+def duck_rows(input_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in INPUTS:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{input_dir}/{t}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return float(f"{v:.9g}")
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def multiset(rows) -> Counter:
+    return Counter(tuple(_norm(x) for x in r) for r in rows)
+
+
+def assert_same(df, input_dir: str, sql: str) -> None:
+    """Assert the frame holds exactly the rows (and column names) of the statement."""
+    cols, expected = duck_rows(input_dir, sql)
+    assert df.columns == cols, (df.columns, cols)
+    got = multiset(df.collect())
+    want = multiset(expected)
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
+        f"{sum(extra.values())} unexpected, e.g. {list(extra)[:3]}"
+    )

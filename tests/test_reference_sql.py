@@ -1,0 +1,33 @@
+"""Every job that has a reference statement returns exactly its rows."""
+
+import importlib
+
+import pytest
+
+from tests.compare import assert_same
+from tests.conftest import data_dir
+from vitals.plans import reference_sql, reference_sql_names
+
+# job name -> module holding the job
+JOB_MODULES = (
+    "vitals.plans.bronze",
+    "vitals.plans.build",
+    "vitals.plans.insights",
+    "vitals.plans.pages",
+    "vitals.sources.requests",
+)
+
+
+def job(name):
+    for m in JOB_MODULES:
+        mod = importlib.import_module(m)
+        if hasattr(mod, name):
+            return getattr(mod, name)
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_matches_reference(spark, name, scale):
+    folder = data_dir(scale)
+    assert_same(job(name)(spark, folder), folder, reference_sql(name))

@@ -1,0 +1,7 @@
+-- Per export: whether it ends with its closing root tag, and its start-tag counts.
+SELECT export_id, subject_id,
+       regexp_matches(xml, '</HealthData>\s*$') AS complete,
+       CAST(len(regexp_extract_all(xml, '<Record(?:[\s/][^<>]*)?>')) AS BIGINT) AS records,
+       CAST(len(regexp_extract_all(xml, '<Workout(?:[\s/][^<>]*)?>')) AS BIGINT) AS workouts,
+       CAST(len(regexp_extract_all(xml, '<ActivitySummary(?:[\s/][^<>]*)?>')) AS BIGINT) AS summaries
+FROM apple_exports

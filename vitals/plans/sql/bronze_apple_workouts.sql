@@ -1,0 +1,34 @@
+-- Every Workout element of complete Apple exports with its distance and energy
+-- totals (the attribute if non-zero, else the first matching direct statistic).
+WITH complete AS (
+  SELECT export_id, subject_id, exported_at, regexp_extract_all(xml, '(?s)<Workout(?:\s[^<>]*?)?(?:/>|>.*?</Workout>)') AS tags
+  FROM apple_exports
+  WHERE regexp_matches(xml, '</HealthData>\s*$')
+), el AS (
+  SELECT export_id, subject_id, exported_at, unnest(tags) AS tag, unnest(range(len(tags))) AS pos
+  FROM complete
+), w AS (
+  SELECT subject_id, exported_at, pos,
+         regexp_extract(tag, '^<Workout(?:\s[^<>]*?)?/?>') AS head,
+         regexp_extract_all(tag, '<WorkoutStatistics(?:[\s/][^<>]*)?>') AS stats
+  FROM el
+), a AS (
+  SELECT subject_id, exported_at, pos, stats,
+         CASE WHEN regexp_matches(head, '\sworkoutActivityType="') THEN regexp_extract(head, '\sworkoutActivityType="([^"]*)"', 1) END AS a_type,
+         CASE WHEN regexp_matches(head, '\ssourceName="') THEN regexp_extract(head, '\ssourceName="([^"]*)"', 1) END AS a_source,
+         CASE WHEN regexp_matches(head, '\sstartDate="') THEN regexp_extract(head, '\sstartDate="([^"]*)"', 1) END AS a_start,
+         CASE WHEN regexp_matches(head, '\sendDate="') THEN regexp_extract(head, '\sendDate="([^"]*)"', 1) END AS a_end,
+         CASE WHEN regexp_matches(head, '\stotalDistance="') THEN regexp_extract(head, '\stotalDistance="([^"]*)"', 1) END AS a_distance,
+         CASE WHEN regexp_matches(head, '\stotalEnergyBurned="') THEN regexp_extract(head, '\stotalEnergyBurned="([^"]*)"', 1) END AS a_energy
+  FROM w
+), keyed AS (
+  SELECT *, sha1(concat_ws('|', coalesce(a_type, 'None'), coalesce(a_source, 'None'), coalesce(a_start, 'None'),
+                           coalesce(a_end, 'None'))) AS workout_id
+  FROM a
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY subject_id, workout_id ORDER BY exported_at DESC, pos DESC) AS rn FROM keyed
+)
+SELECT subject_id, workout_id, a_type AS workout_type, a_source AS source_name, a_start AS start_date, a_end AS end_date,
+       coalesce(nullif(TRY_CAST(trim(a_distance) AS DOUBLE), 0.0), TRY_CAST(CASE WHEN regexp_matches(list_filter(stats, lambda s: CASE WHEN regexp_matches(s, '\stype="') THEN regexp_extract(s, '\stype="([^"]*)"', 1) END = 'HKQuantityTypeIdentifierDistanceWalkingRunning')[1], '\ssum="') THEN regexp_extract(list_filter(stats, lambda s: CASE WHEN regexp_matches(s, '\stype="') THEN regexp_extract(s, '\stype="([^"]*)"', 1) END = 'HKQuantityTypeIdentifierDistanceWalkingRunning')[1], '\ssum="([^"]*)"', 1) END AS DOUBLE)) AS total_distance_km,
+       coalesce(nullif(TRY_CAST(trim(a_energy) AS DOUBLE), 0.0), TRY_CAST(CASE WHEN regexp_matches(list_filter(stats, lambda s: CASE WHEN regexp_matches(s, '\stype="') THEN regexp_extract(s, '\stype="([^"]*)"', 1) END = 'HKQuantityTypeIdentifierActiveEnergyBurned')[1], '\ssum="') THEN regexp_extract(list_filter(stats, lambda s: CASE WHEN regexp_matches(s, '\stype="') THEN regexp_extract(s, '\stype="([^"]*)"', 1) END = 'HKQuantityTypeIdentifierActiveEnergyBurned')[1], '\ssum="([^"]*)"', 1) END AS DOUBLE)) AS total_energy_kcal
+FROM ranked WHERE rn = 1

@@ -1,0 +1,30 @@
+-- Bronze table of Google 'activity-level' points: decode every landed page of
+-- the type, key each point, keep the copy from the latest download (then the
+-- later page, then the later position).
+WITH pages AS (
+  SELECT subject_id, fetched_at, page_no, payload,
+         unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+  FROM google_pages
+  WHERE data_type = 'activity-level'
+), pts AS (
+  SELECT subject_id, fetched_at, page_no, pos,
+         json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+  FROM pages
+), decoded AS (
+  SELECT subject_id, fetched_at, page_no, pos,
+         coalesce(nullif(json_extract_string(dp, '$.name'), ''), sha1(concat_ws('|', 'activityLevel', coalesce(json_extract_string(dp, '$.activityLevel.interval.startTime'), 'None'), coalesce(json_extract_string(dp, '$.activityLevel.interval.endTime'), 'None'), coalesce(json_extract_string(dp, '$.activityLevel.activityLevelType'), 'None')))) AS data_point_id,
+         json_extract_string(dp, '$.dataSource.platform') AS platform,
+         json_extract_string(dp, '$.activityLevel.interval.startTime') AS start_time,
+         CASE WHEN json_extract_string(dp, '$.activityLevel.interval.startUtcOffset') = '' THEN NULL ELSE TRY_CAST(trunc(TRY_CAST(rtrim(json_extract_string(dp, '$.activityLevel.interval.startUtcOffset'), 's') AS DOUBLE)) AS BIGINT) END AS start_utc_offset_s,
+         json_extract_string(dp, '$.activityLevel.interval.endTime') AS end_time,
+         json_extract_string(dp, '$.activityLevel.activityLevelType') AS category
+  FROM pts
+), ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY subject_id, data_point_id
+           ORDER BY fetched_at DESC, page_no DESC, pos DESC) AS rn
+  FROM decoded
+)
+SELECT subject_id, data_point_id, platform, start_time, start_utc_offset_s, end_time, category
+FROM ranked
+WHERE rn = 1

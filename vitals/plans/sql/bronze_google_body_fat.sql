@@ -1,0 +1,29 @@
+-- Bronze table of Google 'body-fat' points: decode every landed page of
+-- the type, key each point, keep the copy from the latest download (then the
+-- later page, then the later position).
+WITH pages AS (
+  SELECT subject_id, fetched_at, page_no, payload,
+         unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+  FROM google_pages
+  WHERE data_type = 'body-fat'
+), pts AS (
+  SELECT subject_id, fetched_at, page_no, pos,
+         json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+  FROM pages
+), decoded AS (
+  SELECT subject_id, fetched_at, page_no, pos,
+         coalesce(nullif(json_extract_string(dp, '$.name'), ''), sha1(concat_ws('|', 'bodyFat', coalesce(json_extract_string(dp, '$.bodyFat.sampleTime.physicalTime'), 'None'), coalesce(CAST(TRY_CAST(json_extract_string(dp, '$.bodyFat.percentage') AS DOUBLE) AS VARCHAR), 'None')))) AS data_point_id,
+         json_extract_string(dp, '$.dataSource.platform') AS platform,
+         json_extract_string(dp, '$.bodyFat.sampleTime.physicalTime') AS sample_time,
+         CASE WHEN json_extract_string(dp, '$.bodyFat.sampleTime.utcOffset') = '' THEN NULL ELSE TRY_CAST(trunc(TRY_CAST(rtrim(json_extract_string(dp, '$.bodyFat.sampleTime.utcOffset'), 's') AS DOUBLE)) AS BIGINT) END AS sample_utc_offset_s,
+         TRY_CAST(json_extract_string(dp, '$.bodyFat.percentage') AS DOUBLE) AS value
+  FROM pts
+), ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY subject_id, data_point_id
+           ORDER BY fetched_at DESC, page_no DESC, pos DESC) AS rn
+  FROM decoded
+)
+SELECT subject_id, data_point_id, platform, sample_time, sample_utc_offset_s, value
+FROM ranked
+WHERE rn = 1

@@ -1,0 +1,28 @@
+-- Bronze table of Google 'heart-rate' points: decode every landed page of
+-- the type, key each point, keep the copy from the latest download (then the
+-- later page, then the later position).
+WITH pages AS (
+  SELECT subject_id, fetched_at, page_no, payload,
+         unnest(range(CAST(coalesce(json_array_length(payload, '$.rollupDataPoints'), 0) AS BIGINT))) AS pos
+  FROM google_pages
+  WHERE data_type = 'heart-rate'
+), pts AS (
+  SELECT subject_id, fetched_at, page_no, pos,
+         json_extract(payload, '$.rollupDataPoints[' || pos || ']') AS dp
+  FROM pages
+), decoded AS (
+  SELECT subject_id, fetched_at, page_no, pos,
+         CASE WHEN TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.civilStartTime.date.year') AS DOUBLE)) AS BIGINT) IS NOT NULL AND TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.civilStartTime.date.month') AS DOUBLE)) AS BIGINT) IS NOT NULL AND TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.civilStartTime.date.day') AS DOUBLE)) AS BIGINT) IS NOT NULL THEN printf('%04d-%02d-%02d', TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.civilStartTime.date.year') AS DOUBLE)) AS BIGINT), TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.civilStartTime.date.month') AS DOUBLE)) AS BIGINT), TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.civilStartTime.date.day') AS DOUBLE)) AS BIGINT)) END AS date,
+         TRY_CAST(json_extract_string(dp, '$.heartRate.beatsPerMinuteAvg') AS DOUBLE) AS avg_bpm,
+         TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.heartRate.beatsPerMinuteMin') AS DOUBLE)) AS BIGINT) AS min_bpm,
+         TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.heartRate.beatsPerMinuteMax') AS DOUBLE)) AS BIGINT) AS max_bpm
+  FROM pts
+), ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY subject_id, date
+           ORDER BY fetched_at DESC, page_no DESC, pos DESC) AS rn
+  FROM decoded
+)
+SELECT subject_id, date, avg_bpm, min_bpm, max_bpm
+FROM ranked
+WHERE rn = 1

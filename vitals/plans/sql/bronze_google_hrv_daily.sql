@@ -1,0 +1,29 @@
+-- Bronze table of Google 'daily-heart-rate-variability' points: decode every landed page of
+-- the type, key each point, keep the copy from the latest download (then the
+-- later page, then the later position).
+WITH pages AS (
+  SELECT subject_id, fetched_at, page_no, payload,
+         unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+  FROM google_pages
+  WHERE data_type = 'daily-heart-rate-variability'
+), pts AS (
+  SELECT subject_id, fetched_at, page_no, pos,
+         json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+  FROM pages
+), decoded AS (
+  SELECT subject_id, fetched_at, page_no, pos,
+         CASE WHEN TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyHeartRateVariability.date.year') AS DOUBLE)) AS BIGINT) IS NOT NULL AND TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyHeartRateVariability.date.month') AS DOUBLE)) AS BIGINT) IS NOT NULL AND TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyHeartRateVariability.date.day') AS DOUBLE)) AS BIGINT) IS NOT NULL THEN printf('%04d-%02d-%02d', TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyHeartRateVariability.date.year') AS DOUBLE)) AS BIGINT), TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyHeartRateVariability.date.month') AS DOUBLE)) AS BIGINT), TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyHeartRateVariability.date.day') AS DOUBLE)) AS BIGINT)) END AS date,
+         TRY_CAST(json_extract_string(dp, '$.dailyHeartRateVariability.averageHeartRateVariabilityMilliseconds') AS DOUBLE) AS avg_hrv_ms,
+         TRY_CAST(json_extract_string(dp, '$.dailyHeartRateVariability.nonRemHeartRateBeatsPerMinute') AS DOUBLE) AS non_rem_bpm,
+         TRY_CAST(json_extract_string(dp, '$.dailyHeartRateVariability.entropy') AS DOUBLE) AS entropy,
+         TRY_CAST(json_extract_string(dp, '$.dailyHeartRateVariability.deepSleepRootMeanSquareOfSuccessiveDifferencesMilliseconds') AS DOUBLE) AS deep_sleep_rmssd_ms
+  FROM pts
+), ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY subject_id, date
+           ORDER BY fetched_at DESC, page_no DESC, pos DESC) AS rn
+  FROM decoded
+)
+SELECT subject_id, date, avg_hrv_ms, non_rem_bpm, entropy, deep_sleep_rmssd_ms
+FROM ranked
+WHERE rn = 1

@@ -1,0 +1,29 @@
+-- Bronze table of Google 'daily-oxygen-saturation' points: decode every landed page of
+-- the type, key each point, keep the copy from the latest download (then the
+-- later page, then the later position).
+WITH pages AS (
+  SELECT subject_id, fetched_at, page_no, payload,
+         unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+  FROM google_pages
+  WHERE data_type = 'daily-oxygen-saturation'
+), pts AS (
+  SELECT subject_id, fetched_at, page_no, pos,
+         json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+  FROM pages
+), decoded AS (
+  SELECT subject_id, fetched_at, page_no, pos,
+         CASE WHEN TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyOxygenSaturation.date.year') AS DOUBLE)) AS BIGINT) IS NOT NULL AND TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyOxygenSaturation.date.month') AS DOUBLE)) AS BIGINT) IS NOT NULL AND TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyOxygenSaturation.date.day') AS DOUBLE)) AS BIGINT) IS NOT NULL THEN printf('%04d-%02d-%02d', TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyOxygenSaturation.date.year') AS DOUBLE)) AS BIGINT), TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyOxygenSaturation.date.month') AS DOUBLE)) AS BIGINT), TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyOxygenSaturation.date.day') AS DOUBLE)) AS BIGINT)) END AS date,
+         TRY_CAST(json_extract_string(dp, '$.dailyOxygenSaturation.averagePercentage') AS DOUBLE) AS avg_pct,
+         TRY_CAST(json_extract_string(dp, '$.dailyOxygenSaturation.lowerBoundPercentage') AS DOUBLE) AS lower_pct,
+         TRY_CAST(json_extract_string(dp, '$.dailyOxygenSaturation.upperBoundPercentage') AS DOUBLE) AS upper_pct,
+         TRY_CAST(json_extract_string(dp, '$.dailyOxygenSaturation.standardDeviationPercentage') AS DOUBLE) AS stddev_pct
+  FROM pts
+), ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY subject_id, date
+           ORDER BY fetched_at DESC, page_no DESC, pos DESC) AS rn
+  FROM decoded
+)
+SELECT subject_id, date, avg_pct, lower_pct, upper_pct, stddev_pct
+FROM ranked
+WHERE rn = 1

@@ -31,11 +31,14 @@ from vitals.functions import (
 # Ordering of copies of one point: the latest download wins, then the later
 # page of that download, then the later position in the page.
 MERGE_ORDER = ("_fetched_at", "_page_no", "_pos")
-TECHNICAL = [
-    F.col("fetched_at").alias("_fetched_at"),
-    F.col("page_no").alias("_page_no"),
-    F.col("pos").alias("_pos"),
-]
+
+
+def _technical() -> list[Column]:
+    return [
+        F.col("fetched_at").alias("_fetched_at"),
+        F.col("page_no").alias("_page_no"),
+        F.col("pos").alias("_pos"),
+    ]
 
 
 @dataclass(frozen=True)
@@ -276,7 +279,7 @@ def point_rows(points: DataFrame, spec: PointSpec, technical: bool = True) -> Da
     for f in spec.fields:
         cols.append(_convert(_get(v, f.path), f.kind).alias(f.name))
     if technical:
-        cols += TECHNICAL
+        cols += _technical()
     return points.select(*cols)
 
 
