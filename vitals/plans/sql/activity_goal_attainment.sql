@@ -1,0 +1,36 @@
+-- Days per subject on which each Apple activity goal was met.
+WITH s AS (
+  WITH s AS (
+    WITH complete AS (
+      SELECT export_id, subject_id, exported_at, regexp_extract_all(xml, '<ActivitySummary(?:[\s/][^<>]*)?>') AS tags
+      FROM apple_exports
+      WHERE regexp_matches(xml, '</HealthData>\s*$')
+    ), el AS (
+      SELECT export_id, subject_id, exported_at, unnest(tags) AS tag, unnest(range(len(tags))) AS pos
+      FROM complete
+    ), s AS (
+      SELECT subject_id, exported_at, pos, CASE WHEN regexp_matches(tag, '\sdateComponents="') THEN regexp_extract(tag, '\sdateComponents="([^"]*)"', 1) END AS date,
+             TRY_CAST(trim(CASE WHEN regexp_matches(tag, '\sactiveEnergyBurned="') THEN regexp_extract(tag, '\sactiveEnergyBurned="([^"]*)"', 1) END) AS DOUBLE) AS active_energy_kcal,
+             TRY_CAST(trim(CASE WHEN regexp_matches(tag, '\sactiveEnergyBurnedGoal="') THEN regexp_extract(tag, '\sactiveEnergyBurnedGoal="([^"]*)"', 1) END) AS DOUBLE) AS active_energy_goal_kcal,
+             TRY_CAST(trim(CASE WHEN regexp_matches(tag, '\sappleExerciseTime="') THEN regexp_extract(tag, '\sappleExerciseTime="([^"]*)"', 1) END) AS DOUBLE) AS exercise_minutes,
+             TRY_CAST(trim(CASE WHEN regexp_matches(tag, '\sappleExerciseTimeGoal="') THEN regexp_extract(tag, '\sappleExerciseTimeGoal="([^"]*)"', 1) END) AS DOUBLE) AS exercise_goal_minutes,
+             TRY_CAST(trim(CASE WHEN regexp_matches(tag, '\sappleStandHours="') THEN regexp_extract(tag, '\sappleStandHours="([^"]*)"', 1) END) AS DOUBLE) AS stand_hours,
+             TRY_CAST(trim(CASE WHEN regexp_matches(tag, '\sappleStandHoursGoal="') THEN regexp_extract(tag, '\sappleStandHoursGoal="([^"]*)"', 1) END) AS DOUBLE) AS stand_goal_hours
+      FROM el
+    ), ranked AS (
+      SELECT *, row_number() OVER (PARTITION BY subject_id, date ORDER BY exported_at DESC, pos DESC) AS rn FROM s
+    )
+    SELECT subject_id, date, active_energy_kcal, active_energy_goal_kcal, exercise_minutes, exercise_goal_minutes, stand_hours, stand_goal_hours
+    FROM ranked WHERE rn = 1
+  )
+  SELECT subject_id, CAST(date AS DATE) AS date, active_energy_kcal, active_energy_goal_kcal, exercise_minutes,
+         exercise_goal_minutes, stand_hours, stand_goal_hours
+  FROM s
+)
+SELECT subject_id, count(*) AS days,
+       count(*) FILTER (WHERE active_energy_kcal >= active_energy_goal_kcal) AS move_days,
+       count(*) FILTER (WHERE exercise_minutes >= exercise_goal_minutes) AS exercise_days,
+       count(*) FILTER (WHERE stand_hours >= stand_goal_hours) AS stand_days,
+       count(*) FILTER (WHERE active_energy_kcal >= active_energy_goal_kcal AND exercise_minutes >= exercise_goal_minutes
+                        AND stand_hours >= stand_goal_hours) AS all_days
+FROM s GROUP BY subject_id

@@ -1,0 +1,34 @@
+-- Every Apple record type per subject and wall-clock day.
+WITH r AS (
+  WITH complete AS (
+    SELECT export_id, subject_id, exported_at, regexp_extract_all(xml, '<Record(?:[\s/][^<>]*)?>') AS tags
+    FROM apple_exports
+    WHERE regexp_matches(xml, '</HealthData>\s*$')
+  ), el AS (
+    SELECT export_id, subject_id, exported_at, unnest(tags) AS tag, unnest(range(len(tags))) AS pos
+    FROM complete
+  ), rec AS (
+    SELECT subject_id, exported_at, pos,
+           CASE WHEN regexp_matches(tag, '\stype="') THEN regexp_extract(tag, '\stype="([^"]*)"', 1) END AS a_type,
+           CASE WHEN regexp_matches(tag, '\ssourceName="') THEN regexp_extract(tag, '\ssourceName="([^"]*)"', 1) END AS a_sourceName,
+           CASE WHEN regexp_matches(tag, '\sunit="') THEN regexp_extract(tag, '\sunit="([^"]*)"', 1) END AS a_unit,
+           CASE WHEN regexp_matches(tag, '\svalue="') THEN regexp_extract(tag, '\svalue="([^"]*)"', 1) END AS a_value,
+           CASE WHEN regexp_matches(tag, '\screationDate="') THEN regexp_extract(tag, '\screationDate="([^"]*)"', 1) END AS a_creationDate,
+           CASE WHEN regexp_matches(tag, '\sstartDate="') THEN regexp_extract(tag, '\sstartDate="([^"]*)"', 1) END AS a_startDate,
+           CASE WHEN regexp_matches(tag, '\sendDate="') THEN regexp_extract(tag, '\sendDate="([^"]*)"', 1) END AS a_endDate
+    FROM el
+  ), keyed AS (
+    SELECT *, sha1(concat_ws('|', coalesce(a_type, 'None'), coalesce(a_sourceName, 'None'), coalesce(a_startDate, 'None'),
+                             coalesce(a_endDate, 'None'), coalesce(a_value, 'None'))) AS record_id
+    FROM rec
+  ), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY subject_id, record_id ORDER BY exported_at DESC, pos DESC) AS rn FROM keyed
+  )
+  SELECT subject_id, record_id, a_type AS type, a_sourceName AS source_name, a_unit AS unit,
+         TRY_CAST(trim(a_value) AS DOUBLE) AS value, a_value AS value_text, a_creationDate AS creation_date,
+         a_startDate AS start_date, a_endDate AS end_date
+  FROM ranked WHERE rn = 1
+)
+SELECT subject_id, CAST(substr(start_date, 1, 10) AS DATE) AS date, type, count(*) AS records, count(value) AS value_count, sum(value) AS value_sum,
+       avg(value) AS value_avg, min(value) AS value_min, max(value) AS value_max
+FROM r GROUP BY ALL

@@ -1,0 +1,13 @@
+-- Each request's range split into half-open chunks of at most chunk_days days.
+WITH r AS (
+  SELECT *, coalesce(chunk_days, 14) AS cd FROM sync_requests
+), v AS (
+  SELECT *, CAST(ceil(date_diff('day', start_date, end_date) / cd) AS BIGINT) AS n
+  FROM r WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND start_date < end_date AND cd >= 1
+), k AS (
+  SELECT *, unnest(range(n)) AS k FROM v
+)
+SELECT request_id, CAST(k AS INTEGER) AS chunk_no, subject_id, source, lower(trim(data_type)) AS data_type,
+       CAST(start_date + CAST(k * cd AS INTEGER) AS DATE) AS chunk_start,
+       CAST(least(start_date + CAST((k + 1) * cd AS INTEGER), end_date) AS DATE) AS chunk_end
+FROM k

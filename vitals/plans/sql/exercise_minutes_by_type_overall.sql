@@ -1,0 +1,46 @@
+-- Exercise minutes per type across subjects, with distinct subjects.
+WITH e AS (
+  WITH e AS (
+    WITH pages AS (
+      SELECT subject_id, fetched_at, page_no, payload,
+             unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+      FROM google_pages
+      WHERE data_type = 'exercise'
+    ), pts AS (
+      SELECT subject_id, fetched_at, page_no, pos,
+             json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+      FROM pages
+    ), decoded AS (
+      SELECT subject_id, fetched_at, page_no, pos,
+             coalesce(nullif(json_extract_string(dp, '$.name'), ''), sha1(concat_ws('|', 'exercise', coalesce(json_extract_string(dp, '$.exercise.interval.startTime'), 'None'), coalesce(json_extract_string(dp, '$.exercise.interval.endTime'), 'None')))) AS data_point_id,
+             json_extract_string(dp, '$.dataSource.platform') AS platform,
+             json_extract_string(dp, '$.exercise.interval.startTime') AS start_time,
+             CASE WHEN json_extract_string(dp, '$.exercise.interval.startUtcOffset') = '' THEN NULL ELSE TRY_CAST(trunc(TRY_CAST(rtrim(json_extract_string(dp, '$.exercise.interval.startUtcOffset'), 's') AS DOUBLE)) AS BIGINT) END AS start_utc_offset_s,
+             json_extract_string(dp, '$.exercise.interval.endTime') AS end_time,
+             json_extract_string(dp, '$.exercise.exerciseType') AS exercise_type,
+             json_extract_string(dp, '$.exercise.displayName') AS display_name,
+             CASE WHEN json_extract_string(dp, '$.exercise.activeDuration') = '' THEN NULL ELSE TRY_CAST(trunc(TRY_CAST(rtrim(json_extract_string(dp, '$.exercise.activeDuration'), 's') AS DOUBLE)) AS BIGINT) END AS active_duration_s,
+             TRY_CAST(json_extract_string(dp, '$.exercise.metricsSummary.caloriesKcal') AS DOUBLE) AS calories_kcal,
+             TRY_CAST(json_extract_string(dp, '$.exercise.metricsSummary.distanceMillimeters') AS DOUBLE) / 1000.0 AS distance_m,
+             TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.exercise.metricsSummary.steps') AS DOUBLE)) AS BIGINT) AS steps,
+             TRY_CAST(json_extract_string(dp, '$.exercise.metricsSummary.averageHeartRateBeatsPerMinute') AS DOUBLE) AS avg_heart_rate,
+             TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.exercise.metricsSummary.activeZoneMinutes') AS DOUBLE)) AS BIGINT) AS active_zone_minutes
+      FROM pts
+    ), ranked AS (
+      SELECT *, row_number() OVER (
+               PARTITION BY subject_id, data_point_id
+               ORDER BY fetched_at DESC, page_no DESC, pos DESC) AS rn
+      FROM decoded
+    )
+    SELECT subject_id, data_point_id, platform, start_time, start_utc_offset_s, end_time, exercise_type, display_name, active_duration_s, calories_kcal, distance_m, steps, avg_heart_rate, active_zone_minutes
+    FROM ranked
+    WHERE rn = 1
+  )
+  SELECT subject_id, data_point_id, platform, exercise_type, display_name,
+         (CAST(start_time AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS start_ts, (CAST(end_time AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS end_ts,
+         active_duration_s / 60.0 AS duration_minutes, calories_kcal, distance_m / 1000.0 AS distance_km,
+         steps, avg_heart_rate, active_zone_minutes
+  FROM e
+)
+SELECT exercise_type, sum(duration_minutes) AS total_minutes, count(DISTINCT subject_id) AS subjects
+FROM e GROUP BY exercise_type

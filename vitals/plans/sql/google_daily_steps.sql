@@ -1,0 +1,32 @@
+-- Steps per subject and local day (UTC plus the interval's offset).
+WITH s AS (
+  WITH pages AS (
+    SELECT subject_id, fetched_at, page_no, payload,
+           unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+    FROM google_pages
+    WHERE data_type = 'steps'
+  ), pts AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+    FROM pages
+  ), decoded AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           coalesce(nullif(json_extract_string(dp, '$.name'), ''), sha1(concat_ws('|', 'steps', coalesce(json_extract_string(dp, '$.steps.interval.startTime'), 'None'), coalesce(json_extract_string(dp, '$.steps.interval.endTime'), 'None'), coalesce(json_extract_string(dp, '$.steps.count'), 'None')))) AS data_point_id,
+           json_extract_string(dp, '$.dataSource.platform') AS platform,
+           json_extract_string(dp, '$.steps.interval.startTime') AS start_time,
+           CASE WHEN json_extract_string(dp, '$.steps.interval.startUtcOffset') = '' THEN NULL ELSE TRY_CAST(trunc(TRY_CAST(rtrim(json_extract_string(dp, '$.steps.interval.startUtcOffset'), 's') AS DOUBLE)) AS BIGINT) END AS start_utc_offset_s,
+           json_extract_string(dp, '$.steps.interval.endTime') AS end_time,
+           TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.steps.count') AS DOUBLE)) AS BIGINT) AS count
+    FROM pts
+  ), ranked AS (
+    SELECT *, row_number() OVER (
+             PARTITION BY subject_id, data_point_id
+             ORDER BY fetched_at DESC, page_no DESC, pos DESC) AS rn
+    FROM decoded
+  )
+  SELECT subject_id, data_point_id, platform, start_time, start_utc_offset_s, end_time, count
+  FROM ranked
+  WHERE rn = 1
+)
+SELECT subject_id, CAST((CAST(start_time AS TIMESTAMPTZ) AT TIME ZONE 'UTC') + to_seconds(coalesce(start_utc_offset_s, 0)) AS DATE) AS date, CAST(sum(count) AS BIGINT) AS steps
+FROM s GROUP BY ALL

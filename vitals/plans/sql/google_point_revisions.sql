@@ -1,0 +1,102 @@
+-- Points whose copies carry two or more distinct values, with the first value
+-- landed and the value the bronze table keeps.
+WITH allrows AS (
+  SELECT * FROM (
+    WITH pages AS (
+      SELECT subject_id, fetched_at, page_no, payload,
+             unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+      FROM google_pages
+      WHERE data_type = 'steps'
+    ), pts AS (
+      SELECT subject_id, fetched_at, page_no, pos,
+             json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+      FROM pages
+    ), decoded AS (
+      SELECT subject_id, fetched_at, page_no, pos,
+             coalesce(nullif(json_extract_string(dp, '$.name'), ''), sha1(concat_ws('|', 'steps', coalesce(json_extract_string(dp, '$.steps.interval.startTime'), 'None'), coalesce(json_extract_string(dp, '$.steps.interval.endTime'), 'None'), coalesce(json_extract_string(dp, '$.steps.count'), 'None')))) AS data_point_id,
+             json_extract_string(dp, '$.dataSource.platform') AS platform,
+             json_extract_string(dp, '$.steps.interval.startTime') AS start_time,
+             CASE WHEN json_extract_string(dp, '$.steps.interval.startUtcOffset') = '' THEN NULL ELSE TRY_CAST(trunc(TRY_CAST(rtrim(json_extract_string(dp, '$.steps.interval.startUtcOffset'), 's') AS DOUBLE)) AS BIGINT) END AS start_utc_offset_s,
+             json_extract_string(dp, '$.steps.interval.endTime') AS end_time,
+             TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.steps.count') AS DOUBLE)) AS BIGINT) AS count
+      FROM pts
+    )
+    SELECT subject_id, 'steps' AS data_type, data_point_id AS data_point_id, CAST(count AS DOUBLE) AS value, fetched_at, page_no, pos
+    FROM decoded
+  )
+  UNION ALL
+  SELECT * FROM (
+    WITH pages AS (
+      SELECT subject_id, fetched_at, page_no, payload,
+             unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+      FROM google_pages
+      WHERE data_type = 'distance'
+    ), pts AS (
+      SELECT subject_id, fetched_at, page_no, pos,
+             json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+      FROM pages
+    ), decoded AS (
+      SELECT subject_id, fetched_at, page_no, pos,
+             coalesce(nullif(json_extract_string(dp, '$.name'), ''), sha1(concat_ws('|', 'distance', coalesce(json_extract_string(dp, '$.distance.interval.startTime'), 'None'), coalesce(json_extract_string(dp, '$.distance.interval.endTime'), 'None'), 'None'))) AS data_point_id,
+             json_extract_string(dp, '$.dataSource.platform') AS platform,
+             json_extract_string(dp, '$.distance.interval.startTime') AS start_time,
+             CASE WHEN json_extract_string(dp, '$.distance.interval.startUtcOffset') = '' THEN NULL ELSE TRY_CAST(trunc(TRY_CAST(rtrim(json_extract_string(dp, '$.distance.interval.startUtcOffset'), 's') AS DOUBLE)) AS BIGINT) END AS start_utc_offset_s,
+             json_extract_string(dp, '$.distance.interval.endTime') AS end_time,
+             TRY_CAST(json_extract_string(dp, '$.distance.millimeters') AS DOUBLE) AS value
+      FROM pts
+    )
+    SELECT subject_id, 'distance' AS data_type, data_point_id AS data_point_id, CAST(value AS DOUBLE) AS value, fetched_at, page_no, pos
+    FROM decoded
+  )
+  UNION ALL
+  SELECT * FROM (
+    WITH pages AS (
+      SELECT subject_id, fetched_at, page_no, payload,
+             unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+      FROM google_pages
+      WHERE data_type = 'weight'
+    ), pts AS (
+      SELECT subject_id, fetched_at, page_no, pos,
+             json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+      FROM pages
+    ), decoded AS (
+      SELECT subject_id, fetched_at, page_no, pos,
+             coalesce(nullif(json_extract_string(dp, '$.name'), ''), sha1(concat_ws('|', 'weight', coalesce(json_extract_string(dp, '$.weight.sampleTime.physicalTime'), 'None'), coalesce(CAST(TRY_CAST(json_extract_string(dp, '$.weight.weightGrams') AS DOUBLE) AS VARCHAR), 'None')))) AS data_point_id,
+             json_extract_string(dp, '$.dataSource.platform') AS platform,
+             json_extract_string(dp, '$.weight.sampleTime.physicalTime') AS sample_time,
+             CASE WHEN json_extract_string(dp, '$.weight.sampleTime.utcOffset') = '' THEN NULL ELSE TRY_CAST(trunc(TRY_CAST(rtrim(json_extract_string(dp, '$.weight.sampleTime.utcOffset'), 's') AS DOUBLE)) AS BIGINT) END AS sample_utc_offset_s,
+             TRY_CAST(json_extract_string(dp, '$.weight.weightGrams') AS DOUBLE) / 1000.0 AS weight_kg
+      FROM pts
+    )
+    SELECT subject_id, 'weight' AS data_type, data_point_id AS data_point_id, CAST(weight_kg AS DOUBLE) AS value, fetched_at, page_no, pos
+    FROM decoded
+  )
+  UNION ALL
+  SELECT * FROM (
+    WITH pages AS (
+      SELECT subject_id, fetched_at, page_no, payload,
+             unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+      FROM google_pages
+      WHERE data_type = 'daily-resting-heart-rate'
+    ), pts AS (
+      SELECT subject_id, fetched_at, page_no, pos,
+             json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+      FROM pages
+    ), decoded AS (
+      SELECT subject_id, fetched_at, page_no, pos,
+             CASE WHEN TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyRestingHeartRate.date.year') AS DOUBLE)) AS BIGINT) IS NOT NULL AND TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyRestingHeartRate.date.month') AS DOUBLE)) AS BIGINT) IS NOT NULL AND TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyRestingHeartRate.date.day') AS DOUBLE)) AS BIGINT) IS NOT NULL THEN printf('%04d-%02d-%02d', TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyRestingHeartRate.date.year') AS DOUBLE)) AS BIGINT), TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyRestingHeartRate.date.month') AS DOUBLE)) AS BIGINT), TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyRestingHeartRate.date.day') AS DOUBLE)) AS BIGINT)) END AS date,
+             TRY_CAST(json_extract_string(dp, '$.dailyRestingHeartRate.beatsPerMinute') AS DOUBLE) AS resting_bpm
+      FROM pts
+    )
+    SELECT subject_id, 'daily-resting-heart-rate' AS data_type, date AS data_point_id, CAST(resting_bpm AS DOUBLE) AS value, fetched_at, page_no, pos
+    FROM decoded
+  )
+), g AS (
+  SELECT subject_id, data_type, data_point_id,
+         arg_min_null(value, (fetched_at, page_no, pos)) AS initial_value,
+         arg_max_null(value, (fetched_at, page_no, pos)) AS final_value,
+         count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS versions
+  FROM allrows GROUP BY ALL
+)
+SELECT subject_id, data_type, data_point_id, initial_value, final_value, CAST(versions AS BIGINT) AS versions
+FROM g WHERE versions >= 2

@@ -1,0 +1,24 @@
+-- Daily heart-rate statistics from the keyed raw samples.
+WITH hs AS (
+  WITH decoded AS (
+    SELECT subject_id,
+           coalesce(nullif(name, ''), sha1(concat_ws('|', 'heartRate', coalesce(physical_time, 'None'),
+                    coalesce(CAST(TRY_CAST(trim(bpm) AS DOUBLE) AS VARCHAR), 'None')))) AS data_point_id,
+           platform,
+           physical_time AS sample_time,
+           CASE WHEN utc_offset = '' THEN NULL ELSE TRY_CAST(trunc(TRY_CAST(rtrim(utc_offset, 's') AS DOUBLE)) AS BIGINT) END AS sample_utc_offset_s,
+           TRY_CAST(trim(bpm) AS DOUBLE) AS bpm,
+           fetched_at
+    FROM heart_rate_samples
+  ), ranked AS (
+    SELECT *, row_number() OVER (
+             PARTITION BY subject_id, data_point_id
+             ORDER BY fetched_at DESC NULLS LAST, platform DESC NULLS LAST, sample_time DESC NULLS LAST,
+                      sample_utc_offset_s DESC NULLS LAST, bpm DESC NULLS LAST) AS rn
+    FROM decoded
+  )
+  SELECT subject_id, data_point_id, platform, sample_time, sample_utc_offset_s, bpm
+  FROM ranked WHERE rn = 1
+)
+SELECT subject_id, CAST((CAST(sample_time AS TIMESTAMPTZ) AT TIME ZONE 'UTC') + to_seconds(coalesce(sample_utc_offset_s, 0)) AS DATE) AS date, avg(bpm) AS avg_bpm, CAST(trunc(min(bpm)) AS BIGINT) AS min_bpm, CAST(trunc(max(bpm)) AS BIGINT) AS max_bpm
+FROM hs GROUP BY ALL

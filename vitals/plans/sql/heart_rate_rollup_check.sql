@@ -1,0 +1,58 @@
+-- Provider rollups fully outer-joined with statistics from raw samples.
+WITH hs AS (
+  WITH decoded AS (
+    SELECT subject_id,
+           coalesce(nullif(name, ''), sha1(concat_ws('|', 'heartRate', coalesce(physical_time, 'None'),
+                    coalesce(CAST(TRY_CAST(trim(bpm) AS DOUBLE) AS VARCHAR), 'None')))) AS data_point_id,
+           platform,
+           physical_time AS sample_time,
+           CASE WHEN utc_offset = '' THEN NULL ELSE TRY_CAST(trunc(TRY_CAST(rtrim(utc_offset, 's') AS DOUBLE)) AS BIGINT) END AS sample_utc_offset_s,
+           TRY_CAST(trim(bpm) AS DOUBLE) AS bpm,
+           fetched_at
+    FROM heart_rate_samples
+  ), ranked AS (
+    SELECT *, row_number() OVER (
+             PARTITION BY subject_id, data_point_id
+             ORDER BY fetched_at DESC NULLS LAST, platform DESC NULLS LAST, sample_time DESC NULLS LAST,
+                      sample_utc_offset_s DESC NULLS LAST, bpm DESC NULLS LAST) AS rn
+    FROM decoded
+  )
+  SELECT subject_id, data_point_id, platform, sample_time, sample_utc_offset_s, bpm
+  FROM ranked WHERE rn = 1
+),
+hr AS (
+  WITH pages AS (
+    SELECT subject_id, fetched_at, page_no, payload,
+           unnest(range(CAST(coalesce(json_array_length(payload, '$.rollupDataPoints'), 0) AS BIGINT))) AS pos
+    FROM google_pages
+    WHERE data_type = 'heart-rate'
+  ), pts AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           json_extract(payload, '$.rollupDataPoints[' || pos || ']') AS dp
+    FROM pages
+  ), decoded AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           CASE WHEN TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.civilStartTime.date.year') AS DOUBLE)) AS BIGINT) IS NOT NULL AND TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.civilStartTime.date.month') AS DOUBLE)) AS BIGINT) IS NOT NULL AND TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.civilStartTime.date.day') AS DOUBLE)) AS BIGINT) IS NOT NULL THEN printf('%04d-%02d-%02d', TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.civilStartTime.date.year') AS DOUBLE)) AS BIGINT), TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.civilStartTime.date.month') AS DOUBLE)) AS BIGINT), TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.civilStartTime.date.day') AS DOUBLE)) AS BIGINT)) END AS date,
+           TRY_CAST(json_extract_string(dp, '$.heartRate.beatsPerMinuteAvg') AS DOUBLE) AS avg_bpm,
+           TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.heartRate.beatsPerMinuteMin') AS DOUBLE)) AS BIGINT) AS min_bpm,
+           TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.heartRate.beatsPerMinuteMax') AS DOUBLE)) AS BIGINT) AS max_bpm
+    FROM pts
+  ), ranked AS (
+    SELECT *, row_number() OVER (
+             PARTITION BY subject_id, date
+             ORDER BY fetched_at DESC, page_no DESC, pos DESC) AS rn
+    FROM decoded
+  )
+  SELECT subject_id, date, avg_bpm, min_bpm, max_bpm
+  FROM ranked
+  WHERE rn = 1
+),
+s AS (
+  SELECT subject_id, CAST((CAST(sample_time AS TIMESTAMPTZ) AT TIME ZONE 'UTC') + to_seconds(coalesce(sample_utc_offset_s, 0)) AS DATE) AS date, avg(bpm) AS avg_bpm, CAST(trunc(min(bpm)) AS BIGINT) AS min_bpm, CAST(trunc(max(bpm)) AS BIGINT) AS max_bpm
+  FROM hs GROUP BY ALL
+), r AS (
+  SELECT subject_id, CAST(date AS DATE) AS date, avg_bpm AS rollup_avg, min_bpm AS rollup_min, max_bpm AS rollup_max FROM hr
+)
+SELECT subject_id, date, rollup_avg, rollup_min, rollup_max,
+       s.avg_bpm AS sample_avg, s.min_bpm AS sample_min, s.max_bpm AS sample_max, s.avg_bpm - rollup_avg AS avg_diff
+FROM r FULL OUTER JOIN s USING (subject_id, date)

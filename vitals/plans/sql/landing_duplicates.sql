@@ -1,0 +1,8 @@
+-- Rows, distinct rows and extra copies of the raw page and sample tables.
+SELECT 'google_pages' AS table_name, (SELECT count(*) FROM google_pages) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM google_pages)) AS distinct_rows,
+       (SELECT count(*) FROM google_pages) - (SELECT count(*) FROM (SELECT DISTINCT * FROM google_pages)) AS extra_copies
+UNION ALL
+SELECT 'heart_rate_samples', (SELECT count(*) FROM heart_rate_samples),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM heart_rate_samples)),
+       (SELECT count(*) FROM heart_rate_samples) - (SELECT count(*) FROM (SELECT DISTINCT * FROM heart_rate_samples))

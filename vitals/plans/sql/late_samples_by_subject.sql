@@ -1,0 +1,11 @@
+-- Distinct raw samples per subject, those over seven days late, and the largest delay.
+WITH d AS (SELECT DISTINCT * FROM heart_rate_samples),
+x AS (
+  SELECT subject_id, epoch_us(fetched_at) - epoch_us(CAST(physical_time AS TIMESTAMPTZ)) AS delay_us FROM d
+), m AS (
+  SELECT subject_id, count(*) AS samples, count(*) FILTER (WHERE delay_us > 604800000000) AS late, max(delay_us) AS mx
+  FROM x GROUP BY subject_id
+)
+SELECT subject_id, samples, late,
+       CASE WHEN mx >= 0 THEN mx // 1000000 ELSE -((-mx) // 1000000) END AS max_delay_s
+FROM m

@@ -1,0 +1,26 @@
+-- Each download's page-token chain followed from its first page (recursive).
+WITH RECURSIVE p AS (
+  SELECT DISTINCT page_id, fetch_id, subject_id, data_type, page_no, page_token,
+         json_extract_string(payload, '$.nextPageToken') AS next_token
+  FROM google_pages
+), succ AS (
+  SELECT a.page_id, arg_min(b.page_id, b.page_no) AS nxt
+  FROM p a JOIN p b ON a.fetch_id = b.fetch_id AND a.next_token = b.page_token
+  GROUP BY a.page_id
+), first AS (
+  SELECT fetch_id, arg_min(page_id, page_no) AS page_id FROM p WHERE page_token IS NULL GROUP BY fetch_id
+), chain(fetch_id, page_id, n) AS (
+  SELECT fetch_id, page_id, 1 FROM first
+  UNION ALL
+  SELECT c.fetch_id, s.nxt, c.n + 1 FROM chain c JOIN succ s ON s.page_id = c.page_id WHERE c.n < 100000
+), ends AS (
+  SELECT fetch_id, arg_max(page_id, n) AS last_page, max(n) AS reached FROM chain GROUP BY fetch_id
+), landed AS (
+  SELECT fetch_id, any_value(subject_id) AS subject_id, any_value(data_type) AS data_type,
+         count(DISTINCT page_no) AS pages_landed
+  FROM p GROUP BY fetch_id
+)
+SELECT l.fetch_id, l.subject_id, l.data_type, CAST(coalesce(e.reached, 0) AS BIGINT) AS pages_reached,
+       CAST(l.pages_landed AS BIGINT) AS pages_landed,
+       coalesce(e.last_page IS NOT NULL AND lp.next_token IS NULL, false) AS complete
+FROM landed l LEFT JOIN ends e USING (fetch_id) LEFT JOIN p lp ON lp.page_id = e.last_page

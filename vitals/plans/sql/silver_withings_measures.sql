@@ -1,0 +1,57 @@
+-- Nine body-composition measures per Withings group with a typed date.
+WITH b AS (
+  WITH ok AS (
+    SELECT fetch_id, subject_id, fetched_at, payload
+    FROM withings_payloads
+    WHERE TRY_CAST(trunc(TRY_CAST(json_extract_string(payload, '$.status') AS DOUBLE)) AS BIGINT) = 0
+  ), g AS (
+    SELECT fetch_id, subject_id, fetched_at, payload,
+           unnest(range(CAST(coalesce(json_array_length(payload, '$.body.measuregrps'), 0) AS BIGINT))) AS gpos
+    FROM ok
+  ), grp AS (
+    SELECT fetch_id, subject_id, fetched_at, gpos, json_extract(payload, '$.body.measuregrps[' || gpos || ']') AS g
+    FROM g
+  ), m AS (
+    SELECT fetch_id, gpos, g, unnest(range(CAST(coalesce(json_array_length(g, '$.measures'), 0) AS BIGINT))) AS mpos
+    FROM grp
+  ), mv AS (
+    SELECT fetch_id, gpos, mpos,
+           TRY_CAST(trunc(TRY_CAST(json_extract_string(g, '$.measures[' || mpos || '].type') AS DOUBLE)) AS BIGINT) AS code,
+           CAST(TRY_CAST(trunc(TRY_CAST(json_extract_string(g, '$.measures[' || mpos || '].value') AS DOUBLE)) AS BIGINT) AS DOUBLE)
+             * CAST('1e' || CAST(TRY_CAST(trunc(TRY_CAST(json_extract_string(g, '$.measures[' || mpos || '].unit') AS DOUBLE)) AS BIGINT) AS VARCHAR) AS DOUBLE) AS v
+    FROM m
+  ), last AS (
+    SELECT fetch_id, gpos, code, arg_max(v, mpos) AS v
+    FROM mv WHERE code IS NOT NULL GROUP BY fetch_id, gpos, code
+  ), wide AS (
+    SELECT grp.subject_id, grp.fetched_at, grp.gpos,
+           TRY_CAST(trunc(TRY_CAST(json_extract_string(grp.g, '$.grpid') AS DOUBLE)) AS BIGINT) AS grpid,
+           TRY_CAST(trunc(TRY_CAST(json_extract_string(grp.g, '$.date') AS DOUBLE)) AS BIGINT) AS unix_date,
+           max(last.v) FILTER (WHERE last.code = 1) AS poids_kg,
+           max(last.v) FILTER (WHERE last.code = 5) AS masse_maigre_kg,
+           max(last.v) FILTER (WHERE last.code = 6) AS taux_graisse_pct,
+           max(last.v) FILTER (WHERE last.code = 8) AS masse_grasse_kg,
+           max(last.v) FILTER (WHERE last.code = 9) AS tension_diastolique,
+           max(last.v) FILTER (WHERE last.code = 10) AS tension_systolique,
+           max(last.v) FILTER (WHERE last.code = 11) AS pouls,
+           max(last.v) FILTER (WHERE last.code = 12) AS temperature,
+           max(last.v) FILTER (WHERE last.code = 54) AS spo2_pct,
+           max(last.v) FILTER (WHERE last.code = 76) AS masse_musculaire_kg,
+           max(last.v) FILTER (WHERE last.code = 77) AS hydratation_kg,
+           max(last.v) FILTER (WHERE last.code = 88) AS masse_osseuse_kg,
+           coalesce(map_from_entries(list({'key': 'type_' || CAST(last.code AS VARCHAR), 'value': last.v})
+                    FILTER (WHERE last.code NOT IN (1, 5, 6, 8, 9, 10, 11, 12, 54, 76, 77, 88))), MAP([]::VARCHAR[], []::DOUBLE[])) AS extra_measures
+    FROM grp LEFT JOIN last ON grp.fetch_id = last.fetch_id AND grp.gpos = last.gpos
+    GROUP BY grp.fetch_id, grp.subject_id, grp.fetched_at, grp.gpos, grp.g
+  ), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY subject_id, grpid ORDER BY fetched_at DESC, gpos DESC) AS rn
+    FROM wide
+  )
+  SELECT subject_id, grpid,
+         CASE WHEN unix_date IS NOT NULL AND unix_date <> 0
+              THEN CAST(DATE '1970-01-01' + CAST(floor(unix_date / 86400) AS INTEGER) AS VARCHAR) END AS date,
+         unix_date, poids_kg, masse_maigre_kg, taux_graisse_pct, masse_grasse_kg, tension_diastolique, tension_systolique, pouls, temperature, spo2_pct, masse_musculaire_kg, hydratation_kg, masse_osseuse_kg, extra_measures
+  FROM ranked WHERE rn = 1
+)
+SELECT subject_id, grpid, CAST(date AS DATE) AS date, poids_kg, masse_maigre_kg, masse_grasse_kg, masse_musculaire_kg, hydratation_kg, masse_osseuse_kg, taux_graisse_pct, pouls, spo2_pct
+FROM b
