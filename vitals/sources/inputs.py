@@ -22,4 +22,18 @@ INPUT_TABLES = (
 
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Scan one raw input table; Spark prunes columns and pushes filters into it."""
-    return spark.read.parquet(f"{input_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{input_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Decoding JSON and XML text is the expensive part of every load; a landed
+    table held in one or two files would otherwise be decoded by one or two
+    tasks.  Large inputs already have many partitions and are left as they
+    are, so this never adds a shuffle where the scan is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
