@@ -1,0 +1,596 @@
+-- Total rows of every bronze table after loading all inputs.
+WITH t0 AS (
+  WITH pages AS (
+    SELECT subject_id, fetched_at, page_no, payload,
+           unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+    FROM google_pages
+    WHERE data_type = 'steps'
+  ), pts AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+    FROM pages
+  ), decoded AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           coalesce(nullif(json_extract_string(dp, '$.name'), ''), sha1(concat_ws('|', 'steps', coalesce(json_extract_string(dp, '$.steps.interval.startTime'), 'None'), coalesce(json_extract_string(dp, '$.steps.interval.endTime'), 'None'), coalesce(json_extract_string(dp, '$.steps.count'), 'None')))) AS data_point_id,
+           json_extract_string(dp, '$.dataSource.platform') AS platform,
+           json_extract_string(dp, '$.steps.interval.startTime') AS start_time,
+           CASE WHEN json_extract_string(dp, '$.steps.interval.startUtcOffset') = '' THEN NULL ELSE TRY_CAST(trunc(TRY_CAST(rtrim(json_extract_string(dp, '$.steps.interval.startUtcOffset'), 's') AS DOUBLE)) AS BIGINT) END AS start_utc_offset_s,
+           json_extract_string(dp, '$.steps.interval.endTime') AS end_time,
+           TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.steps.count') AS DOUBLE)) AS BIGINT) AS count
+    FROM pts
+  ), ranked AS (
+    SELECT *, row_number() OVER (
+             PARTITION BY subject_id, data_point_id
+             ORDER BY fetched_at DESC, page_no DESC, pos DESC) AS rn
+    FROM decoded
+  )
+  SELECT subject_id, data_point_id, platform, start_time, start_utc_offset_s, end_time, count
+  FROM ranked
+  WHERE rn = 1
+),
+t1 AS (
+  WITH pages AS (
+    SELECT subject_id, fetched_at, page_no, payload,
+           unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+    FROM google_pages
+    WHERE data_type = 'distance'
+  ), pts AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+    FROM pages
+  ), decoded AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           coalesce(nullif(json_extract_string(dp, '$.name'), ''), sha1(concat_ws('|', 'distance', coalesce(json_extract_string(dp, '$.distance.interval.startTime'), 'None'), coalesce(json_extract_string(dp, '$.distance.interval.endTime'), 'None'), 'None'))) AS data_point_id,
+           json_extract_string(dp, '$.dataSource.platform') AS platform,
+           json_extract_string(dp, '$.distance.interval.startTime') AS start_time,
+           CASE WHEN json_extract_string(dp, '$.distance.interval.startUtcOffset') = '' THEN NULL ELSE TRY_CAST(trunc(TRY_CAST(rtrim(json_extract_string(dp, '$.distance.interval.startUtcOffset'), 's') AS DOUBLE)) AS BIGINT) END AS start_utc_offset_s,
+           json_extract_string(dp, '$.distance.interval.endTime') AS end_time,
+           TRY_CAST(json_extract_string(dp, '$.distance.millimeters') AS DOUBLE) AS value
+    FROM pts
+  ), ranked AS (
+    SELECT *, row_number() OVER (
+             PARTITION BY subject_id, data_point_id
+             ORDER BY fetched_at DESC, page_no DESC, pos DESC) AS rn
+    FROM decoded
+  )
+  SELECT subject_id, data_point_id, platform, start_time, start_utc_offset_s, end_time, value
+  FROM ranked
+  WHERE rn = 1
+),
+t2 AS (
+  WITH pages AS (
+    SELECT subject_id, fetched_at, page_no, payload,
+           unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+    FROM google_pages
+    WHERE data_type = 'active-zone-minutes'
+  ), pts AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+    FROM pages
+  ), decoded AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           coalesce(nullif(json_extract_string(dp, '$.name'), ''), sha1(concat_ws('|', 'activeZoneMinutes', coalesce(json_extract_string(dp, '$.activeZoneMinutes.interval.startTime'), 'None'), coalesce(json_extract_string(dp, '$.activeZoneMinutes.interval.endTime'), 'None'), coalesce(json_extract_string(dp, '$.activeZoneMinutes.heartRateZone'), 'None')))) AS data_point_id,
+           json_extract_string(dp, '$.dataSource.platform') AS platform,
+           json_extract_string(dp, '$.activeZoneMinutes.interval.startTime') AS start_time,
+           CASE WHEN json_extract_string(dp, '$.activeZoneMinutes.interval.startUtcOffset') = '' THEN NULL ELSE TRY_CAST(trunc(TRY_CAST(rtrim(json_extract_string(dp, '$.activeZoneMinutes.interval.startUtcOffset'), 's') AS DOUBLE)) AS BIGINT) END AS start_utc_offset_s,
+           json_extract_string(dp, '$.activeZoneMinutes.interval.endTime') AS end_time,
+           TRY_CAST(json_extract_string(dp, '$.activeZoneMinutes.activeZoneMinutes') AS DOUBLE) AS value,
+           json_extract_string(dp, '$.activeZoneMinutes.heartRateZone') AS category
+    FROM pts
+  ), ranked AS (
+    SELECT *, row_number() OVER (
+             PARTITION BY subject_id, data_point_id
+             ORDER BY fetched_at DESC, page_no DESC, pos DESC) AS rn
+    FROM decoded
+  )
+  SELECT subject_id, data_point_id, platform, start_time, start_utc_offset_s, end_time, value, category
+  FROM ranked
+  WHERE rn = 1
+),
+t3 AS (
+  WITH pages AS (
+    SELECT subject_id, fetched_at, page_no, payload,
+           unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+    FROM google_pages
+    WHERE data_type = 'sedentary-period'
+  ), pts AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+    FROM pages
+  ), decoded AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           coalesce(nullif(json_extract_string(dp, '$.name'), ''), sha1(concat_ws('|', 'sedentaryPeriod', coalesce(json_extract_string(dp, '$.sedentaryPeriod.interval.startTime'), 'None'), coalesce(json_extract_string(dp, '$.sedentaryPeriod.interval.endTime'), 'None'), 'None'))) AS data_point_id,
+           json_extract_string(dp, '$.dataSource.platform') AS platform,
+           json_extract_string(dp, '$.sedentaryPeriod.interval.startTime') AS start_time,
+           CASE WHEN json_extract_string(dp, '$.sedentaryPeriod.interval.startUtcOffset') = '' THEN NULL ELSE TRY_CAST(trunc(TRY_CAST(rtrim(json_extract_string(dp, '$.sedentaryPeriod.interval.startUtcOffset'), 's') AS DOUBLE)) AS BIGINT) END AS start_utc_offset_s,
+           json_extract_string(dp, '$.sedentaryPeriod.interval.endTime') AS end_time
+    FROM pts
+  ), ranked AS (
+    SELECT *, row_number() OVER (
+             PARTITION BY subject_id, data_point_id
+             ORDER BY fetched_at DESC, page_no DESC, pos DESC) AS rn
+    FROM decoded
+  )
+  SELECT subject_id, data_point_id, platform, start_time, start_utc_offset_s, end_time
+  FROM ranked
+  WHERE rn = 1
+),
+t4 AS (
+  WITH pages AS (
+    SELECT subject_id, fetched_at, page_no, payload,
+           unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+    FROM google_pages
+    WHERE data_type = 'activity-level'
+  ), pts AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+    FROM pages
+  ), decoded AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           coalesce(nullif(json_extract_string(dp, '$.name'), ''), sha1(concat_ws('|', 'activityLevel', coalesce(json_extract_string(dp, '$.activityLevel.interval.startTime'), 'None'), coalesce(json_extract_string(dp, '$.activityLevel.interval.endTime'), 'None'), coalesce(json_extract_string(dp, '$.activityLevel.activityLevelType'), 'None')))) AS data_point_id,
+           json_extract_string(dp, '$.dataSource.platform') AS platform,
+           json_extract_string(dp, '$.activityLevel.interval.startTime') AS start_time,
+           CASE WHEN json_extract_string(dp, '$.activityLevel.interval.startUtcOffset') = '' THEN NULL ELSE TRY_CAST(trunc(TRY_CAST(rtrim(json_extract_string(dp, '$.activityLevel.interval.startUtcOffset'), 's') AS DOUBLE)) AS BIGINT) END AS start_utc_offset_s,
+           json_extract_string(dp, '$.activityLevel.interval.endTime') AS end_time,
+           json_extract_string(dp, '$.activityLevel.activityLevelType') AS category
+    FROM pts
+  ), ranked AS (
+    SELECT *, row_number() OVER (
+             PARTITION BY subject_id, data_point_id
+             ORDER BY fetched_at DESC, page_no DESC, pos DESC) AS rn
+    FROM decoded
+  )
+  SELECT subject_id, data_point_id, platform, start_time, start_utc_offset_s, end_time, category
+  FROM ranked
+  WHERE rn = 1
+),
+t5 AS (
+  WITH pages AS (
+    SELECT subject_id, fetched_at, page_no, payload,
+           unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+    FROM google_pages
+    WHERE data_type = 'sleep'
+  ), pts AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+    FROM pages
+  ), decoded AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           coalesce(nullif(json_extract_string(dp, '$.name'), ''), sha1(concat_ws('|', 'sleep', coalesce(json_extract_string(dp, '$.sleep.interval.startTime'), 'None'), coalesce(json_extract_string(dp, '$.sleep.interval.endTime'), 'None')))) AS data_point_id,
+           json_extract_string(dp, '$.dataSource.platform') AS platform,
+           json_extract_string(dp, '$.sleep.interval.startTime') AS start_time,
+           CASE WHEN json_extract_string(dp, '$.sleep.interval.startUtcOffset') = '' THEN NULL ELSE TRY_CAST(trunc(TRY_CAST(rtrim(json_extract_string(dp, '$.sleep.interval.startUtcOffset'), 's') AS DOUBLE)) AS BIGINT) END AS start_utc_offset_s,
+           json_extract_string(dp, '$.sleep.interval.endTime') AS end_time,
+           json_extract_string(dp, '$.sleep.type') AS sleep_type,
+           TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.sleep.summary.minutesAsleep') AS DOUBLE)) AS BIGINT) AS minutes_asleep,
+           TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.sleep.summary.minutesAwake') AS DOUBLE)) AS BIGINT) AS minutes_awake
+    FROM pts
+  ), ranked AS (
+    SELECT *, row_number() OVER (
+             PARTITION BY subject_id, data_point_id
+             ORDER BY fetched_at DESC, page_no DESC, pos DESC) AS rn
+    FROM decoded
+  )
+  SELECT subject_id, data_point_id, platform, start_time, start_utc_offset_s, end_time, sleep_type, minutes_asleep, minutes_awake
+  FROM ranked
+  WHERE rn = 1
+),
+t6 AS (
+  WITH pages AS (
+    SELECT subject_id, fetched_at, page_no, payload,
+           unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+    FROM google_pages
+    WHERE data_type = 'exercise'
+  ), pts AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+    FROM pages
+  ), decoded AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           coalesce(nullif(json_extract_string(dp, '$.name'), ''), sha1(concat_ws('|', 'exercise', coalesce(json_extract_string(dp, '$.exercise.interval.startTime'), 'None'), coalesce(json_extract_string(dp, '$.exercise.interval.endTime'), 'None')))) AS data_point_id,
+           json_extract_string(dp, '$.dataSource.platform') AS platform,
+           json_extract_string(dp, '$.exercise.interval.startTime') AS start_time,
+           CASE WHEN json_extract_string(dp, '$.exercise.interval.startUtcOffset') = '' THEN NULL ELSE TRY_CAST(trunc(TRY_CAST(rtrim(json_extract_string(dp, '$.exercise.interval.startUtcOffset'), 's') AS DOUBLE)) AS BIGINT) END AS start_utc_offset_s,
+           json_extract_string(dp, '$.exercise.interval.endTime') AS end_time,
+           json_extract_string(dp, '$.exercise.exerciseType') AS exercise_type,
+           json_extract_string(dp, '$.exercise.displayName') AS display_name,
+           CASE WHEN json_extract_string(dp, '$.exercise.activeDuration') = '' THEN NULL ELSE TRY_CAST(trunc(TRY_CAST(rtrim(json_extract_string(dp, '$.exercise.activeDuration'), 's') AS DOUBLE)) AS BIGINT) END AS active_duration_s,
+           TRY_CAST(json_extract_string(dp, '$.exercise.metricsSummary.caloriesKcal') AS DOUBLE) AS calories_kcal,
+           TRY_CAST(json_extract_string(dp, '$.exercise.metricsSummary.distanceMillimeters') AS DOUBLE) / 1000.0 AS distance_m,
+           TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.exercise.metricsSummary.steps') AS DOUBLE)) AS BIGINT) AS steps,
+           TRY_CAST(json_extract_string(dp, '$.exercise.metricsSummary.averageHeartRateBeatsPerMinute') AS DOUBLE) AS avg_heart_rate,
+           TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.exercise.metricsSummary.activeZoneMinutes') AS DOUBLE)) AS BIGINT) AS active_zone_minutes
+    FROM pts
+  ), ranked AS (
+    SELECT *, row_number() OVER (
+             PARTITION BY subject_id, data_point_id
+             ORDER BY fetched_at DESC, page_no DESC, pos DESC) AS rn
+    FROM decoded
+  )
+  SELECT subject_id, data_point_id, platform, start_time, start_utc_offset_s, end_time, exercise_type, display_name, active_duration_s, calories_kcal, distance_m, steps, avg_heart_rate, active_zone_minutes
+  FROM ranked
+  WHERE rn = 1
+),
+t7 AS (
+  WITH pages AS (
+    SELECT subject_id, fetched_at, page_no, payload,
+           unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+    FROM google_pages
+    WHERE data_type = 'weight'
+  ), pts AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+    FROM pages
+  ), decoded AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           coalesce(nullif(json_extract_string(dp, '$.name'), ''), sha1(concat_ws('|', 'weight', coalesce(json_extract_string(dp, '$.weight.sampleTime.physicalTime'), 'None'), coalesce(CAST(TRY_CAST(json_extract_string(dp, '$.weight.weightGrams') AS DOUBLE) AS VARCHAR), 'None')))) AS data_point_id,
+           json_extract_string(dp, '$.dataSource.platform') AS platform,
+           json_extract_string(dp, '$.weight.sampleTime.physicalTime') AS sample_time,
+           CASE WHEN json_extract_string(dp, '$.weight.sampleTime.utcOffset') = '' THEN NULL ELSE TRY_CAST(trunc(TRY_CAST(rtrim(json_extract_string(dp, '$.weight.sampleTime.utcOffset'), 's') AS DOUBLE)) AS BIGINT) END AS sample_utc_offset_s,
+           TRY_CAST(json_extract_string(dp, '$.weight.weightGrams') AS DOUBLE) / 1000.0 AS weight_kg
+    FROM pts
+  ), ranked AS (
+    SELECT *, row_number() OVER (
+             PARTITION BY subject_id, data_point_id
+             ORDER BY fetched_at DESC, page_no DESC, pos DESC) AS rn
+    FROM decoded
+  )
+  SELECT subject_id, data_point_id, platform, sample_time, sample_utc_offset_s, weight_kg
+  FROM ranked
+  WHERE rn = 1
+),
+t8 AS (
+  WITH pages AS (
+    SELECT subject_id, fetched_at, page_no, payload,
+           unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+    FROM google_pages
+    WHERE data_type = 'body-fat'
+  ), pts AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+    FROM pages
+  ), decoded AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           coalesce(nullif(json_extract_string(dp, '$.name'), ''), sha1(concat_ws('|', 'bodyFat', coalesce(json_extract_string(dp, '$.bodyFat.sampleTime.physicalTime'), 'None'), coalesce(CAST(TRY_CAST(json_extract_string(dp, '$.bodyFat.percentage') AS DOUBLE) AS VARCHAR), 'None')))) AS data_point_id,
+           json_extract_string(dp, '$.dataSource.platform') AS platform,
+           json_extract_string(dp, '$.bodyFat.sampleTime.physicalTime') AS sample_time,
+           CASE WHEN json_extract_string(dp, '$.bodyFat.sampleTime.utcOffset') = '' THEN NULL ELSE TRY_CAST(trunc(TRY_CAST(rtrim(json_extract_string(dp, '$.bodyFat.sampleTime.utcOffset'), 's') AS DOUBLE)) AS BIGINT) END AS sample_utc_offset_s,
+           TRY_CAST(json_extract_string(dp, '$.bodyFat.percentage') AS DOUBLE) AS value
+    FROM pts
+  ), ranked AS (
+    SELECT *, row_number() OVER (
+             PARTITION BY subject_id, data_point_id
+             ORDER BY fetched_at DESC, page_no DESC, pos DESC) AS rn
+    FROM decoded
+  )
+  SELECT subject_id, data_point_id, platform, sample_time, sample_utc_offset_s, value
+  FROM ranked
+  WHERE rn = 1
+),
+t9 AS (
+  WITH pages AS (
+    SELECT subject_id, fetched_at, page_no, payload,
+           unnest(range(CAST(coalesce(json_array_length(payload, '$.rollupDataPoints'), 0) AS BIGINT))) AS pos
+    FROM google_pages
+    WHERE data_type = 'heart-rate'
+  ), pts AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           json_extract(payload, '$.rollupDataPoints[' || pos || ']') AS dp
+    FROM pages
+  ), decoded AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           CASE WHEN TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.civilStartTime.date.year') AS DOUBLE)) AS BIGINT) IS NOT NULL AND TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.civilStartTime.date.month') AS DOUBLE)) AS BIGINT) IS NOT NULL AND TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.civilStartTime.date.day') AS DOUBLE)) AS BIGINT) IS NOT NULL THEN printf('%04d-%02d-%02d', TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.civilStartTime.date.year') AS DOUBLE)) AS BIGINT), TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.civilStartTime.date.month') AS DOUBLE)) AS BIGINT), TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.civilStartTime.date.day') AS DOUBLE)) AS BIGINT)) END AS date,
+           TRY_CAST(json_extract_string(dp, '$.heartRate.beatsPerMinuteAvg') AS DOUBLE) AS avg_bpm,
+           TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.heartRate.beatsPerMinuteMin') AS DOUBLE)) AS BIGINT) AS min_bpm,
+           TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.heartRate.beatsPerMinuteMax') AS DOUBLE)) AS BIGINT) AS max_bpm
+    FROM pts
+  ), ranked AS (
+    SELECT *, row_number() OVER (
+             PARTITION BY subject_id, date
+             ORDER BY fetched_at DESC, page_no DESC, pos DESC) AS rn
+    FROM decoded
+  )
+  SELECT subject_id, date, avg_bpm, min_bpm, max_bpm
+  FROM ranked
+  WHERE rn = 1
+),
+t10 AS (
+  WITH pages AS (
+    SELECT subject_id, fetched_at, page_no, payload,
+           unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+    FROM google_pages
+    WHERE data_type = 'daily-resting-heart-rate'
+  ), pts AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+    FROM pages
+  ), decoded AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           CASE WHEN TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyRestingHeartRate.date.year') AS DOUBLE)) AS BIGINT) IS NOT NULL AND TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyRestingHeartRate.date.month') AS DOUBLE)) AS BIGINT) IS NOT NULL AND TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyRestingHeartRate.date.day') AS DOUBLE)) AS BIGINT) IS NOT NULL THEN printf('%04d-%02d-%02d', TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyRestingHeartRate.date.year') AS DOUBLE)) AS BIGINT), TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyRestingHeartRate.date.month') AS DOUBLE)) AS BIGINT), TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyRestingHeartRate.date.day') AS DOUBLE)) AS BIGINT)) END AS date,
+           TRY_CAST(json_extract_string(dp, '$.dailyRestingHeartRate.beatsPerMinute') AS DOUBLE) AS resting_bpm
+    FROM pts
+  ), ranked AS (
+    SELECT *, row_number() OVER (
+             PARTITION BY subject_id, date
+             ORDER BY fetched_at DESC, page_no DESC, pos DESC) AS rn
+    FROM decoded
+  )
+  SELECT subject_id, date, resting_bpm
+  FROM ranked
+  WHERE rn = 1
+),
+t11 AS (
+  WITH pages AS (
+    SELECT subject_id, fetched_at, page_no, payload,
+           unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+    FROM google_pages
+    WHERE data_type = 'daily-oxygen-saturation'
+  ), pts AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+    FROM pages
+  ), decoded AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           CASE WHEN TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyOxygenSaturation.date.year') AS DOUBLE)) AS BIGINT) IS NOT NULL AND TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyOxygenSaturation.date.month') AS DOUBLE)) AS BIGINT) IS NOT NULL AND TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyOxygenSaturation.date.day') AS DOUBLE)) AS BIGINT) IS NOT NULL THEN printf('%04d-%02d-%02d', TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyOxygenSaturation.date.year') AS DOUBLE)) AS BIGINT), TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyOxygenSaturation.date.month') AS DOUBLE)) AS BIGINT), TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyOxygenSaturation.date.day') AS DOUBLE)) AS BIGINT)) END AS date,
+           TRY_CAST(json_extract_string(dp, '$.dailyOxygenSaturation.averagePercentage') AS DOUBLE) AS avg_pct,
+           TRY_CAST(json_extract_string(dp, '$.dailyOxygenSaturation.lowerBoundPercentage') AS DOUBLE) AS lower_pct,
+           TRY_CAST(json_extract_string(dp, '$.dailyOxygenSaturation.upperBoundPercentage') AS DOUBLE) AS upper_pct,
+           TRY_CAST(json_extract_string(dp, '$.dailyOxygenSaturation.standardDeviationPercentage') AS DOUBLE) AS stddev_pct
+    FROM pts
+  ), ranked AS (
+    SELECT *, row_number() OVER (
+             PARTITION BY subject_id, date
+             ORDER BY fetched_at DESC, page_no DESC, pos DESC) AS rn
+    FROM decoded
+  )
+  SELECT subject_id, date, avg_pct, lower_pct, upper_pct, stddev_pct
+  FROM ranked
+  WHERE rn = 1
+),
+t12 AS (
+  WITH pages AS (
+    SELECT subject_id, fetched_at, page_no, payload,
+           unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+    FROM google_pages
+    WHERE data_type = 'daily-heart-rate-variability'
+  ), pts AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+    FROM pages
+  ), decoded AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           CASE WHEN TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyHeartRateVariability.date.year') AS DOUBLE)) AS BIGINT) IS NOT NULL AND TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyHeartRateVariability.date.month') AS DOUBLE)) AS BIGINT) IS NOT NULL AND TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyHeartRateVariability.date.day') AS DOUBLE)) AS BIGINT) IS NOT NULL THEN printf('%04d-%02d-%02d', TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyHeartRateVariability.date.year') AS DOUBLE)) AS BIGINT), TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyHeartRateVariability.date.month') AS DOUBLE)) AS BIGINT), TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.dailyHeartRateVariability.date.day') AS DOUBLE)) AS BIGINT)) END AS date,
+           TRY_CAST(json_extract_string(dp, '$.dailyHeartRateVariability.averageHeartRateVariabilityMilliseconds') AS DOUBLE) AS avg_hrv_ms,
+           TRY_CAST(json_extract_string(dp, '$.dailyHeartRateVariability.nonRemHeartRateBeatsPerMinute') AS DOUBLE) AS non_rem_bpm,
+           TRY_CAST(json_extract_string(dp, '$.dailyHeartRateVariability.entropy') AS DOUBLE) AS entropy,
+           TRY_CAST(json_extract_string(dp, '$.dailyHeartRateVariability.deepSleepRootMeanSquareOfSuccessiveDifferencesMilliseconds') AS DOUBLE) AS deep_sleep_rmssd_ms
+    FROM pts
+  ), ranked AS (
+    SELECT *, row_number() OVER (
+             PARTITION BY subject_id, date
+             ORDER BY fetched_at DESC, page_no DESC, pos DESC) AS rn
+    FROM decoded
+  )
+  SELECT subject_id, date, avg_hrv_ms, non_rem_bpm, entropy, deep_sleep_rmssd_ms
+  FROM ranked
+  WHERE rn = 1
+),
+t13 AS (
+  WITH decoded AS (
+    SELECT subject_id,
+           coalesce(nullif(name, ''), sha1(concat_ws('|', 'heartRate', coalesce(physical_time, 'None'),
+                    coalesce(CAST(TRY_CAST(trim(bpm) AS DOUBLE) AS VARCHAR), 'None')))) AS data_point_id,
+           platform,
+           physical_time AS sample_time,
+           CASE WHEN utc_offset = '' THEN NULL ELSE TRY_CAST(trunc(TRY_CAST(rtrim(utc_offset, 's') AS DOUBLE)) AS BIGINT) END AS sample_utc_offset_s,
+           TRY_CAST(trim(bpm) AS DOUBLE) AS bpm,
+           fetched_at
+    FROM heart_rate_samples
+  ), ranked AS (
+    SELECT *, row_number() OVER (
+             PARTITION BY subject_id, data_point_id
+             ORDER BY fetched_at DESC NULLS LAST, platform DESC NULLS LAST, sample_time DESC NULLS LAST,
+                      sample_utc_offset_s DESC NULLS LAST, bpm DESC NULLS LAST) AS rn
+    FROM decoded
+  )
+  SELECT subject_id, data_point_id, platform, sample_time, sample_utc_offset_s, bpm
+  FROM ranked WHERE rn = 1
+),
+t14 AS (
+  WITH complete AS (
+    SELECT export_id, subject_id, exported_at, regexp_extract_all(xml, '<Record(?:[\s/][^<>]*)?>') AS tags
+    FROM apple_exports
+    WHERE regexp_matches(xml, '</HealthData>\s*$')
+  ), el AS (
+    SELECT export_id, subject_id, exported_at, unnest(tags) AS tag, unnest(range(len(tags))) AS pos
+    FROM complete
+  ), rec AS (
+    SELECT subject_id, exported_at, pos,
+           CASE WHEN regexp_matches(tag, '\stype="') THEN regexp_extract(tag, '\stype="([^"]*)"', 1) END AS a_type,
+           CASE WHEN regexp_matches(tag, '\ssourceName="') THEN regexp_extract(tag, '\ssourceName="([^"]*)"', 1) END AS a_sourceName,
+           CASE WHEN regexp_matches(tag, '\sunit="') THEN regexp_extract(tag, '\sunit="([^"]*)"', 1) END AS a_unit,
+           CASE WHEN regexp_matches(tag, '\svalue="') THEN regexp_extract(tag, '\svalue="([^"]*)"', 1) END AS a_value,
+           CASE WHEN regexp_matches(tag, '\screationDate="') THEN regexp_extract(tag, '\screationDate="([^"]*)"', 1) END AS a_creationDate,
+           CASE WHEN regexp_matches(tag, '\sstartDate="') THEN regexp_extract(tag, '\sstartDate="([^"]*)"', 1) END AS a_startDate,
+           CASE WHEN regexp_matches(tag, '\sendDate="') THEN regexp_extract(tag, '\sendDate="([^"]*)"', 1) END AS a_endDate
+    FROM el
+  ), keyed AS (
+    SELECT *, sha1(concat_ws('|', coalesce(a_type, 'None'), coalesce(a_sourceName, 'None'), coalesce(a_startDate, 'None'),
+                             coalesce(a_endDate, 'None'), coalesce(a_value, 'None'))) AS record_id
+    FROM rec
+  ), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY subject_id, record_id ORDER BY exported_at DESC, pos DESC) AS rn FROM keyed
+  )
+  SELECT subject_id, record_id, a_type AS type, a_sourceName AS source_name, a_unit AS unit,
+         TRY_CAST(trim(a_value) AS DOUBLE) AS value, a_value AS value_text, a_creationDate AS creation_date,
+         a_startDate AS start_date, a_endDate AS end_date
+  FROM ranked WHERE rn = 1
+),
+t15 AS (
+  WITH complete AS (
+    SELECT export_id, subject_id, exported_at, regexp_extract_all(xml, '(?s)<Workout(?:\s[^<>]*?)?(?:/>|>.*?</Workout>)') AS tags
+    FROM apple_exports
+    WHERE regexp_matches(xml, '</HealthData>\s*$')
+  ), el AS (
+    SELECT export_id, subject_id, exported_at, unnest(tags) AS tag, unnest(range(len(tags))) AS pos
+    FROM complete
+  ), w AS (
+    SELECT subject_id, exported_at, pos,
+           regexp_extract(tag, '^<Workout(?:\s[^<>]*?)?/?>') AS head,
+           regexp_extract_all(tag, '<WorkoutStatistics(?:[\s/][^<>]*)?>') AS stats
+    FROM el
+  ), a AS (
+    SELECT subject_id, exported_at, pos, stats,
+           CASE WHEN regexp_matches(head, '\sworkoutActivityType="') THEN regexp_extract(head, '\sworkoutActivityType="([^"]*)"', 1) END AS a_type,
+           CASE WHEN regexp_matches(head, '\ssourceName="') THEN regexp_extract(head, '\ssourceName="([^"]*)"', 1) END AS a_source,
+           CASE WHEN regexp_matches(head, '\sstartDate="') THEN regexp_extract(head, '\sstartDate="([^"]*)"', 1) END AS a_start,
+           CASE WHEN regexp_matches(head, '\sendDate="') THEN regexp_extract(head, '\sendDate="([^"]*)"', 1) END AS a_end,
+           CASE WHEN regexp_matches(head, '\stotalDistance="') THEN regexp_extract(head, '\stotalDistance="([^"]*)"', 1) END AS a_distance,
+           CASE WHEN regexp_matches(head, '\stotalEnergyBurned="') THEN regexp_extract(head, '\stotalEnergyBurned="([^"]*)"', 1) END AS a_energy
+    FROM w
+  ), keyed AS (
+    SELECT *, sha1(concat_ws('|', coalesce(a_type, 'None'), coalesce(a_source, 'None'), coalesce(a_start, 'None'),
+                             coalesce(a_end, 'None'))) AS workout_id
+    FROM a
+  ), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY subject_id, workout_id ORDER BY exported_at DESC, pos DESC) AS rn FROM keyed
+  )
+  SELECT subject_id, workout_id, a_type AS workout_type, a_source AS source_name, a_start AS start_date, a_end AS end_date,
+         coalesce(nullif(TRY_CAST(trim(a_distance) AS DOUBLE), 0.0), TRY_CAST(CASE WHEN regexp_matches(list_filter(stats, lambda s: CASE WHEN regexp_matches(s, '\stype="') THEN regexp_extract(s, '\stype="([^"]*)"', 1) END = 'HKQuantityTypeIdentifierDistanceWalkingRunning')[1], '\ssum="') THEN regexp_extract(list_filter(stats, lambda s: CASE WHEN regexp_matches(s, '\stype="') THEN regexp_extract(s, '\stype="([^"]*)"', 1) END = 'HKQuantityTypeIdentifierDistanceWalkingRunning')[1], '\ssum="([^"]*)"', 1) END AS DOUBLE)) AS total_distance_km,
+         coalesce(nullif(TRY_CAST(trim(a_energy) AS DOUBLE), 0.0), TRY_CAST(CASE WHEN regexp_matches(list_filter(stats, lambda s: CASE WHEN regexp_matches(s, '\stype="') THEN regexp_extract(s, '\stype="([^"]*)"', 1) END = 'HKQuantityTypeIdentifierActiveEnergyBurned')[1], '\ssum="') THEN regexp_extract(list_filter(stats, lambda s: CASE WHEN regexp_matches(s, '\stype="') THEN regexp_extract(s, '\stype="([^"]*)"', 1) END = 'HKQuantityTypeIdentifierActiveEnergyBurned')[1], '\ssum="([^"]*)"', 1) END AS DOUBLE)) AS total_energy_kcal
+  FROM ranked WHERE rn = 1
+),
+t16 AS (
+  WITH complete AS (
+    SELECT export_id, subject_id, exported_at, regexp_extract_all(xml, '<ActivitySummary(?:[\s/][^<>]*)?>') AS tags
+    FROM apple_exports
+    WHERE regexp_matches(xml, '</HealthData>\s*$')
+  ), el AS (
+    SELECT export_id, subject_id, exported_at, unnest(tags) AS tag, unnest(range(len(tags))) AS pos
+    FROM complete
+  ), s AS (
+    SELECT subject_id, exported_at, pos, CASE WHEN regexp_matches(tag, '\sdateComponents="') THEN regexp_extract(tag, '\sdateComponents="([^"]*)"', 1) END AS date,
+           TRY_CAST(trim(CASE WHEN regexp_matches(tag, '\sactiveEnergyBurned="') THEN regexp_extract(tag, '\sactiveEnergyBurned="([^"]*)"', 1) END) AS DOUBLE) AS active_energy_kcal,
+           TRY_CAST(trim(CASE WHEN regexp_matches(tag, '\sactiveEnergyBurnedGoal="') THEN regexp_extract(tag, '\sactiveEnergyBurnedGoal="([^"]*)"', 1) END) AS DOUBLE) AS active_energy_goal_kcal,
+           TRY_CAST(trim(CASE WHEN regexp_matches(tag, '\sappleExerciseTime="') THEN regexp_extract(tag, '\sappleExerciseTime="([^"]*)"', 1) END) AS DOUBLE) AS exercise_minutes,
+           TRY_CAST(trim(CASE WHEN regexp_matches(tag, '\sappleExerciseTimeGoal="') THEN regexp_extract(tag, '\sappleExerciseTimeGoal="([^"]*)"', 1) END) AS DOUBLE) AS exercise_goal_minutes,
+           TRY_CAST(trim(CASE WHEN regexp_matches(tag, '\sappleStandHours="') THEN regexp_extract(tag, '\sappleStandHours="([^"]*)"', 1) END) AS DOUBLE) AS stand_hours,
+           TRY_CAST(trim(CASE WHEN regexp_matches(tag, '\sappleStandHoursGoal="') THEN regexp_extract(tag, '\sappleStandHoursGoal="([^"]*)"', 1) END) AS DOUBLE) AS stand_goal_hours
+    FROM el
+  ), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY subject_id, date ORDER BY exported_at DESC, pos DESC) AS rn FROM s
+  )
+  SELECT subject_id, date, active_energy_kcal, active_energy_goal_kcal, exercise_minutes, exercise_goal_minutes, stand_hours, stand_goal_hours
+  FROM ranked WHERE rn = 1
+),
+t17 AS (
+  WITH ok AS (
+    SELECT fetch_id, subject_id, fetched_at, payload
+    FROM withings_payloads
+    WHERE TRY_CAST(trunc(TRY_CAST(json_extract_string(payload, '$.status') AS DOUBLE)) AS BIGINT) = 0
+  ), g AS (
+    SELECT fetch_id, subject_id, fetched_at, payload,
+           unnest(range(CAST(coalesce(json_array_length(payload, '$.body.measuregrps'), 0) AS BIGINT))) AS gpos
+    FROM ok
+  ), grp AS (
+    SELECT fetch_id, subject_id, fetched_at, gpos, json_extract(payload, '$.body.measuregrps[' || gpos || ']') AS g
+    FROM g
+  ), m AS (
+    SELECT fetch_id, gpos, g, unnest(range(CAST(coalesce(json_array_length(g, '$.measures'), 0) AS BIGINT))) AS mpos
+    FROM grp
+  ), mv AS (
+    SELECT fetch_id, gpos, mpos,
+           TRY_CAST(trunc(TRY_CAST(json_extract_string(g, '$.measures[' || mpos || '].type') AS DOUBLE)) AS BIGINT) AS code,
+           CAST(TRY_CAST(trunc(TRY_CAST(json_extract_string(g, '$.measures[' || mpos || '].value') AS DOUBLE)) AS BIGINT) AS DOUBLE)
+             * CAST('1e' || CAST(TRY_CAST(trunc(TRY_CAST(json_extract_string(g, '$.measures[' || mpos || '].unit') AS DOUBLE)) AS BIGINT) AS VARCHAR) AS DOUBLE) AS v
+    FROM m
+  ), last AS (
+    SELECT fetch_id, gpos, code, arg_max(v, mpos) AS v
+    FROM mv WHERE code IS NOT NULL GROUP BY fetch_id, gpos, code
+  ), wide AS (
+    SELECT grp.subject_id, grp.fetched_at, grp.gpos,
+           TRY_CAST(trunc(TRY_CAST(json_extract_string(grp.g, '$.grpid') AS DOUBLE)) AS BIGINT) AS grpid,
+           TRY_CAST(trunc(TRY_CAST(json_extract_string(grp.g, '$.date') AS DOUBLE)) AS BIGINT) AS unix_date,
+           max(last.v) FILTER (WHERE last.code = 1) AS poids_kg,
+           max(last.v) FILTER (WHERE last.code = 5) AS masse_maigre_kg,
+           max(last.v) FILTER (WHERE last.code = 6) AS taux_graisse_pct,
+           max(last.v) FILTER (WHERE last.code = 8) AS masse_grasse_kg,
+           max(last.v) FILTER (WHERE last.code = 9) AS tension_diastolique,
+           max(last.v) FILTER (WHERE last.code = 10) AS tension_systolique,
+           max(last.v) FILTER (WHERE last.code = 11) AS pouls,
+           max(last.v) FILTER (WHERE last.code = 12) AS temperature,
+           max(last.v) FILTER (WHERE last.code = 54) AS spo2_pct,
+           max(last.v) FILTER (WHERE last.code = 76) AS masse_musculaire_kg,
+           max(last.v) FILTER (WHERE last.code = 77) AS hydratation_kg,
+           max(last.v) FILTER (WHERE last.code = 88) AS masse_osseuse_kg,
+           coalesce(map_from_entries(list({'key': 'type_' || CAST(last.code AS VARCHAR), 'value': last.v})
+                    FILTER (WHERE last.code NOT IN (1, 5, 6, 8, 9, 10, 11, 12, 54, 76, 77, 88))), MAP([]::VARCHAR[], []::DOUBLE[])) AS extra_measures
+    FROM grp LEFT JOIN last ON grp.fetch_id = last.fetch_id AND grp.gpos = last.gpos
+    GROUP BY grp.fetch_id, grp.subject_id, grp.fetched_at, grp.gpos, grp.g
+  ), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY subject_id, grpid ORDER BY fetched_at DESC, gpos DESC) AS rn
+    FROM wide
+  )
+  SELECT subject_id, grpid,
+         CASE WHEN unix_date IS NOT NULL AND unix_date <> 0
+              THEN CAST(DATE '1970-01-01' + CAST(floor(unix_date / 86400) AS INTEGER) AS VARCHAR) END AS date,
+         unix_date, poids_kg, masse_maigre_kg, taux_graisse_pct, masse_grasse_kg, tension_diastolique, tension_systolique, pouls, temperature, spo2_pct, masse_musculaire_kg, hydratation_kg, masse_osseuse_kg, extra_measures
+  FROM ranked WHERE rn = 1
+),
+t18 AS (
+  WITH p AS (
+    SELECT latitude, longitude, fetched_at, payload,
+           unnest(range(CAST(coalesce(json_array_length(payload, '$.daily.time'), 0) AS BIGINT))) AS pos
+    FROM weather_payloads
+  ), d AS (
+    SELECT latitude, longitude, fetched_at, pos,
+           json_extract_string(payload, '$.daily.time[' || pos || ']') AS date,
+           TRY_CAST(json_extract_string(payload, '$.daily.temperature_2m_max[' || pos || ']') AS DOUBLE) AS temp_max,
+           TRY_CAST(json_extract_string(payload, '$.daily.temperature_2m_min[' || pos || ']') AS DOUBLE) AS temp_min,
+           TRY_CAST(json_extract_string(payload, '$.daily.precipitation_sum[' || pos || ']') AS DOUBLE) AS precipitation,
+           TRY_CAST(json_extract_string(payload, '$.daily.pressure_msl_mean[' || pos || ']') AS DOUBLE) AS pressure_msl
+    FROM p
+  ), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY latitude, longitude, date ORDER BY fetched_at DESC, pos DESC) AS rn
+    FROM d
+  )
+  SELECT latitude, longitude, date, temp_max, temp_min, precipitation, pressure_msl
+  FROM ranked WHERE rn = 1
+)
+SELECT 'google_health_steps' AS table_name, (SELECT count(*) FROM t0) AS row_count
+UNION ALL
+SELECT 'google_health_distance' AS table_name, (SELECT count(*) FROM t1) AS row_count
+UNION ALL
+SELECT 'google_health_active_zone_minutes' AS table_name, (SELECT count(*) FROM t2) AS row_count
+UNION ALL
+SELECT 'google_health_sedentary_periods' AS table_name, (SELECT count(*) FROM t3) AS row_count
+UNION ALL
+SELECT 'google_health_activity_level' AS table_name, (SELECT count(*) FROM t4) AS row_count
+UNION ALL
+SELECT 'google_health_sleep' AS table_name, (SELECT count(*) FROM t5) AS row_count
+UNION ALL
+SELECT 'google_health_exercise' AS table_name, (SELECT count(*) FROM t6) AS row_count
+UNION ALL
+SELECT 'google_health_weight' AS table_name, (SELECT count(*) FROM t7) AS row_count
+UNION ALL
+SELECT 'google_health_body_fat' AS table_name, (SELECT count(*) FROM t8) AS row_count
+UNION ALL
+SELECT 'google_health_heart_rate_daily' AS table_name, (SELECT count(*) FROM t9) AS row_count
+UNION ALL
+SELECT 'google_health_resting_heart_rate_daily' AS table_name, (SELECT count(*) FROM t10) AS row_count
+UNION ALL
+SELECT 'google_health_oxygen_saturation_daily' AS table_name, (SELECT count(*) FROM t11) AS row_count
+UNION ALL
+SELECT 'google_health_hrv_daily' AS table_name, (SELECT count(*) FROM t12) AS row_count
+UNION ALL
+SELECT 'google_health_heart_rate_samples' AS table_name, (SELECT count(*) FROM t13) AS row_count
+UNION ALL
+SELECT 'health_records' AS table_name, (SELECT count(*) FROM t14) AS row_count
+UNION ALL
+SELECT 'health_workouts' AS table_name, (SELECT count(*) FROM t15) AS row_count
+UNION ALL
+SELECT 'health_activity_summary' AS table_name, (SELECT count(*) FROM t16) AS row_count
+UNION ALL
+SELECT 'withings_measures' AS table_name, (SELECT count(*) FROM t17) AS row_count
+UNION ALL
+SELECT 'weather_daily' AS table_name, (SELECT count(*) FROM t18) AS row_count

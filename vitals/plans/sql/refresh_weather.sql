@@ -1,0 +1,49 @@
+-- Row counts of the tables the weather build writes.
+WITH t0 AS (
+  WITH p AS (
+    SELECT latitude, longitude, fetched_at, payload,
+           unnest(range(CAST(coalesce(json_array_length(payload, '$.daily.time'), 0) AS BIGINT))) AS pos
+    FROM weather_payloads
+  ), d AS (
+    SELECT latitude, longitude, fetched_at, pos,
+           json_extract_string(payload, '$.daily.time[' || pos || ']') AS date,
+           TRY_CAST(json_extract_string(payload, '$.daily.temperature_2m_max[' || pos || ']') AS DOUBLE) AS temp_max,
+           TRY_CAST(json_extract_string(payload, '$.daily.temperature_2m_min[' || pos || ']') AS DOUBLE) AS temp_min,
+           TRY_CAST(json_extract_string(payload, '$.daily.precipitation_sum[' || pos || ']') AS DOUBLE) AS precipitation,
+           TRY_CAST(json_extract_string(payload, '$.daily.pressure_msl_mean[' || pos || ']') AS DOUBLE) AS pressure_msl
+    FROM p
+  ), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY latitude, longitude, date ORDER BY fetched_at DESC, pos DESC) AS rn
+    FROM d
+  )
+  SELECT latitude, longitude, date, temp_max, temp_min, precipitation, pressure_msl
+  FROM ranked WHERE rn = 1
+),
+t1 AS (
+  WITH b AS (
+    WITH p AS (
+      SELECT latitude, longitude, fetched_at, payload,
+             unnest(range(CAST(coalesce(json_array_length(payload, '$.daily.time'), 0) AS BIGINT))) AS pos
+      FROM weather_payloads
+    ), d AS (
+      SELECT latitude, longitude, fetched_at, pos,
+             json_extract_string(payload, '$.daily.time[' || pos || ']') AS date,
+             TRY_CAST(json_extract_string(payload, '$.daily.temperature_2m_max[' || pos || ']') AS DOUBLE) AS temp_max,
+             TRY_CAST(json_extract_string(payload, '$.daily.temperature_2m_min[' || pos || ']') AS DOUBLE) AS temp_min,
+             TRY_CAST(json_extract_string(payload, '$.daily.precipitation_sum[' || pos || ']') AS DOUBLE) AS precipitation,
+             TRY_CAST(json_extract_string(payload, '$.daily.pressure_msl_mean[' || pos || ']') AS DOUBLE) AS pressure_msl
+      FROM p
+    ), ranked AS (
+      SELECT *, row_number() OVER (PARTITION BY latitude, longitude, date ORDER BY fetched_at DESC, pos DESC) AS rn
+      FROM d
+    )
+    SELECT latitude, longitude, date, temp_max, temp_min, precipitation, pressure_msl
+    FROM ranked WHERE rn = 1
+  )
+  SELECT latitude, longitude, CAST(date AS DATE) AS date, temp_max, temp_min,
+         round((temp_max - temp_min) * 10.0) / 10.0 AS temp_range, precipitation, pressure_msl
+  FROM b
+)
+SELECT 'bronze' AS layer, 'weather_daily' AS table_name, (SELECT count(*) FROM t0) AS row_count
+UNION ALL
+SELECT 'silver' AS layer, 'weather_daily' AS table_name, (SELECT count(*) FROM t1) AS row_count
