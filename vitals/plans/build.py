@@ -297,38 +297,51 @@ def _silver_job(spark: SparkSession, input_dir: str, build, table_layer: tuple[s
 
 
 def silver_weather_daily(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Typed daily weather per location with the temperature range."""
-    return _silver_job(spark, input_dir, build_weather, ("silver", "weather_daily"), "weather_payloads")
+    """Typed daily weather per location with the temperature range, oldest day first."""
+    return models.oldest_first(
+        _silver_job(spark, input_dir, build_weather, ("silver", "weather_daily"), "weather_payloads"),
+        ("latitude", "longitude"),
+    )
 
 
 def silver_withings_measures(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Body composition per measure group."""
-    return _silver_job(spark, input_dir, build_withings, ("silver", "withings_measures"), "withings_payloads")
+    """Body composition per measure group, newest first."""
+    return models.newest_first(
+        _silver_job(spark, input_dir, build_withings, ("silver", "withings_measures"), "withings_payloads"), "date"
+    )
 
 
 def silver_health_daily(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Apple daily steps, distance, heart rate, resting heart rate and sleep."""
-    return _silver_job(spark, input_dir, build_apple, ("silver", "health_daily"), "apple_exports")
+    """Apple daily steps, distance, heart rate, resting heart rate and sleep, oldest day first."""
+    return models.oldest_first(_silver_job(spark, input_dir, build_apple, ("silver", "health_daily"), "apple_exports"))
 
 
 def silver_health_workouts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Apple workouts with instants and duration in minutes."""
-    return _silver_job(spark, input_dir, build_apple, ("silver", "health_workouts"), "apple_exports")
+    """Apple workouts with instants and duration in minutes, newest first."""
+    return models.newest_first(
+        _silver_job(spark, input_dir, build_apple, ("silver", "health_workouts"), "apple_exports"), "start_ts"
+    )
 
 
 def silver_health_activity_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Typed Apple daily activity summaries."""
-    return _silver_job(spark, input_dir, build_apple, ("silver", "health_activity_summary"), "apple_exports")
+    """Typed Apple daily activity summaries, oldest day first."""
+    return models.oldest_first(
+        _silver_job(spark, input_dir, build_apple, ("silver", "health_activity_summary"), "apple_exports")
+    )
 
 
 def silver_google_health_daily(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The 18-metric Google daily table."""
-    return _silver_job(spark, input_dir, build_google, ("silver", "google_health_daily"), "google_pages")
+    """The 18-metric Google daily table, oldest day first."""
+    return models.oldest_first(
+        _silver_job(spark, input_dir, build_google, ("silver", "google_health_daily"), "google_pages")
+    )
 
 
 def silver_google_health_exercise(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Google exercise sessions with active minutes and km."""
-    return _silver_job(spark, input_dir, build_google, ("silver", "google_health_exercise"), "google_pages")
+    """Google exercise sessions with active minutes and km, newest first."""
+    return models.newest_first(
+        _silver_job(spark, input_dir, build_google, ("silver", "google_health_exercise"), "google_pages"), "start_ts"
+    )
 
 
 def gold_exercise_minutes_by_type(spark: SparkSession, input_dir: str) -> DataFrame:

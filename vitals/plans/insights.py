@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitals.functions import offset_day, wall_clock_day
+from vitals.functions import offset_day, parse_zoned, wall_clock_day
 from vitals.operators.store import Warehouse
 from vitals.plans import bronze, build, models
 from vitals.sources import apple, google, withings
@@ -442,3 +442,58 @@ def withings_wide_dynamic_columns(spark: SparkSession, input_dir: str) -> DataFr
     wh = bronze.new_warehouse(spark)
     bronze.load_withings(wh, read_input(spark, input_dir, "withings_payloads"))
     return wide_measures(bronze.withings_table(wh))
+
+
+# -- trends and workouts ---------------------------------------------------------------------
+
+def monthly_trends(daily: DataFrame) -> DataFrame:
+    """Per subject and calendar month: days with Google data and the mean of
+    steps, sleep hours and resting heart rate over the days that have each."""
+    month = F.date_trunc("month", F.col("date")).cast("date")
+    return daily.where(F.col("date").isNotNull()).groupBy("subject_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg("steps").alias("avg_steps"),
+        F.avg("sleep_hours").alias("avg_sleep_hours"),
+        F.avg("resting_heart_rate").alias("avg_resting_heart_rate"),
+    )
+
+
+def monthly_google_trends(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Monthly means of each subject's Google daily steps, sleep and resting heart rate."""
+    return monthly_trends(_google_built(spark, input_dir).read("silver", "google_health_daily"))
+
+
+def workout_heart_rate(workouts: DataFrame, records: DataFrame) -> DataFrame:
+    """Heart-rate records taken during each Apple workout (a range join).
+
+    Both sides are bucketed by UTC day: a record falls in the bucket of its
+    instant, a workout in every day it spans (so the pairing is exact across
+    midnight).  The equi-join on (subject, day) keeps the candidate pairs to
+    one day's records, and the interval test picks the ones inside.
+    """
+    w = workouts.where(F.col("end_ts") >= F.col("start_ts")).select(
+        "subject_id", "workout_id", "workout_type", "start_ts", "end_ts",
+        F.explode(F.sequence(F.to_date("start_ts"), F.to_date("end_ts"))).alias("day"),
+    )
+    taken = parse_zoned("start_date")
+    hr = records.where(F.col("type") == models.HEART_RATE).select(
+        "subject_id", taken.alias("t"), F.to_date(taken).alias("day"), F.col("value").alias("bpm")
+    )
+    inside = w.join(hr, ["subject_id", "day"]).where(F.col("t").between(F.col("start_ts"), F.col("end_ts")))
+    per_workout = inside.groupBy("subject_id", "workout_id").agg(
+        F.count("bpm").alias("samples"),
+        F.avg("bpm").alias("avg_bpm"),
+        F.min("bpm").alias("min_bpm"),
+        F.max("bpm").alias("max_bpm"),
+    )
+    base = workouts.select("subject_id", "workout_id", "workout_type", "start_ts", "end_ts")
+    return base.join(per_workout, ["subject_id", "workout_id"], "left").select(
+        "subject_id", "workout_id", "workout_type", "start_ts", "end_ts",
+        F.coalesce(F.col("samples"), F.lit(0)).cast("long").alias("samples"), "avg_bpm", "min_bpm", "max_bpm",
+    )
+
+
+def apple_workout_heart_rate(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per Apple workout, the heart-rate records taken during it and their statistics."""
+    wh = _apple_built(spark, input_dir)
+    return workout_heart_rate(wh.read("silver", "health_workouts"), bronze.apple_table(wh, "health_records"))

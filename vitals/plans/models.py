@@ -249,6 +249,16 @@ def exercise_minutes_by_type(exercise: DataFrame) -> DataFrame:
     )
 
 
+def oldest_first(df: DataFrame, keys: tuple[str, ...] = ("subject_id",)) -> DataFrame:
+    """Reading order of the daily tables: per key, oldest day first, NULL days last."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys], F.col("date").asc_nulls_last())
+
+
+def newest_first(df: DataFrame, column: str, keys: tuple[str, ...] = ("subject_id",)) -> DataFrame:
+    """Reading order of the event tables: per key, newest first, NULLs last."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys], F.col(column).desc_nulls_last())
+
+
 def largest_first(gold: DataFrame) -> DataFrame:
     """Reading order of the gold table: per subject, largest total first."""
     return gold.orderBy(F.col("subject_id"), F.col("total_minutes").desc_nulls_last(), F.col("exercise_type"))

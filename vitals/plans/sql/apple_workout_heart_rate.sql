@@ -1,0 +1,82 @@
+-- Heart-rate records taken during each Apple workout, by a direct range join.
+WITH w AS (
+  WITH w AS (
+    WITH complete AS (
+      SELECT export_id, subject_id, exported_at, regexp_extract_all(xml, '(?s)<Workout(?:\s[^<>]*?)?(?:/>|>.*?</Workout>)') AS tags
+      FROM apple_exports
+      WHERE regexp_matches(xml, '</HealthData>\s*$')
+    ), el AS (
+      SELECT export_id, subject_id, exported_at, unnest(tags) AS tag, unnest(range(len(tags))) AS pos
+      FROM complete
+    ), w AS (
+      SELECT subject_id, exported_at, pos,
+             regexp_extract(tag, '^<Workout(?:\s[^<>]*?)?/?>') AS head,
+             regexp_extract_all(tag, '<WorkoutStatistics(?:[\s/][^<>]*)?>') AS stats
+      FROM el
+    ), a AS (
+      SELECT subject_id, exported_at, pos, stats,
+             CASE WHEN regexp_matches(head, '\sworkoutActivityType="') THEN regexp_extract(head, '\sworkoutActivityType="([^"]*)"', 1) END AS a_type,
+             CASE WHEN regexp_matches(head, '\ssourceName="') THEN regexp_extract(head, '\ssourceName="([^"]*)"', 1) END AS a_source,
+             CASE WHEN regexp_matches(head, '\sstartDate="') THEN regexp_extract(head, '\sstartDate="([^"]*)"', 1) END AS a_start,
+             CASE WHEN regexp_matches(head, '\sendDate="') THEN regexp_extract(head, '\sendDate="([^"]*)"', 1) END AS a_end,
+             CASE WHEN regexp_matches(head, '\stotalDistance="') THEN regexp_extract(head, '\stotalDistance="([^"]*)"', 1) END AS a_distance,
+             CASE WHEN regexp_matches(head, '\stotalEnergyBurned="') THEN regexp_extract(head, '\stotalEnergyBurned="([^"]*)"', 1) END AS a_energy
+      FROM w
+    ), keyed AS (
+      SELECT *, sha1(concat_ws('|', coalesce(a_type, 'None'), coalesce(a_source, 'None'), coalesce(a_start, 'None'),
+                               coalesce(a_end, 'None'))) AS workout_id
+      FROM a
+    ), ranked AS (
+      SELECT *, row_number() OVER (PARTITION BY subject_id, workout_id ORDER BY exported_at DESC, pos DESC) AS rn FROM keyed
+    )
+    SELECT subject_id, workout_id, a_type AS workout_type, a_source AS source_name, a_start AS start_date, a_end AS end_date,
+           coalesce(nullif(TRY_CAST(trim(a_distance) AS DOUBLE), 0.0), TRY_CAST(CASE WHEN regexp_matches(list_filter(stats, lambda s: CASE WHEN regexp_matches(s, '\stype="') THEN regexp_extract(s, '\stype="([^"]*)"', 1) END = 'HKQuantityTypeIdentifierDistanceWalkingRunning')[1], '\ssum="') THEN regexp_extract(list_filter(stats, lambda s: CASE WHEN regexp_matches(s, '\stype="') THEN regexp_extract(s, '\stype="([^"]*)"', 1) END = 'HKQuantityTypeIdentifierDistanceWalkingRunning')[1], '\ssum="([^"]*)"', 1) END AS DOUBLE)) AS total_distance_km,
+           coalesce(nullif(TRY_CAST(trim(a_energy) AS DOUBLE), 0.0), TRY_CAST(CASE WHEN regexp_matches(list_filter(stats, lambda s: CASE WHEN regexp_matches(s, '\stype="') THEN regexp_extract(s, '\stype="([^"]*)"', 1) END = 'HKQuantityTypeIdentifierActiveEnergyBurned')[1], '\ssum="') THEN regexp_extract(list_filter(stats, lambda s: CASE WHEN regexp_matches(s, '\stype="') THEN regexp_extract(s, '\stype="([^"]*)"', 1) END = 'HKQuantityTypeIdentifierActiveEnergyBurned')[1], '\ssum="([^"]*)"', 1) END AS DOUBLE)) AS total_energy_kcal
+    FROM ranked WHERE rn = 1
+  )
+  SELECT subject_id, workout_id, workout_type, source_name,
+         strptime(start_date, '%Y-%m-%d %H:%M:%S %z') AS start_ts, strptime(end_date, '%Y-%m-%d %H:%M:%S %z') AS end_ts,
+         date_diff('minute', strptime(start_date, '%Y-%m-%d %H:%M:%S %z'), strptime(end_date, '%Y-%m-%d %H:%M:%S %z')) AS duration_minutes,
+         total_distance_km, total_energy_kcal
+  FROM w
+), r AS (
+  WITH complete AS (
+    SELECT export_id, subject_id, exported_at, regexp_extract_all(xml, '<Record(?:[\s/][^<>]*)?>') AS tags
+    FROM apple_exports
+    WHERE regexp_matches(xml, '</HealthData>\s*$')
+  ), el AS (
+    SELECT export_id, subject_id, exported_at, unnest(tags) AS tag, unnest(range(len(tags))) AS pos
+    FROM complete
+  ), rec AS (
+    SELECT subject_id, exported_at, pos,
+           CASE WHEN regexp_matches(tag, '\stype="') THEN regexp_extract(tag, '\stype="([^"]*)"', 1) END AS a_type,
+           CASE WHEN regexp_matches(tag, '\ssourceName="') THEN regexp_extract(tag, '\ssourceName="([^"]*)"', 1) END AS a_sourceName,
+           CASE WHEN regexp_matches(tag, '\sunit="') THEN regexp_extract(tag, '\sunit="([^"]*)"', 1) END AS a_unit,
+           CASE WHEN regexp_matches(tag, '\svalue="') THEN regexp_extract(tag, '\svalue="([^"]*)"', 1) END AS a_value,
+           CASE WHEN regexp_matches(tag, '\screationDate="') THEN regexp_extract(tag, '\screationDate="([^"]*)"', 1) END AS a_creationDate,
+           CASE WHEN regexp_matches(tag, '\sstartDate="') THEN regexp_extract(tag, '\sstartDate="([^"]*)"', 1) END AS a_startDate,
+           CASE WHEN regexp_matches(tag, '\sendDate="') THEN regexp_extract(tag, '\sendDate="([^"]*)"', 1) END AS a_endDate
+    FROM el
+  ), keyed AS (
+    SELECT *, sha1(concat_ws('|', coalesce(a_type, 'None'), coalesce(a_sourceName, 'None'), coalesce(a_startDate, 'None'),
+                             coalesce(a_endDate, 'None'), coalesce(a_value, 'None'))) AS record_id
+    FROM rec
+  ), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY subject_id, record_id ORDER BY exported_at DESC, pos DESC) AS rn FROM keyed
+  )
+  SELECT subject_id, record_id, a_type AS type, a_sourceName AS source_name, a_unit AS unit,
+         TRY_CAST(trim(a_value) AS DOUBLE) AS value, a_value AS value_text, a_creationDate AS creation_date,
+         a_startDate AS start_date, a_endDate AS end_date
+  FROM ranked WHERE rn = 1
+), hr AS (
+  SELECT subject_id, strptime(start_date, '%Y-%m-%d %H:%M:%S %z') AS t, value AS bpm
+  FROM r WHERE type = 'HKQuantityTypeIdentifierHeartRate'
+), agg AS (
+  SELECT w.subject_id, w.workout_id, count(hr.bpm) AS samples, avg(hr.bpm) AS avg_bpm, min(hr.bpm) AS min_bpm,
+         max(hr.bpm) AS max_bpm
+  FROM w JOIN hr ON hr.subject_id = w.subject_id AND hr.t BETWEEN w.start_ts AND w.end_ts
+  GROUP BY ALL
+)
+SELECT w.subject_id, w.workout_id, w.workout_type, w.start_ts, w.end_ts, coalesce(agg.samples, 0) AS samples,
+       agg.avg_bpm, agg.min_bpm, agg.max_bpm
+FROM w LEFT JOIN agg USING (subject_id, workout_id)
