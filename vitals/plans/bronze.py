@@ -163,9 +163,10 @@ def bronze_google_heart_rate_samples(spark: SparkSession, input_dir: str) -> Dat
 APPLE_TABLES = ("health_records", "health_workouts", "health_activity_summary")
 
 
-def load_apple(wh: Warehouse, exports: DataFrame) -> dict[str, int]:
-    """Validate exports, land the complete ones as files and upsert the three
-    Apple bronze tables.  Cut-off exports contribute nothing."""
+def load_apple(wh: Warehouse, exports: DataFrame, tables=APPLE_TABLES) -> dict[str, int]:
+    """Validate exports, land the complete ones as files and upsert the Apple
+    bronze ``tables`` (all three by default; each is one scan of the landed
+    files).  Cut-off exports contribute nothing."""
     from vitals.sources import apple
 
     spark = wh.spark
@@ -181,6 +182,8 @@ def load_apple(wh: Warehouse, exports: DataFrame) -> dict[str, int]:
     }
     counts = {}
     for table, (schema, tag, build, key) in parts.items():
+        if table not in tables:
+            continue
         if has_files:
             rows = build(apple.read_elements(spark, land, tag, schema), meta)
             wh.upsert("bronze", table, rows, key, apple.MERGE_ORDER, check_keys=table == "health_activity_summary")

@@ -168,50 +168,82 @@ def build_withings(wh: Warehouse, payloads: DataFrame) -> SourceRun:
     return _guard(run, body)
 
 
-def build_apple(wh: Warehouse, exports: DataFrame) -> SourceRun:
-    """Validate and parse exports into three bronze tables, rebuild the three
-    Apple silver tables, check them.  No export at all is an error."""
+APPLE_OUTPUTS = ("health_daily", "health_workouts", "health_activity_summary")
+# silver table -> the bronze table it is built from
+APPLE_SOURCES = {
+    "health_daily": "health_records",
+    "health_workouts": "health_workouts",
+    "health_activity_summary": "health_activity_summary",
+}
+
+
+def build_apple(wh: Warehouse, exports: DataFrame, outputs=APPLE_OUTPUTS) -> SourceRun:
+    """Validate and parse exports into the bronze tables that ``outputs`` need
+    (all three by default), rebuild those Apple silver tables, check them.
+    No export at all is an error."""
     run = SourceRun("apple")
+    builders = {
+        "health_daily": models.health_daily,
+        "health_workouts": models.health_workouts,
+        "health_activity_summary": models.health_activity_summary,
+    }
 
     def body():
         if exports.limit(1).count() == 0:
             raise FileNotFoundError("no Apple export has been landed")
-        for table, n in bronze.load_apple(wh, exports).items():
+        needed = tuple(t for t in bronze.APPLE_TABLES if t in {APPLE_SOURCES[o] for o in outputs})
+        for table, n in bronze.load_apple(wh, exports, needed).items():
             run.counts.append(("bronze", table, n))
-        _materialize(wh, run, "silver", "health_daily", models.health_daily(bronze.apple_table(wh, "health_records")))
-        _materialize(wh, run, "silver", "health_workouts",
-                     models.health_workouts(bronze.apple_table(wh, "health_workouts")))
-        _materialize(wh, run, "silver", "health_activity_summary",
-                     models.health_activity_summary(bronze.apple_table(wh, "health_activity_summary")))
-        _run_checks(wh, run, ["health_daily", "health_workouts", "health_activity_summary"])
+        for out in outputs:
+            _materialize(wh, run, "silver", out, builders[out](bronze.apple_table(wh, APPLE_SOURCES[out])))
+        _run_checks(wh, run, list(outputs))
 
     return _guard(run, body)
 
 
 def google_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    return {s.table: bronze.google_table(wh, s.table) for s in google.SPECS}
+    """The Google bronze tables by name (empty frames for tables not loaded)."""
+    return {s.table: bronze.google_table(wh, s.table) for s in google.SPECS if wh.exists("bronze", s.table)}
 
 
-def build_google(wh: Warehouse, pages: DataFrame) -> SourceRun:
-    """Thirteen bronze tables, the daily and exercise silver tables, and the
-    gold table, which is built only if the exercise table passes its checks."""
+GOOGLE_OUTPUTS = ("google_health_daily", "google_health_exercise", "exercise_minutes_by_type")
+
+
+def google_inputs(outputs) -> tuple[google.PointSpec, ...]:
+    """The bronze data types that the requested silver and gold tables need."""
+    tables = set()
+    if "google_health_daily" in outputs:
+        tables |= {s.table for s in google.SPECS if s.table != "google_health_exercise"}
+    if {"google_health_exercise", "exercise_minutes_by_type"} & set(outputs):
+        tables.add("google_health_exercise")
+    return tuple(s for s in google.SPECS if s.table in tables)
+
+
+def build_google(wh: Warehouse, pages: DataFrame, outputs=GOOGLE_OUTPUTS) -> SourceRun:
+    """The bronze tables that ``outputs`` need (all thirteen by default), the
+    daily and exercise silver tables, and the gold table, which is built only
+    if the exercise table passes its checks."""
     run = SourceRun("google")
 
     def body():
-        for table, n in bronze.load_google(wh, pages).items():
+        for table, n in bronze.load_google(wh, pages, google_inputs(outputs)).items():
             run.counts.append(("bronze", table, n))
-        t = google_tables(wh)
-        _materialize(wh, run, "silver", "google_health_daily", models.google_health_daily(t))
-        _materialize(wh, run, "silver", "google_health_exercise",
-                     models.google_health_exercise(t["google_health_exercise"]))
-        exercise_ok = _run_checks(wh, run, ["google_health_exercise"])
-        _run_checks(wh, run, ["google_health_daily"])
-        if exercise_ok:
-            gold = models.exercise_minutes_by_type(wh.read("silver", "google_health_exercise"))
-            _materialize(wh, run, "gold", "exercise_minutes_by_type", gold)
-            _run_checks(wh, run, ["exercise_minutes_by_type"])
-        else:
-            log.error("google build: gold table not rebuilt, the exercise table failed its checks")
+        if "google_health_daily" in outputs:
+            t = google_tables(wh)
+            _materialize(wh, run, "silver", "google_health_daily", models.google_health_daily(t))
+            _run_checks(wh, run, ["google_health_daily"])
+        if {"google_health_exercise", "exercise_minutes_by_type"} & set(outputs):
+            _materialize(wh, run, "silver", "google_health_exercise",
+                         models.google_health_exercise(bronze.google_table(wh, "google_health_exercise")))
+            exercise_ok = _run_checks(wh, run, ["google_health_exercise"])
+            if "exercise_minutes_by_type" not in outputs:
+                return
+            if exercise_ok:
+                gold = models.exercise_minutes_by_type(wh.read("silver", "google_health_exercise"))
+                _materialize(wh, run, "gold", "exercise_minutes_by_type", gold)
+                _run_checks(wh, run, ["exercise_minutes_by_type"])
+            else:
+                log.error("google build: gold table not rebuilt, the exercise table failed its checks")
 
     return _guard(run, body)
 
@@ -290,9 +322,12 @@ def refresh_all(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # -- silver and gold tables as jobs ---------------------------------------------------
 
-def _silver_job(spark: SparkSession, input_dir: str, build, table_layer: tuple[str, str], input_name: str):
+def _silver_job(spark: SparkSession, input_dir: str, build, table_layer: tuple[str, str], input_name: str,
+                outputs=None):
     wh = bronze.new_warehouse(spark)
-    _raise_if_error(build(wh, read_input(spark, input_dir, input_name)))
+    data = read_input(spark, input_dir, input_name)
+    run = build(wh, data) if outputs is None else build(wh, data, outputs)
+    _raise_if_error(run)
     return wh.read(*table_layer)
 
 
@@ -313,40 +348,49 @@ def silver_withings_measures(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def silver_health_daily(spark: SparkSession, input_dir: str) -> DataFrame:
     """Apple daily steps, distance, heart rate, resting heart rate and sleep, oldest day first."""
-    return models.oldest_first(_silver_job(spark, input_dir, build_apple, ("silver", "health_daily"), "apple_exports"))
+    return models.oldest_first(
+        _silver_job(spark, input_dir, build_apple, ("silver", "health_daily"), "apple_exports", ("health_daily",))
+    )
 
 
 def silver_health_workouts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Apple workouts with instants and duration in minutes, newest first."""
     return models.newest_first(
-        _silver_job(spark, input_dir, build_apple, ("silver", "health_workouts"), "apple_exports"), "start_ts"
+        _silver_job(spark, input_dir, build_apple, ("silver", "health_workouts"), "apple_exports",
+                    ("health_workouts",)),
+        "start_ts",
     )
 
 
 def silver_health_activity_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Typed Apple daily activity summaries, oldest day first."""
     return models.oldest_first(
-        _silver_job(spark, input_dir, build_apple, ("silver", "health_activity_summary"), "apple_exports")
+        _silver_job(spark, input_dir, build_apple, ("silver", "health_activity_summary"), "apple_exports",
+                    ("health_activity_summary",))
     )
 
 
 def silver_google_health_daily(spark: SparkSession, input_dir: str) -> DataFrame:
     """The 18-metric Google daily table, oldest day first."""
     return models.oldest_first(
-        _silver_job(spark, input_dir, build_google, ("silver", "google_health_daily"), "google_pages")
+        _silver_job(spark, input_dir, build_google, ("silver", "google_health_daily"), "google_pages",
+                    ("google_health_daily",))
     )
 
 
 def silver_google_health_exercise(spark: SparkSession, input_dir: str) -> DataFrame:
     """Google exercise sessions with active minutes and km, newest first."""
     return models.newest_first(
-        _silver_job(spark, input_dir, build_google, ("silver", "google_health_exercise"), "google_pages"), "start_ts"
+        _silver_job(spark, input_dir, build_google, ("silver", "google_health_exercise"), "google_pages",
+                    ("google_health_exercise",)),
+        "start_ts",
     )
 
 
 def gold_exercise_minutes_by_type(spark: SparkSession, input_dir: str) -> DataFrame:
     """Exercise minutes per subject and type, largest first within a subject."""
-    gold = _silver_job(spark, input_dir, build_google, ("gold", "exercise_minutes_by_type"), "google_pages")
+    gold = _silver_job(spark, input_dir, build_google, ("gold", "exercise_minutes_by_type"), "google_pages",
+                       ("exercise_minutes_by_type",))
     return models.largest_first(gold)
 
 

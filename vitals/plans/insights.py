@@ -183,9 +183,9 @@ def landing_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # -- Google daily table analyses -----------------------------------------------------------
 
-def _google_built(spark: SparkSession, input_dir: str) -> Warehouse:
+def _google_built(spark: SparkSession, input_dir: str, outputs=("google_health_daily",)) -> Warehouse:
     wh = bronze.new_warehouse(spark)
-    build._raise_if_error(build.build_google(wh, read_input(spark, input_dir, "google_pages")))
+    build._raise_if_error(build.build_google(wh, read_input(spark, input_dir, "google_pages"), outputs))
     return wh
 
 
@@ -215,7 +215,8 @@ def minutes_by_type_overall(exercise: DataFrame) -> DataFrame:
 
 def exercise_minutes_by_type_overall(spark: SparkSession, input_dir: str) -> DataFrame:
     """Total Google exercise minutes per exercise type across all subjects."""
-    return minutes_by_type_overall(_google_built(spark, input_dir).read("silver", "google_health_exercise"))
+    wh = _google_built(spark, input_dir, ("google_health_exercise",))
+    return minutes_by_type_overall(wh.read("silver", "google_health_exercise"))
 
 
 def home_weather(daily: DataFrame, subjects: DataFrame, weather: DataFrame) -> DataFrame:
@@ -245,9 +246,9 @@ def home_weather_daily_activity(spark: SparkSession, input_dir: str) -> DataFram
 
 # -- Apple analyses --------------------------------------------------------------------------
 
-def _apple_built(spark: SparkSession, input_dir: str) -> Warehouse:
+def _apple_built(spark: SparkSession, input_dir: str, outputs=build.APPLE_OUTPUTS) -> Warehouse:
     wh = bronze.new_warehouse(spark)
-    build._raise_if_error(build.build_apple(wh, read_input(spark, input_dir, "apple_exports")))
+    build._raise_if_error(build.build_apple(wh, read_input(spark, input_dir, "apple_exports"), outputs))
     return wh
 
 
@@ -267,7 +268,8 @@ def goal_attainment(summary: DataFrame) -> DataFrame:
 
 def activity_goal_attainment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Days per subject on which the move, exercise and stand goals were met."""
-    return goal_attainment(_apple_built(spark, input_dir).read("silver", "health_activity_summary"))
+    wh = _apple_built(spark, input_dir, ("health_activity_summary",))
+    return goal_attainment(wh.read("silver", "health_activity_summary"))
 
 
 def daily_by_type(records: DataFrame) -> DataFrame:
@@ -285,7 +287,7 @@ def daily_by_type(records: DataFrame) -> DataFrame:
 def apple_daily_by_type(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every Apple record type per subject and local day."""
     wh = bronze.new_warehouse(spark)
-    bronze.load_apple(wh, read_input(spark, input_dir, "apple_exports"))
+    bronze.load_apple(wh, read_input(spark, input_dir, "apple_exports"), ("health_records",))
     return daily_by_type(bronze.apple_table(wh, "health_records"))
 
 
@@ -309,7 +311,7 @@ def cross_source(apple_daily: DataFrame, google_daily: DataFrame) -> DataFrame:
 def cross_source_daily(spark: SparkSession, input_dir: str) -> DataFrame:
     """Apple and Google daily steps and sleep per subject and day."""
     wh = _google_built(spark, input_dir)
-    build._raise_if_error(build.build_apple(wh, read_input(spark, input_dir, "apple_exports")))
+    build._raise_if_error(build.build_apple(wh, read_input(spark, input_dir, "apple_exports"), ("health_daily",)))
     return cross_source(wh.read("silver", "health_daily"), wh.read("silver", "google_health_daily"))
 
 
@@ -334,7 +336,7 @@ def coverage(apple_daily: DataFrame, google_daily: DataFrame, withings_silver: D
 def daily_source_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per subject and day, which sources delivered data."""
     wh = _google_built(spark, input_dir)
-    for r in (build.build_apple(wh, read_input(spark, input_dir, "apple_exports")),
+    for r in (build.build_apple(wh, read_input(spark, input_dir, "apple_exports"), ("health_daily",)),
               build.build_withings(wh, read_input(spark, input_dir, "withings_payloads"))):
         build._raise_if_error(r)
     bronze.load_samples(wh, read_input(spark, input_dir, "heart_rate_samples"))
@@ -364,9 +366,8 @@ def weights(withings_silver: DataFrame, google_daily: DataFrame, records: DataFr
 def weight_by_source_daily(spark: SparkSession, input_dir: str) -> DataFrame:
     """Body weight by the scale, the Google account and Apple records on the same day."""
     wh = _google_built(spark, input_dir)
-    for r in (build.build_apple(wh, read_input(spark, input_dir, "apple_exports")),
-              build.build_withings(wh, read_input(spark, input_dir, "withings_payloads"))):
-        build._raise_if_error(r)
+    bronze.load_apple(wh, read_input(spark, input_dir, "apple_exports"), ("health_records",))
+    build._raise_if_error(build.build_withings(wh, read_input(spark, input_dir, "withings_payloads")))
     return weights(
         wh.read("silver", "withings_measures"),
         wh.read("silver", "google_health_daily"),
@@ -495,5 +496,7 @@ def workout_heart_rate(workouts: DataFrame, records: DataFrame) -> DataFrame:
 
 def apple_workout_heart_rate(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per Apple workout, the heart-rate records taken during it and their statistics."""
-    wh = _apple_built(spark, input_dir)
-    return workout_heart_rate(wh.read("silver", "health_workouts"), bronze.apple_table(wh, "health_records"))
+    wh = bronze.new_warehouse(spark)
+    bronze.load_apple(wh, read_input(spark, input_dir, "apple_exports"), ("health_records", "health_workouts"))
+    workouts = models.health_workouts(bronze.apple_table(wh, "health_workouts"))
+    return workout_heart_rate(workouts, bronze.apple_table(wh, "health_records"))
