@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from vitals.functions import offset_day, parse_zoned, wall_clock_day
+from vitals.functions import offset_day, parse_zoned, utc_wall_clock, wall_clock_day
 from vitals.operators.store import Warehouse
 from vitals.plans import bronze, build, models
 from vitals.sources import apple, google, withings
@@ -500,3 +501,84 @@ def apple_workout_heart_rate(spark: SparkSession, input_dir: str) -> DataFrame:
     bronze.load_apple(wh, read_input(spark, input_dir, "apple_exports"), ("health_records", "health_workouts"))
     workouts = models.health_workouts(bronze.apple_table(wh, "health_workouts"))
     return workout_heart_rate(workouts, bronze.apple_table(wh, "health_records"))
+
+
+# -- syncing gaps and sleep regularity --------------------------------------------------------
+
+COVERAGE_SOURCES = ("apple", "google", "withings", "samples")
+
+
+def coverage_gaps(coverage_daily: DataFrame) -> DataFrame:
+    """Runs of consecutive days without data, per subject and source, between
+    that source's first and last day with data.
+
+    The input has one row per subject and day, so each window (one subject and
+    source) holds at most one row per calendar day, however many raw rows a
+    heavy subject sends.
+    """
+    days = coverage_daily.unpivot(["subject_id", "date"], list(COVERAGE_SOURCES), "source", "has_data")
+    days = days.where(F.col("has_data") & F.col("date").isNotNull())
+    prev = F.lag("date").over(Window.partitionBy("subject_id", "source").orderBy("date"))
+    stepped = days.select("subject_id", "source", "date", prev.alias("prev"))
+    gap = F.datediff("date", "prev") - F.lit(1)
+    return stepped.where(gap > 0).select(
+        "subject_id", "source",
+        F.date_add("prev", 1).alias("gap_start"),
+        F.date_sub("date", 1).alias("gap_end"),
+        gap.cast("long").alias("gap_days"),
+    )
+
+
+def sync_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per subject and source, the runs of days without data between the first
+    and last day that source delivered anything."""
+    return coverage_gaps(daily_source_coverage(spark, input_dir))
+
+
+def weekly_sleep_spread(sleep: DataFrame) -> DataFrame:
+    """Per subject and week, how regular the Google sleep sessions were.
+
+    A session belongs to the night of its local start moved back twelve hours
+    (a 00:30 start counts for the evening before); weeks start on Monday.
+    Each night's bedtime is the start of its session with the most minutes
+    asleep (the earliest start on a tie), in minutes after the preceding noon,
+    so 23:30 and 00:30 lie 60 minutes apart.  Its sleep hours are the minutes
+    asleep of all its sessions.  The spreads are sample standard deviations
+    over the nights of the week (NULL for a week of one night).
+    """
+    local = F.timestamp_add("SECOND", F.coalesce(F.col("start_utc_offset_s"), F.lit(0)),
+                            utc_wall_clock("start_time"))
+    night = F.to_date(F.timestamp_add("HOUR", F.lit(-12), local))
+    clock = F.hour(local) * 60 + F.minute(local) + F.second(local) / F.lit(60.0)
+    sessions = sleep.where(F.col("start_time").isNotNull()).select(
+        "subject_id",
+        night.alias("night"),
+        F.date_trunc("week", night).cast("date").alias("week_start"),
+        ((clock + F.lit(720)) % F.lit(1440)).alias("bedtime_min"),
+        "minutes_asleep",
+    )
+    # One shuffle on (subject, week) serves both the nightly and the weekly
+    # grouping; a week holds a handful of sessions whatever the subject's volume.
+    sessions = sessions.repartition("subject_id", "week_start")
+    main = F.struct(F.coalesce(F.col("minutes_asleep"), F.lit(0)), -F.col("bedtime_min"))
+    nights = sessions.groupBy("subject_id", "week_start", "night").agg(
+        F.max_by("bedtime_min", main).alias("bedtime_min"),
+        (F.sum("minutes_asleep") / F.lit(60.0)).alias("sleep_hours"),
+        F.count(F.lit(1)).alias("sessions"),
+    )
+    return nights.groupBy("subject_id", "week_start").agg(
+        F.count(F.lit(1)).alias("nights"),
+        F.sum("sessions").alias("sessions"),
+        F.avg("bedtime_min").alias("avg_bedtime_min"),
+        F.stddev_samp("bedtime_min").alias("bedtime_sd_min"),
+        F.avg("sleep_hours").alias("avg_sleep_hours"),
+        F.stddev_samp("sleep_hours").alias("sleep_hours_sd"),
+    )
+
+
+def sleep_consistency(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Weekly spread of each subject's Google bedtimes and nightly sleep hours."""
+    wh = bronze.new_warehouse(spark)
+    spec = google.SPEC_BY_TABLE["google_health_sleep"]
+    bronze.load_google_type(wh, read_input(spark, input_dir, "google_pages"), spec)
+    return weekly_sleep_spread(bronze.google_table(wh, spec.table))

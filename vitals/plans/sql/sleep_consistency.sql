@@ -1,0 +1,54 @@
+-- Weekly spread of Google bedtimes (minutes after the preceding noon, of each night's longest session)
+-- and nightly sleep hours per subject; a session counts for the night of its local start minus twelve hours.
+WITH s AS (
+  WITH pages AS (
+    SELECT subject_id, fetched_at, page_no, payload,
+           unnest(range(CAST(coalesce(json_array_length(payload, '$.dataPoints'), 0) AS BIGINT))) AS pos
+    FROM google_pages
+    WHERE data_type = 'sleep'
+  ), pts AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           json_extract(payload, '$.dataPoints[' || pos || ']') AS dp
+    FROM pages
+  ), decoded AS (
+    SELECT subject_id, fetched_at, page_no, pos,
+           coalesce(nullif(json_extract_string(dp, '$.name'), ''), sha1(concat_ws('|', 'sleep', coalesce(json_extract_string(dp, '$.sleep.interval.startTime'), 'None'), coalesce(json_extract_string(dp, '$.sleep.interval.endTime'), 'None')))) AS data_point_id,
+           json_extract_string(dp, '$.dataSource.platform') AS platform,
+           json_extract_string(dp, '$.sleep.interval.startTime') AS start_time,
+           CASE WHEN json_extract_string(dp, '$.sleep.interval.startUtcOffset') = '' THEN NULL ELSE TRY_CAST(trunc(TRY_CAST(rtrim(json_extract_string(dp, '$.sleep.interval.startUtcOffset'), 's') AS DOUBLE)) AS BIGINT) END AS start_utc_offset_s,
+           json_extract_string(dp, '$.sleep.interval.endTime') AS end_time,
+           json_extract_string(dp, '$.sleep.type') AS sleep_type,
+           TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.sleep.summary.minutesAsleep') AS DOUBLE)) AS BIGINT) AS minutes_asleep,
+           TRY_CAST(trunc(TRY_CAST(json_extract_string(dp, '$.sleep.summary.minutesAwake') AS DOUBLE)) AS BIGINT) AS minutes_awake
+    FROM pts
+  ), ranked AS (
+    SELECT *, row_number() OVER (
+             PARTITION BY subject_id, data_point_id
+             ORDER BY fetched_at DESC, page_no DESC, pos DESC) AS rn
+    FROM decoded
+  )
+  SELECT subject_id, data_point_id, platform, start_time, start_utc_offset_s, end_time, sleep_type, minutes_asleep, minutes_awake
+  FROM ranked
+  WHERE rn = 1
+), t AS (
+  SELECT subject_id, minutes_asleep,
+         (CAST(start_time AS TIMESTAMPTZ) AT TIME ZONE 'UTC') + to_seconds(coalesce(start_utc_offset_s, 0)) AS local_ts
+  FROM s WHERE start_time IS NOT NULL
+), n AS (
+  SELECT subject_id, minutes_asleep, CAST(local_ts - INTERVAL 12 HOUR AS DATE) AS night,
+         fmod(hour(local_ts) * 60 + minute(local_ts) + second(local_ts) / 60.0::DOUBLE + 720, 1440) AS bedtime_min
+  FROM t
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY subject_id, night
+                               ORDER BY coalesce(minutes_asleep, 0) DESC, bedtime_min ASC) AS rn
+  FROM n
+), nights AS (
+  SELECT subject_id, night, max(bedtime_min) FILTER (WHERE rn = 1) AS bedtime_min,
+         sum(minutes_asleep) / 60.0::DOUBLE AS sleep_hours, count(*) AS sessions
+  FROM ranked GROUP BY ALL
+)
+SELECT subject_id, CAST(date_trunc('week', night) AS DATE) AS week_start, count(*) AS nights,
+       CAST(sum(sessions) AS BIGINT) AS sessions, avg(bedtime_min) AS avg_bedtime_min,
+       stddev_samp(bedtime_min) AS bedtime_sd_min, avg(sleep_hours) AS avg_sleep_hours,
+       stddev_samp(sleep_hours) AS sleep_hours_sd
+FROM nights GROUP BY ALL
