@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from vitals.operators.store import Warehouse, public_columns
-from vitals.session import configure, run_folder
+from vitals.session import concurrently, configure, run_folder
 from vitals.sources import google
 from vitals.sources import heart_rate
 from vitals.sources.inputs import read_input
@@ -56,9 +56,11 @@ def stage_pages(wh: Warehouse, pages: DataFrame) -> DataFrame:
 
 
 def load_google(wh: Warehouse, pages: DataFrame, specs=google.SPECS) -> dict[str, int]:
-    """All Google bronze tables from one batch of pages."""
+    """All Google bronze tables from one batch of pages (independent upserts,
+    submitted together)."""
     staged = stage_pages(wh, pages) if len(specs) > 1 else pages
-    return {spec.table: load_google_type(wh, staged, spec) for spec in specs}
+    counts = concurrently([lambda spec=spec: load_google_type(wh, staged, spec) for spec in specs])
+    return {spec.table: n for spec, n in zip(specs, counts)}
 
 
 def google_table(wh: Warehouse, table: str) -> DataFrame:

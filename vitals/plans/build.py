@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from vitals.operators import quality
 from vitals.operators.store import Warehouse
 from vitals.plans import bronze, models
+from vitals.session import concurrently
 from vitals.sources import google
 from vitals.sources.inputs import read_input
 
@@ -302,13 +303,15 @@ def refresh_google(spark: SparkSession, input_dir: str) -> DataFrame:
 def refresh_everything(wh: Warehouse, input_dir: str) -> list[SourceRun]:
     """Every source, each on its own; one source failing never stops the others."""
     spark = wh.spark
-    runs = [
-        build_weather(wh, read_input(spark, input_dir, "weather_payloads")),
-        build_withings(wh, read_input(spark, input_dir, "withings_payloads")),
-        build_google(wh, read_input(spark, input_dir, "google_pages")),
-        build_apple(wh, read_input(spark, input_dir, "apple_exports")),
-        build_samples(wh, read_input(spark, input_dir, "heart_rate_samples")),
+    builds = [
+        (build_weather, "weather_payloads"),
+        (build_withings, "withings_payloads"),
+        (build_google, "google_pages"),
+        (build_apple, "apple_exports"),
+        (build_samples, "heart_rate_samples"),
     ]
+    # the sources share no table, so their builds run side by side
+    runs = concurrently([lambda b=b, name=name: b(wh, read_input(spark, input_dir, name)) for b, name in builds])
     for r in runs:
         log.info("%s build %s", r.source, "passed" if r.passed else "FAILED")
     return runs

@@ -17,6 +17,7 @@ from vitals.functions import offset_day, parse_zoned, utc_wall_clock, wall_clock
 from vitals.operators.store import Warehouse
 from vitals.plans import bronze, build, models
 from vitals.sources import apple, google, withings
+from vitals.session import concurrently
 from vitals.sources.inputs import read_input
 
 # Relative standard deviation asked of the approximate distinct count; the
@@ -184,6 +185,19 @@ def landing_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # -- Google daily table analyses -----------------------------------------------------------
 
+def _built(spark: SparkSession, input_dir: str, builds) -> Warehouse:
+    """A new warehouse with the given ``(build, input, outputs)`` source builds
+    run side by side (they share no table); any failed build is raised."""
+    wh = bronze.new_warehouse(spark)
+
+    def run(b, name, outputs):
+        data = read_input(spark, input_dir, name)
+        return build._raise_if_error(b(wh, data) if outputs is None else b(wh, data, outputs))
+
+    concurrently([lambda b=b, n=n, o=o: run(b, n, o) for b, n, o in builds])
+    return wh
+
+
 def _google_built(spark: SparkSession, input_dir: str, outputs=("google_health_daily",)) -> Warehouse:
     wh = bronze.new_warehouse(spark)
     build._raise_if_error(build.build_google(wh, read_input(spark, input_dir, "google_pages"), outputs))
@@ -236,8 +250,10 @@ def home_weather(daily: DataFrame, subjects: DataFrame, weather: DataFrame) -> D
 
 def home_weather_daily_activity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each subject's Google daily steps and sleep beside the weather at home."""
-    wh = _google_built(spark, input_dir)
-    build._raise_if_error(build.build_weather(wh, read_input(spark, input_dir, "weather_payloads")))
+    wh = _built(spark, input_dir, [
+        (build.build_google, "google_pages", ("google_health_daily",)),
+        (build.build_weather, "weather_payloads", None),
+    ])
     return home_weather(
         wh.read("silver", "google_health_daily"),
         read_input(spark, input_dir, "subjects"),
@@ -311,8 +327,10 @@ def cross_source(apple_daily: DataFrame, google_daily: DataFrame) -> DataFrame:
 
 def cross_source_daily(spark: SparkSession, input_dir: str) -> DataFrame:
     """Apple and Google daily steps and sleep per subject and day."""
-    wh = _google_built(spark, input_dir)
-    build._raise_if_error(build.build_apple(wh, read_input(spark, input_dir, "apple_exports"), ("health_daily",)))
+    wh = _built(spark, input_dir, [
+        (build.build_google, "google_pages", ("google_health_daily",)),
+        (build.build_apple, "apple_exports", ("health_daily",)),
+    ])
     return cross_source(wh.read("silver", "health_daily"), wh.read("silver", "google_health_daily"))
 
 
@@ -336,11 +354,12 @@ def coverage(apple_daily: DataFrame, google_daily: DataFrame, withings_silver: D
 
 def daily_source_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per subject and day, which sources delivered data."""
-    wh = _google_built(spark, input_dir)
-    for r in (build.build_apple(wh, read_input(spark, input_dir, "apple_exports"), ("health_daily",)),
-              build.build_withings(wh, read_input(spark, input_dir, "withings_payloads"))):
-        build._raise_if_error(r)
-    bronze.load_samples(wh, read_input(spark, input_dir, "heart_rate_samples"))
+    wh = _built(spark, input_dir, [
+        (build.build_google, "google_pages", ("google_health_daily",)),
+        (build.build_apple, "apple_exports", ("health_daily",)),
+        (build.build_withings, "withings_payloads", None),
+        (build.build_samples, "heart_rate_samples", None),
+    ])
     return coverage(
         wh.read("silver", "health_daily"),
         wh.read("silver", "google_health_daily"),
@@ -366,9 +385,13 @@ def weights(withings_silver: DataFrame, google_daily: DataFrame, records: DataFr
 
 def weight_by_source_daily(spark: SparkSession, input_dir: str) -> DataFrame:
     """Body weight by the scale, the Google account and Apple records on the same day."""
-    wh = _google_built(spark, input_dir)
-    bronze.load_apple(wh, read_input(spark, input_dir, "apple_exports"), ("health_records",))
-    build._raise_if_error(build.build_withings(wh, read_input(spark, input_dir, "withings_payloads")))
+    wh = bronze.new_warehouse(spark)
+    concurrently([
+        lambda: build._raise_if_error(
+            build.build_google(wh, read_input(spark, input_dir, "google_pages"), ("google_health_daily",))),
+        lambda: bronze.load_apple(wh, read_input(spark, input_dir, "apple_exports"), ("health_records",)),
+        lambda: build._raise_if_error(build.build_withings(wh, read_input(spark, input_dir, "withings_payloads"))),
+    ])
     return weights(
         wh.read("silver", "withings_measures"),
         wh.read("silver", "google_health_daily"),

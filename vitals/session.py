@@ -9,9 +9,19 @@ machine-local folder itself.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
+# Driver threads that submit independent jobs together.  Small tables then
+# share the cores instead of running one after another; large ones simply
+# queue in Spark's scheduler.
+CONCURRENT_JOBS = 4
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs rely on.
@@ -47,3 +57,15 @@ def storage_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, prefix: str = "vitals") -> str:
     """A new, unique folder under :func:`storage_root` for one run's tables."""
     return f"{storage_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def concurrently(calls: Iterable[Callable[[], T]], max_workers: int = CONCURRENT_JOBS) -> list[T]:
+    """Run independent zero-argument calls (each submitting its own Spark jobs)
+    from a few driver threads; results come back in call order and the first
+    failure, in that order, is raised once all calls have finished."""
+    calls = list(calls)
+    if len(calls) <= 1 or max_workers <= 1:
+        return [c() for c in calls]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(calls))) as pool:
+        futures = [pool.submit(c) for c in calls]
+    return [f.result() for f in futures]
