@@ -182,15 +182,17 @@ def load_apple(wh: Warehouse, exports: DataFrame, tables=APPLE_TABLES) -> dict[s
         "health_workouts": (apple.WORKOUT_SCHEMA, "Workout", apple.workouts, apple.WORKOUT_KEY),
         "health_activity_summary": (apple.SUMMARY_SCHEMA, "ActivitySummary", apple.summaries, apple.SUMMARY_KEY),
     }
-    counts = {}
-    for table, (schema, tag, build, key) in parts.items():
-        if table not in tables:
-            continue
+    wanted = [t for t in parts if t in tables]
+
+    def load(table: str) -> int:
+        schema, tag, build, key = parts[table]
         if has_files:
             rows = build(apple.read_elements(spark, land, tag, schema), meta)
             wh.upsert("bronze", table, rows, key, apple.MERGE_ORDER, check_keys=table == "health_activity_summary")
-        counts[table] = _report(wh, table)
-    return counts
+        return _report(wh, table)
+
+    # the tables share only the landed files, so they are written side by side
+    return dict(zip(wanted, concurrently([lambda t=t: load(t) for t in wanted])))
 
 
 def _batch_id() -> str:
