@@ -605,3 +605,31 @@ def sleep_consistency(spark: SparkSession, input_dir: str) -> DataFrame:
     spec = google.SPEC_BY_TABLE["google_health_sleep"]
     bronze.load_google_type(wh, read_input(spark, input_dir, "google_pages"), spec)
     return weekly_sleep_spread(bronze.google_table(wh, spec.table))
+
+
+ROLLING_DAYS = 7
+
+
+def rolling_week(daily: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
+    """Per subject and day, trailing means over that day and the ``days - 1``
+    calendar days before it (a range frame, so missing days shorten the window
+    instead of reaching further back).
+
+    The daily table has one row per subject and day, so a window partition is
+    one subject's calendar, whatever raw volume stands behind it.
+    """
+    frame = Window.partitionBy("subject_id").orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
+    dated = daily.where(F.col("date").isNotNull())
+    return dated.select(
+        "subject_id", "date",
+        F.count(F.lit(1)).over(frame).alias("days_in_window"),
+        F.avg("steps").over(frame).alias("steps_avg"),
+        F.avg("sleep_hours").over(frame).alias("sleep_hours_avg"),
+        F.avg("resting_heart_rate").over(frame).alias("resting_heart_rate_avg"),
+    )
+
+
+def google_rolling_week(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Trailing seven-day means of each subject's Google daily steps, sleep
+    hours and resting heart rate, to show trends without day-to-day noise."""
+    return rolling_week(_google_built(spark, input_dir).read("silver", "google_health_daily"))
