@@ -9,6 +9,7 @@ warehouse, so the next run resumes exactly where it left off.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -25,6 +26,9 @@ from vitals.sources import apple, heart_rate
 log = logging.getLogger(__name__)
 
 DAILY_TABLE = "heart_rate_daily_from_samples"
+# days of slack around the touched days when narrowing the stored samples by their text
+TEXT_MARGIN_DAYS = 2
+DAY_S = 86_400
 
 
 @dataclass
@@ -113,7 +117,22 @@ def heart_rate_daily_stream(wh: Warehouse, landing: str, schema: StructType, **k
         touched = heart_rate.decode_samples(batch, technical=False).select(
             "subject_id", sample_day().alias("date")
         ).distinct()
-        stored = bronze.samples_table(wh).withColumn("date", sample_day())
+        stored = bronze.samples_table(wh)
+        first, last = touched.agg(F.min("date"), F.max("date")).first()
+        if first is not None:
+            # The text starts with a date within a day of the UTC date, and an
+            # offset of at most a day moves the local day by at most one more:
+            # a range on the text (plus every row with a larger offset) keeps
+            # all samples of the touched days, is pushed into the scan, and
+            # drops the rest before the join shuffles anything.
+            lo = (first - dt.timedelta(days=TEXT_MARGIN_DAYS)).isoformat()
+            hi = (last + dt.timedelta(days=TEXT_MARGIN_DAYS + 1)).isoformat()
+            offset = F.col("sample_utc_offset_s")
+            stored = stored.where(
+                ((F.col("sample_time") >= F.lit(lo)) & (F.col("sample_time") < F.lit(hi)))
+                | (offset > F.lit(DAY_S)) | (offset < F.lit(-DAY_S))
+            )
+        stored = stored.withColumn("date", sample_day())
         affected = stored.join(touched, ["subject_id", "date"], "left_semi").drop("date")
         fresh = heart_rate_daily(affected).withColumn("_batch", F.lit(batch_id).cast("long"))
         wh.upsert("silver", DAILY_TABLE, fresh, ("subject_id", "date"), ("_batch",))
