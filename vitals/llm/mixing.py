@@ -114,7 +114,6 @@ def domain_of(groups: Mapping[str, list[str]], rest: str = "web") -> Column:
 DOMAINS = {"reference": ["src1", "src2", "src3", "src4"], "books": ["src5", "src6", "src7"]}
 """Sources of the two curated domains; all others count as web."""
 
-
 def tempered(power: float = 0.7) -> Column:
     """Weights that lift small leaves: tokens to a power below one."""
     return F.pow(F.col("tokens").cast("double"), F.lit(power))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,6 +138,34 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> M
     return fit(words, at, per_text, toxic, counts.get(1, 0) / max(1, sum(counts.values())))
 
 
+def scored(texts: pa.Array, model: Model) -> tuple[pa.Array, pa.Array]:
+    """Score and offending sentences of each text."""
+    table, weights = np.append(model.words, np.uint64(2**64 - 1)), np.append(model.weights, 0.0)
+    data, edges, per_text, words, at = sentences(texts)
+    place = np.searchsorted(table[:-1], words)
+    known = np.flatnonzero(table[place] == words)
+    sentence, word = once(np.searchsorted(at, known, side="right") - 1, place[known], len(table))
+    z = np.bincount(sentence, weights[word], minlength=len(at) - 1) + model.bias
+    worded = np.diff(at) > 0
+    scores = -np.expm1(-totals(np.where(worded, softplus(z), 0.0), per_text))
+    scores[totals(worded, per_text) == 0] = -np.expm1(-softplus(np.float64(model.bias)))
+    bad = np.flatnonzero((z >= 0) & worded)
+    found = pa.array([data[edges[i] : edges[i + 1]].tobytes().decode().strip() for i in bad], pa.string())
+    lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(bad, per_text), pa.int32()), found)
+    return pa.array(np.clip(scores, 0, 1)), lists
+
+
+def clean(docs: DataFrame, model: Model, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score below ``limit``."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column([c.lower() for c in batch.schema.names].index("text"))
+            yield batch.filter(pc.less(scored(texts, model)[0], limit))
+
+    return docs.mapInArrow(rows, docs.schema)
+
+
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id, score (0 to 1) and the offending sentences of every text.
 
@@ -144,24 +173,10 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     words.  A sentence offends when its own score is at least one half.  Rows
     stay rows, whatever their ids; other columns are left out.
     """
-    floor = float(-np.expm1(-softplus(np.float64(model.bias))))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.append(model.words, np.uint64(2**64 - 1))
-        weights = np.append(model.weights, 0.0)
         for batch in batches:
-            data, edges, per_text, words, at = sentences(batch["text"])
-            place = np.searchsorted(table[:-1], words)
-            known = np.flatnonzero(table[place] == words)
-            sentence, word = once(np.searchsorted(at, known, side="right") - 1, place[known], len(table))
-            z = np.bincount(sentence, weights[word], minlength=len(at) - 1) + model.bias
-            worded = np.diff(at) > 0
-            scores = -np.expm1(-totals(np.where(worded, softplus(z), 0.0), per_text))
-            scores[totals(worded, per_text) == 0] = floor
-            bad = np.flatnonzero((z >= 0) & worded)
-            found = pa.array([data[edges[i] : edges[i + 1]].tobytes().decode().strip() for i in bad], pa.string())
-            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(bad, per_text), pa.int32()), found)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.clip(scores, 0, 1)), lists], names=["doc_id", "score", "offending"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *scored(batch["text"], model)], names=["doc_id", "score", "offending"])
 
     return docs.select("doc_id", "text").mapInArrow(rows, "doc_id bigint, score double, offending array<string>")
 
