@@ -52,7 +52,7 @@ def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     begin, end, _ = word_spans(_LETTERS[data], at)
     lower = LOWER[data]
     hashes = np.column_stack((word_hashes(lower, begin, end), word_hashes(lower, begin, np.minimum(end, begin + STEM))))
-    return data, edges, np.searchsorted(edges, at), hashes.reshape(-1), 2 * np.searchsorted(begin, edges)
+    return data, edges, np.searchsorted(edges, at), (hashes.reshape(-1) >> np.uint64(32)).astype(np.uint32), 2 * np.searchsorted(begin, edges)
 
 
 def once(sentence: np.ndarray, word: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,16 +75,22 @@ def fit(words: np.ndarray, at: np.ndarray, per_text: np.ndarray, toxic: np.ndarr
     n = len(toxic)
     if not n or toxic.all() or not toxic.any():
         rate = float(np.clip(share, 1e-3, 0.999))
-        return Model(np.zeros(0, np.uint64), np.zeros(0), float(np.log(rate / (1 - rate))))
-    sentence = np.repeat(np.arange(len(at) - 1), np.diff(at))
-    text = np.repeat(np.arange(n), np.diff(per_text))[sentence]
-    known, code = np.unique(words, return_inverse=True)
-    pairs = np.unique(code.astype(np.int64) * n + text)
-    frequent = np.bincount(pairs // n, minlength=len(known)) >= LEAST_TEXTS
+        return Model(np.zeros(0, np.uint32), np.zeros(0), float(np.log(rate / (1 - rate))))
+    # Most words are too rare for a weight; drop them before anything is built on them.
+    ordered = np.sort(words)
+    last = np.flatnonzero(np.diff(ordered, append=~ordered[-1:]) != 0)
+    known = ordered[last[np.diff(last, prepend=-1) >= LEAST_TEXTS]]
+    del ordered, last
+    table = np.append(known, np.uint32(2**32 - 1))
+    code = np.searchsorted(known, words).astype(np.int32)
+    used = np.flatnonzero(table[code] == words)
+    sentence, code = once(np.searchsorted(at, used, side="right") - 1, code[used], len(table))
+    texts = np.unique(code * n + np.repeat(np.arange(n), np.diff(per_text))[sentence]) // n
+    frequent = np.bincount(texts, minlength=len(table)) >= LEAST_TEXTS
+    frequent[-1] = False
     place = np.cumsum(frequent) - 1
     used = frequent[code]
-    known = known[frequent]
-    sentence, code = once(sentence[used], place[code[used]], len(known))
+    known, sentence, code = table[frequent], sentence[used].astype(np.int32), place[code[used]].astype(np.int32)
     cost = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean())) / n
     weights, bias = np.zeros(len(known) + 1), -4.0
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
@@ -130,7 +136,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> M
             ], names=["doc_id", "toxic", "words", "sizes"])
 
     rows = sample.mapInArrow(features, "doc_id bigint, toxic int, words binary, sizes binary").toArrow().sort_by("doc_id")
-    words = np.frombuffer(b"".join(rows["words"].to_pylist()), np.uint64)
+    words = np.frombuffer(b"".join(rows["words"].to_pylist()), np.uint32)
     sizes = [np.frombuffer(x, np.int32) for x in rows["sizes"].to_pylist()]
     at = np.concatenate(([0], np.cumsum(np.concatenate([np.zeros(0, np.int32), *sizes]))))
     per_text = np.concatenate(([0], np.cumsum([len(s) for s in sizes]))).astype(np.int64)
@@ -140,7 +146,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> M
 
 def scored(texts: pa.Array, model: Model) -> tuple[pa.Array, pa.Array]:
     """Score and offending sentences of each text."""
-    table, weights = np.append(model.words, np.uint64(2**64 - 1)), np.append(model.weights, 0.0)
+    table, weights = np.append(model.words, np.uint32(2**32 - 1)), np.append(model.weights, 0.0)
     data, edges, per_text, words, at = sentences(texts)
     place = np.searchsorted(table[:-1], words)
     known = np.flatnonzero(table[place] == words)
