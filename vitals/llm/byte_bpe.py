@@ -16,11 +16,12 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitals.llm.text import read_documents, runs, space_chunks, stored, text_bytes, tokenizer_file, totals, word_hashes
+from vitals.llm.text import read_documents, runs, space_chunks, text_bytes, tokenizer_file, totals, word_hashes
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -48,7 +49,18 @@ def _table(ranks: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8), np.cumsum(lengths) - lengths, lengths
 
 
-BLOCKS = "block bigint, doc_ids array<bigint>, sizes array<int>, codes binary, words array<struct<part: int, words: array<string>>>"
+def squeeze(values: np.ndarray) -> bytes:
+    """Whole numbers below 2^32, compressed one byte of all of them after another."""
+    return zstandard.compress(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 3)
+
+
+def expand(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
+
+
+BLOCKS = "block bigint, doc_ids array<bigint>, sizes array<int>, codes binary"
+WORDS = "block bigint, part int, sizes binary, words binary"
 ANSWERS = "block bigint, part int, sizes binary, ids binary"
 
 
@@ -57,12 +69,13 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
 
     Rows stay rows, whatever their ids; other columns are left out.  The words
     of one block are bounded by the size of an Arrow batch, and a frequent
-    word crosses the network once for each block at most.
+    word crosses the network once for each block at most.  ``docs`` is read
+    twice and must give its rows in the same order, as stored tables do.
     """
-    spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Each batch with its number, its distinct words by part, and the words of its texts."""
         base = TaskContext.get().partitionId() << 32
         for k, batch in enumerate(b for b in batches if b.num_rows):
             chunks, at = space_chunks(batch["text"])
@@ -70,43 +83,57 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
             words = distinct.dictionary
             data, edges = text_bytes(words)
             part = (word_hashes(data, edges[:-1], edges[1:]) % np.uint64(parts)).astype(np.int32)
+            yield base + k, batch, at, words, part, distinct.indices
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, _, _, words, part, _ in blocks(batches):
             order = np.argsort(part, kind="stable")
-            rank = np.empty(len(order), np.uint32)
-            rank[order] = np.arange(len(order))
             present, first = np.unique(part[order], return_index=True)
-            words = words.take(pa.array(order)).cast(pa.string())
-            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), words)
-            groups = pa.StructArray.from_arrays([pa.array(present, pa.int32()), lists], ["part", "words"])
+            data, edges = text_bytes(words.take(pa.array(order)))
+            ends = np.append(first, len(order))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(len(present), block)), pa.array(present, pa.int32()),
+                pa.array([squeeze(np.diff(edges[a : b + 1])) for a, b in zip(ends, ends[1:])], pa.binary()),
+                pa.array([zstandard.compress(data[edges[a] : edges[b]].tobytes(), 3) for a, b in zip(ends, ends[1:])], pa.binary()),
+            ], names=["block", "part", "sizes", "words"])
+
+    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, batch, at, words, part, indices in blocks(batches):
+            rank = np.empty(len(part), np.uint32)
+            rank[np.argsort(part, kind="stable")] = np.arange(len(part))
             yield pa.RecordBatch.from_arrays([
-                pa.array([base + k]), pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())), pa.array([np.diff(at)], pa.list_(pa.int32())),
-                pa.array([rank[distinct.indices.to_numpy()].tobytes()], pa.binary()),
-                pa.ListArray.from_arrays(pa.array([0, len(groups)], pa.int32()), groups),
-            ], names=["block", "doc_ids", "sizes", "codes", "words"])
+                pa.array([block]), pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
+                pa.array([np.diff(at)], pa.list_(pa.int32())), pa.array([squeeze(rank[indices.to_numpy()])], pa.binary()),
+            ], names=["block", "doc_ids", "sizes", "codes"])
 
     def encode_words(table: pa.Table) -> pa.Table:
-        lists = table["words"].combine_chunks()
-        words = lists.flatten().dictionary_encode()
+        lengths = [expand(x) for x in table["sizes"].to_pylist()]
+        data = b"".join(zstandard.decompress(x) for x in table["words"].to_pylist())
+        edges = np.concatenate(([0], np.cumsum(np.concatenate(lengths)))).astype(np.int64)
+        words = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data)).dictionary_encode()
         encoder = _encoding(ranks)
         found = [encoder.encode_ordinary(w) for w in words.dictionary.to_pylist()]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
         starts, codes = np.cumsum(sizes) - sizes, words.indices.to_numpy()
-        ends = np.cumsum(pc.list_value_length(lists).to_numpy())
-        answers = [codes[a:b] for a, b in zip([0, *ends[:-1]], ends)]
+        ends = np.cumsum([0, *map(len, lengths)])
+        answers = [codes[a:b] for a, b in zip(ends, ends[1:])]
         return pa.table({
-            "block": table["block"], "part": table["part"],
-            "sizes": pa.array([sizes[c].astype("<u4").tobytes() for c in answers], pa.binary()),
-            "ids": pa.array([flat[runs(starts[c], sizes[c])].astype("<u4").tobytes() for c in answers], pa.binary()),
+            "block": table["block"], "part": table["part"], "sizes": pa.array([squeeze(sizes[c]) for c in answers], pa.binary()),
+            "ids": pa.array([squeeze(flat[runs(starts[c], sizes[c])]) for c in answers], pa.binary()),
         })
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = [np.zeros(0, np.uint32)]
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {c: batch[c][i].as_py() for c in ("doc_ids", "sizes", "codes", "answers")}
                 answers = sorted(row["answers"] or (), key=lambda a: a["part"])
-                sizes = np.frombuffer(b"".join(a["sizes"] for a in answers), "<u4").astype(np.int64)
-                flat = np.frombuffer(b"".join(a["ids"] for a in answers), "<u4")
-                codes = np.frombuffer(row["codes"], np.uint32)
+                sizes = np.concatenate(none + [expand(a["sizes"]) for a in answers]).astype(np.int64)
+                flat = np.concatenate(none + [expand(a["ids"]) for a in answers])
+                codes = expand(row["codes"])
+                if len(codes) and codes.max() + 1 != len(sizes):
+                    raise RuntimeError("the texts were read in another order the second time; store them first")
                 lengths = sizes[codes]
                 ids = flat[runs((np.cumsum(sizes) - sizes)[codes], lengths)].astype(np.int32)
                 counts = totals(lengths, np.concatenate(([0], np.cumsum(row["sizes"]))).astype(np.int64))
@@ -115,11 +142,10 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
                     pa.array(row["doc_ids"], pa.int64()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)),
                 ], names=["doc_id", "ids"])
 
-    blocks = stored(docs.select("doc_id", "text").mapInArrow(cut, BLOCKS), "word-blocks")
-    words = blocks.select("block", F.explode("words").alias("w")).select("block", "w.part", "w.words")
-    answers = words.groupBy("part").applyInArrow(encode_words, ANSWERS)
+    texts = docs.select("doc_id", "text")
+    answers = texts.mapInArrow(words, WORDS).groupBy("part").applyInArrow(encode_words, ANSWERS)
     answers = answers.groupBy("block").agg(F.collect_list(F.struct("part", "sizes", "ids")).alias("answers"))
-    return blocks.drop("words").join(answers, "block", "left").mapInArrow(assemble, "doc_id bigint, ids array<int>")
+    return texts.mapInArrow(positions, BLOCKS).join(answers, "block", "left").mapInArrow(assemble, "doc_id bigint, ids array<int>")
 
 
 def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
