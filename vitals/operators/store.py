@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from vitals.operators.latest import keep_latest, require_keys
 
-LAYERS = ("landing", "bronze", "silver", "gold")
+LAYERS = ("landing", "bronze", "silver", "gold", "reports")
 
 
 class Warehouse:

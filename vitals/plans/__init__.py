@@ -1,18 +1,3 @@
 """Jobs: bronze loads, silver and gold models, checks, analyses and the
 per-source refresh jobs.  Each public job takes ``(spark, input_dir)`` where
 ``input_dir`` holds the raw input tables, and returns a DataFrame."""
-
-from pathlib import Path
-
-_SQL_DIR = Path(__file__).with_name("sql")
-
-
-def reference_sql(name: str) -> str:
-    """DuckDB statement stating the expected result of job ``name`` over the
-    raw input tables (registered as views under their own names)."""
-    return (_SQL_DIR / f"{name}.sql").read_text()
-
-
-def reference_sql_names() -> list[str]:
-    """Names of the jobs that have a reference statement."""
-    return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
 from vitals.operators.store import Warehouse, public_columns
 from vitals.session import concurrently, configure, run_folder
@@ -23,10 +24,11 @@ log = logging.getLogger(__name__)
 SAMPLES_TABLE = "google_health_heart_rate_samples"
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    """A warehouse in a new folder under the cluster's shared storage."""
+def new_warehouse(spark: SparkSession, store: str | None = None) -> Warehouse:
+    """The warehouse in the folder ``store``, which later runs merge into, or one
+    in a new folder under the cluster's shared storage."""
     configure(spark)
-    return Warehouse(spark, run_folder(spark))
+    return Warehouse(spark, store or run_folder(spark))
 
 
 def _report(wh: Warehouse, table: str) -> int:
@@ -52,7 +54,7 @@ def stage_pages(wh: Warehouse, pages: DataFrame) -> DataFrame:
     """Land pages once, partitioned by data type, so each of the thirteen
     decoders reads only its own partition instead of the whole table."""
     path = wh.replace("landing", "google_pages", pages, partition_by=["data_type"])
-    return wh.spark.read.parquet(path)
+    return wh.spark.read.schema(pages.schema).parquet(path)
 
 
 def load_google(wh: Warehouse, pages: DataFrame, specs=google.SPECS) -> dict[str, int]:
@@ -187,8 +189,10 @@ def load_apple(wh: Warehouse, exports: DataFrame, tables=APPLE_TABLES) -> dict[s
     def load(table: str) -> int:
         schema, tag, build, key = parts[table]
         if has_files:
-            rows = build(apple.read_elements(spark, land, tag, schema), meta)
-            wh.upsert("bronze", table, rows, key, apple.MERGE_ORDER, check_keys=table == "health_activity_summary")
+            elements = apple.read_elements(spark, land, tag, schema)
+        else:
+            elements = spark.createDataFrame([], StructType([*schema.fields, StructField("export_id", LongType()), StructField("_pos", LongType())]))
+        wh.upsert("bronze", table, build(elements, meta), key, apple.MERGE_ORDER, check_keys=table == "health_activity_summary")
         return _report(wh, table)
 
     # the tables share only the landed files, so they are written side by side

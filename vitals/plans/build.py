@@ -12,6 +12,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -272,34 +273,70 @@ def _raise_if_error(run: SourceRun) -> SourceRun:
 
 # -- refresh jobs -----------------------------------------------------------------------
 
-def refresh_weather(spark: SparkSession, input_dir: str) -> DataFrame:
+def refresh_weather(spark: SparkSession, input_dir: str, store: str | None = None) -> DataFrame:
     """Whole weather job; returns ``layer, table_name, row_count`` per table written."""
-    wh = bronze.new_warehouse(spark)
+    wh = bronze.new_warehouse(spark, store)
     run = _raise_if_error(build_weather(wh, read_input(spark, input_dir, "weather_payloads")))
     return counts_frame(spark, [run])
 
 
-def refresh_withings(spark: SparkSession, input_dir: str) -> DataFrame:
+def refresh_withings(spark: SparkSession, input_dir: str, store: str | None = None) -> DataFrame:
     """Whole Withings job; returns the bronze and silver row counts."""
-    wh = bronze.new_warehouse(spark)
+    wh = bronze.new_warehouse(spark, store)
     run = _raise_if_error(build_withings(wh, read_input(spark, input_dir, "withings_payloads")))
     return counts_frame(spark, [run])
 
 
-def refresh_apple(spark: SparkSession, input_dir: str) -> DataFrame:
+def refresh_apple(spark: SparkSession, input_dir: str, store: str | None = None) -> DataFrame:
     """Whole Apple job; returns three bronze and three silver row counts."""
-    wh = bronze.new_warehouse(spark)
+    wh = bronze.new_warehouse(spark, store)
     run = _raise_if_error(build_apple(wh, read_input(spark, input_dir, "apple_exports")))
     return counts_frame(spark, [run])
 
 
-def refresh_google(spark: SparkSession, input_dir: str) -> DataFrame:
+def refresh_google(spark: SparkSession, input_dir: str, store: str | None = None) -> DataFrame:
     """Whole Google job; returns 13 bronze, 2 silver and 1 gold row counts."""
-    wh = bronze.new_warehouse(spark)
+    wh = bronze.new_warehouse(spark, store)
     run = _raise_if_error(build_google(wh, read_input(spark, input_dir, "google_pages")))
     return counts_frame(spark, [run])
 
 
+OUTCOMES = "source string, built boolean, passed boolean, failed_checks bigint, bronze_rows bigint, error string"
+
+
+def _read_and_build(wh: Warehouse, input_dir: str, build: Callable[..., SourceRun], name: str) -> SourceRun:
+    """Build one source; an input that cannot be read fails that source alone."""
+    try:
+        data = read_input(wh.spark, input_dir, name)
+    except AnalysisException as exc:
+        log.error("%s cannot be read: %s", name, exc)
+        return SourceRun(build.__name__.removeprefix("build_"), error=f"{name} cannot be read: {exc}")
+    return build(wh, data)
+
+
+def save_outcomes(wh: Warehouse, runs: list[SourceRun]) -> None:
+    """Store whether each source was built and passed its checks, beside its tables."""
+    rows = [
+        (r.source, r.error is None, r.passed, None if r.error else len(r.failed_checks),
+         None if r.error else sum(n for layer, _, n in r.counts if layer == "bronze"), r.error)
+        for r in runs
+    ]
+    wh.replace("reports", "refresh_outcomes", wh.spark.createDataFrame(rows, OUTCOMES))
+
+
+def refresh_outcomes(spark: SparkSession, input_dir: str, store: str | None = None) -> DataFrame:
+    """Refresh every source and return the stored outcome of the four providers;
+    raw heart-rate samples are a Google table and count there."""
+    wh = bronze.new_warehouse(spark, store)
+    refresh_everything(wh, input_dir)
+    rows = wh.read("reports", "refresh_outcomes").withColumn(
+        "source", F.when(F.col("source") == "samples", "google").otherwise(F.col("source")))
+    built = F.min("built")
+    return rows.groupBy("source").agg(
+        built.alias("built"), F.min("passed").alias("passed"),
+        F.when(built, F.sum("failed_checks")).alias("failed_checks"), F.when(built, F.sum("bronze_rows")).alias("bronze_rows"))
+
+
 def refresh_everything(wh: Warehouse, input_dir: str) -> list[SourceRun]:
     """Every source, each on its own; one source failing never stops the others."""
     spark = wh.spark
@@ -311,15 +348,16 @@ def refresh_everything(wh: Warehouse, input_dir: str) -> list[SourceRun]:
         (build_samples, "heart_rate_samples"),
     ]
     # the sources share no table, so their builds run side by side
-    runs = concurrently([lambda b=b, name=name: b(wh, read_input(spark, input_dir, name)) for b, name in builds])
+    runs = concurrently([lambda b=b, name=name: _read_and_build(wh, input_dir, b, name) for b, name in builds])
+    save_outcomes(wh, runs)
     for r in runs:
         log.info("%s build %s", r.source, "passed" if r.passed else "FAILED")
     return runs
 
 
-def refresh_all(spark: SparkSession, input_dir: str) -> DataFrame:
+def refresh_all(spark: SparkSession, input_dir: str, store: str | None = None) -> DataFrame:
     """Daily full refresh of every source; returns all tables' row counts."""
-    wh = bronze.new_warehouse(spark)
+    wh = bronze.new_warehouse(spark, store)
     return counts_frame(spark, refresh_everything(wh, input_dir))
 
 

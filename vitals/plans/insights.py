@@ -22,7 +22,7 @@ from vitals.sources.inputs import read_input
 
 # Relative standard deviation asked of the approximate distinct count; the
 # sketch answers exactly while it holds few distinct values.
-DISTINCT_SKETCH_LG_K = 12
+DISTINCT_SKETCH_LG_K = 14
 PERCENTILE_ACCURACY = 10_000
 LATE_AFTER_S = 7 * 24 * 3600
 
@@ -56,12 +56,13 @@ def sample_day() -> Column:
 def heart_rate_daily(samples: DataFrame) -> DataFrame:
     """Daily average, minimum and maximum bpm per subject from keyed samples.
 
-    A day whose samples all lack bpm keeps a row of NULL statistics.
+    A day whose samples all lack bpm keeps a row of NULL statistics; ``nan`` is no bpm.
     """
+    samples = samples.withColumn("bpm", F.when(~F.isnan("bpm"), F.col("bpm")))
     return samples.groupBy("subject_id", sample_day().alias("date")).agg(
         F.avg("bpm").alias("avg_bpm"),
-        F.min("bpm").cast("long").alias("min_bpm"),
-        F.max("bpm").cast("long").alias("max_bpm"),
+        F.min("bpm").try_cast("long").alias("min_bpm"),
+        F.max("bpm").try_cast("long").alias("max_bpm"),
     )
 
 
@@ -164,7 +165,8 @@ def duplicate_landings(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for name, df in tables.items():
         frames.append(
-            df.groupBy(*df.columns).count().agg(
+            # a digest of the row, so that payloads are not shuffled
+            df.groupBy(F.sha2(F.to_json(F.struct(*df.columns)), 256)).count().agg(
                 F.sum("count").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")
             ).select(
                 F.lit(name).alias("table_name"),

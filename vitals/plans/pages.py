@@ -26,10 +26,11 @@ def chain_status(pages: DataFrame, wh: Warehouse) -> DataFrame:
     Returns ``fetch_id, subject_id, data_type, pages_reached, pages_landed, complete``.
     """
     spark = wh.spark
-    distinct = pages.dropDuplicates(["page_id"]).select(
+    # the payload is left behind before rows are exchanged
+    distinct = pages.select(
         "page_id", "fetch_id", "subject_id", "data_type", "page_no", "page_token",
         F.get_json_object("payload", "$.nextPageToken").alias("next_token"),
-    )
+    ).dropDuplicates(["page_id"])
     path = wh.replace("landing", "page_chain_pages", distinct)
     p = spark.read.parquet(path)
 

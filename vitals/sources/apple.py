@@ -14,9 +14,12 @@ never landed.
 
 from __future__ import annotations
 
+from xml.parsers import expat
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from vitals.functions import content_key, lenient_double
 
@@ -77,9 +80,22 @@ def complete_exports(exports: DataFrame) -> DataFrame:
     return exports.where(F.col("xml").rlike(ROOT_CLOSE))
 
 
+@F.pandas_udf(BooleanType())
+def well_formed(xml: pd.Series) -> pd.Series:
+    """Whether the text parses as XML; Spark's reader would fail the whole read."""
+    def parses(text: str) -> bool:
+        try:
+            expat.ParserCreate().Parse(text.encode(), True)
+        except (expat.ExpatError, AttributeError):
+            return False
+        return True
+
+    return xml.map(parses)
+
+
 def land_exports(exports: DataFrame, path: str) -> None:
-    """Write each complete export as one XML file under ``path/export_id=<id>/``."""
-    complete_exports(exports).select("export_id", "xml").write.mode("error").partitionBy("export_id").text(path)
+    """Write each complete, well-formed export as one XML file under ``path/export_id=<id>/``."""
+    complete_exports(exports).where(well_formed("xml")).select("export_id", "xml").write.mode("error").partitionBy("export_id").text(path)
 
 
 def read_elements(spark: SparkSession, path: str, row_tag: str, schema: StructType) -> DataFrame:

@@ -4,9 +4,9 @@ A download is described by one row of a request DataFrame (a person, a data
 type, a date chunk or a location).  Requests are spread over a bounded number
 of tasks (to respect the providers' rate limits) and each task performs its
 requests with an HTTP function supplied by the caller, returning the raw
-responses as landed rows.  Responses are landed before any decoding, so a
-retried task only repeats downloads, never half-applied loads; ids are
-derived from the request, so a retry lands the same ids.
+responses as rows.  A request that fails gives a row with its ``error``, and
+the others go on.  :func:`land` writes the responses once, before anything
+reads them; ids are derived from the request, so a retry lands the same ids.
 
 Bearer tokens travel in the request rows and are never part of the output.
 """
@@ -15,14 +15,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import logging
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -38,8 +37,6 @@ from pyspark.sql.types import (
 from vitals.sources.requests import chunk_ranges
 from vitals.sources.withings import KNOWN_CODES
 
-log = logging.getLogger(__name__)
-
 # (method, url, query parameters, JSON or form body, headers) -> (status, text)
 HttpCall = Callable[[str, str, dict, dict | None, dict], tuple[int, str]]
 
@@ -86,7 +83,8 @@ WITHINGS_SCHEMA = StructType(
 
 
 def urllib_http(retries: int = 3, timeout: float = 30.0) -> HttpCall:
-    """An HTTP function built on the standard library, retrying server errors."""
+    """An HTTP function built on the standard library, retrying server errors,
+    rate limits and network errors."""
 
     def call(method: str, url: str, params: dict, body: dict | None, headers: dict) -> tuple[int, str]:
         full = url + ("?" + urllib.parse.urlencode(params) if params else "")
@@ -104,29 +102,56 @@ def urllib_http(retries: int = 3, timeout: float = 30.0) -> HttpCall:
                 with urllib.request.urlopen(req, timeout=timeout) as resp:
                     return resp.status, resp.read().decode("utf-8")
             except urllib.error.HTTPError as err:
-                if err.code < 500 or attempt == retries:
+                if err.code < 500 and err.code != 429 or attempt == retries:
                     return err.code, err.read().decode("utf-8", "replace")
+            except OSError:
+                if attempt == retries:
+                    raise
             time.sleep(2**attempt)
         raise RuntimeError("unreachable")
 
     return call
 
 
+ERROR = StructField("error", StringType())
+ARROW_TYPES = {
+    LongType(): pa.int64(), IntegerType(): pa.int32(), DoubleType(): pa.float64(), StringType(): pa.string(),
+    TimestampType(): pa.timestamp("us", "UTC"),
+}
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
 def _run(requests: DataFrame, fetch_one, schema: StructType, tasks: int | None) -> DataFrame:
-    """Apply ``fetch_one(record) -> iterable of dicts`` to every request row."""
-    names = schema.names
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = [row for rec in pdf.to_dict("records") for row in fetch_one(rec)]
-            yield pd.DataFrame(out, columns=names) if out else pd.DataFrame({n: [] for n in names})
+    """Apply ``fetch_one(record) -> iterable of dicts`` to every request row.
+
+    Responses leave the task one by one.  What a request raises becomes its
+    ``error`` row, after the pages it had got."""
+    full = StructType([*schema.fields, ERROR])
+    arrow = pa.schema([(f.name, ARROW_TYPES[f.dataType]) for f in full.fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rec in batch.to_pylist():
+                try:
+                    for row in fetch_one(rec):
+                        yield pa.RecordBatch.from_pylist([row], arrow)
+                except Exception as exc:  # one bad request must not stop the rest
+                    known = {k: v for k, v in rec.items() if k in schema.names}
+                    yield pa.RecordBatch.from_pylist([known | {"fetched_at": _now(), "error": f"{type(exc).__name__}: {exc}"}], arrow)
 
     spread = requests.repartition(tasks) if tasks else requests
-    return spread.mapInPandas(run, schema)
+    return spread.mapInArrow(run, full)
+
+
+def land(downloads: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Download everything once into ``path``; returns the stored responses and
+    the stored failures."""
+    downloads.write.parquet(path)
+    stored = downloads.sparkSession.read.schema(downloads.schema).parquet(path)
+    return stored.where("error is null").drop("error"), stored.where("error is not null")
 
 
 def _check(status: int, text: str, what: str) -> dict:
@@ -135,7 +160,7 @@ def _check(status: int, text: str, what: str) -> dict:
     return json.loads(text)
 
 
-def _paged(http: HttpCall, rec: dict, request_page, data_type: str, max_pages: int | None) -> Iterator[dict]:
+def _paged(http: HttpCall, rec: dict, request_page, data_type: str) -> Iterator[dict]:
     token = None
     page_no = 0
     while True:
@@ -149,10 +174,6 @@ def _paged(http: HttpCall, rec: dict, request_page, data_type: str, max_pages: i
         page_no += 1
         if not token:
             return
-        if max_pages is not None and page_no >= max_pages:
-            log.warning("%s of subject %s capped at %d pages; the rest is not landed",
-                        data_type, rec["subject_id"], page_no)
-            return
 
 
 def _with_fetch_id(requests: DataFrame, run_token: str, *key: str) -> DataFrame:
@@ -160,11 +181,11 @@ def _with_fetch_id(requests: DataFrame, run_token: str, *key: str) -> DataFrame:
 
 
 def _with_page_id(pages: DataFrame) -> DataFrame:
-    return pages.select(F.xxhash64("fetch_id", "page_no").alias("page_id"), *PAGE_SCHEMA.names)
+    return pages.select(F.xxhash64("fetch_id", "page_no").alias("page_id"), *PAGE_SCHEMA.names, "error")
 
 
 def fetch_data_points(
-    requests: DataFrame, http: HttpCall, run_token: str, tasks: int | None = None, max_pages: int | None = None
+    requests: DataFrame, http: HttpCall, run_token: str, tasks: int | None = None
 ) -> DataFrame:
     """All points of each requested (subject, data type), following page tokens.
 
@@ -183,7 +204,7 @@ def fetch_data_points(
                 params["pageToken"] = token
             return http("GET", url, params, None, headers)
 
-        yield from _paged(http, rec, page, rec["data_type"], max_pages)
+        yield from _paged(http, rec, page, rec["data_type"])
 
     return _with_page_id(_run(req, fetch_one, PAGE_SCHEMA, tasks))
 
@@ -197,7 +218,8 @@ def rollup_chunks(requests: DataFrame, today: dt.date) -> DataFrame:
 
 
 def _civil(d: dt.date) -> dict:
-    return {"year": d.year, "month": d.month, "day": d.day}
+    """A civil date and time at midnight, as the API's ranges state it."""
+    return {"date": {"year": d.year, "month": d.month, "day": d.day}}
 
 
 def fetch_daily_rollups(
@@ -220,7 +242,7 @@ def fetch_daily_rollups(
             b = dict(body, pageToken=token) if token else body
             return http("POST", url, {}, b, headers)
 
-        yield from _paged(http, rec, page, data_type, None)
+        yield from _paged(http, rec, page, data_type)
 
     return _with_page_id(_run(req, fetch_one, PAGE_SCHEMA, tasks))
 
@@ -252,8 +274,7 @@ def fetch_withings(
 ) -> DataFrame:
     """Each subject's real measures (category 1) of the last 730 days for the
     twelve known codes, one request each.  ``requests`` has ``subject_id,
-    access_token``.  The provider's ``status`` is kept; a non-zero status is
-    an error, see :func:`failed_downloads`."""
+    access_token``.  A non-zero provider ``status`` is an error."""
     start = int(((now or _now()) - dt.timedelta(days=WITHINGS_LOOKBACK_DAYS)).replace(tzinfo=dt.timezone.utc).timestamp())
     req = _with_fetch_id(requests, run_token, "subject_id")
 
@@ -264,12 +285,8 @@ def fetch_withings(
                    "Content-Type": "application/x-www-form-urlencoded"}
         status, text = http("POST", f"{WITHINGS_API}/measure", {}, form, headers)
         body = _check(status, text, f"withings measures of subject {rec['subject_id']}")
-        yield {"fetch_id": rec["fetch_id"], "subject_id": rec["subject_id"], "fetched_at": _now(),
-               "status": int(body.get("status", -1)), "payload": text}
+        code = int(body.get("status", -1))
+        yield {"fetch_id": rec["fetch_id"], "subject_id": rec["subject_id"], "fetched_at": _now(), "status": code,
+               "payload": text, "error": f"status {code}" if code else None}
 
     return _run(req, fetch_one, WITHINGS_SCHEMA, tasks)
-
-
-def failed_downloads(landed: DataFrame) -> DataFrame:
-    """Withings downloads whose provider status is not 0."""
-    return landed.where(F.col("status") != 0).select("fetch_id", "subject_id", "status")

@@ -96,7 +96,7 @@ def groups(parsed_payloads: DataFrame) -> DataFrame:
         "subject_id",
         "fetched_at",
         "pos",
-        lenient_long(F.col("g").getField("grpid")).alias("grpid"),
+        F.coalesce(F.col("g").getField("grpid").try_cast("long"), lenient_long(F.col("g").getField("grpid"))).alias("grpid"),
         lenient_long(F.col("g").getField("date")).alias("unix_date"),
         F.coalesce(typed, F.array().cast(_TYPED_MEASURES)).alias("measures"),
     )

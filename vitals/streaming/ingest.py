@@ -9,7 +9,6 @@ warehouse, so the next run resumes exactly where it left off.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -26,9 +25,6 @@ from vitals.sources import apple, heart_rate
 log = logging.getLogger(__name__)
 
 DAILY_TABLE = "heart_rate_daily_from_samples"
-# days of slack around the touched days when narrowing the stored samples by their text
-TEXT_MARGIN_DAYS = 2
-DAY_S = 86_400
 
 
 @dataclass
@@ -110,39 +106,35 @@ def heart_rate_daily_stream(wh: Warehouse, landing: str, schema: StructType, **k
 
     Each micro-batch merges its samples into the keyed samples table (so a
     repeated sample counts once), then recomputes only the (subject, day)
-    pairs the batch touched, from all stored samples of those days.
+    pairs it touched, from all stored samples of those days.  A corrected
+    sample can move to another day, so the days of the rows it replaces are
+    recomputed too; a day left without samples is marked as gone.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = heart_rate.decode_samples(batch, technical=False)
+        touched = fresh.select("subject_id", sample_day().alias("date"))
+        if wh.exists("bronze", bronze.SAMPLES_TABLE):
+            replaced = bronze.samples_table(wh).join(fresh.select(*heart_rate.KEY).distinct(), list(heart_rate.KEY), "left_semi")
+            touched = touched.union(replaced.select("subject_id", sample_day().alias("date")))
+        touched = wh.spark.read.parquet(wh.replace("landing", "touched_heart_rate_days", touched.distinct()))
         bronze.load_samples(wh, batch)
-        touched = heart_rate.decode_samples(batch, technical=False).select(
-            "subject_id", sample_day().alias("date")
-        ).distinct()
-        stored = bronze.samples_table(wh)
-        first, last = touched.agg(F.min("date"), F.max("date")).first()
-        if first is not None:
-            # The text starts with a date within a day of the UTC date, and an
-            # offset of at most a day moves the local day by at most one more:
-            # a range on the text (plus every row with a larger offset) keeps
-            # all samples of the touched days, is pushed into the scan, and
-            # drops the rest before the join shuffles anything.
-            lo = (first - dt.timedelta(days=TEXT_MARGIN_DAYS)).isoformat()
-            hi = (last + dt.timedelta(days=TEXT_MARGIN_DAYS + 1)).isoformat()
-            offset = F.col("sample_utc_offset_s")
-            stored = stored.where(
-                ((F.col("sample_time") >= F.lit(lo)) & (F.col("sample_time") < F.lit(hi)))
-                | (offset > F.lit(DAY_S)) | (offset < F.lit(-DAY_S))
-            )
-        stored = stored.withColumn("date", sample_day())
-        affected = stored.join(touched, ["subject_id", "date"], "left_semi").drop("date")
-        fresh = heart_rate_daily(affected).withColumn("_batch", F.lit(batch_id).cast("long"))
-        wh.upsert("silver", DAILY_TABLE, fresh, ("subject_id", "date"), ("_batch",))
+
+        def same_day(other: DataFrame):
+            return touched["subject_id"].eqNullSafe(other["subject_id"]) & touched["date"].eqNullSafe(other["date"])
+
+        stored = bronze.samples_table(wh).withColumn("date", sample_day())
+        daily = heart_rate_daily(stored.join(touched, same_day(stored), "left_semi").drop("date")).withColumn("_gone", F.lit(False))
+        fresh_days = touched.join(daily, same_day(daily), "left").select(
+            touched["subject_id"], touched["date"], "avg_bpm", "min_bpm", "max_bpm",
+            F.coalesce("_gone", F.lit(True)).alias("_gone"), F.lit(batch_id).cast("long").alias("_batch"))
+        wh.upsert("silver", DAILY_TABLE, fresh_days, ("subject_id", "date"), ("_batch",))
 
     return IngestStream("heart_rate_daily", landing, schema, on_batch, **kw)
 
 
 def daily_table(wh: Warehouse) -> DataFrame:
     """The continuously maintained daily heart-rate table."""
-    return wh.read("silver", DAILY_TABLE).select("subject_id", "date", "avg_bpm", "min_bpm", "max_bpm")
+    return wh.read("silver", DAILY_TABLE).where(~F.col("_gone")).select("subject_id", "date", "avg_bpm", "min_bpm", "max_bpm")
 
 
 def spark_schema_of(spark: SparkSession, path: str) -> StructType:
