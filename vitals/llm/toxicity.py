@@ -82,10 +82,16 @@ def fit(words: np.ndarray, at: np.ndarray, per_text: np.ndarray, toxic: np.ndarr
     known = ordered[last[np.diff(last, prepend=-1) >= LEAST_TEXTS]]
     del ordered, last
     table = np.append(known, np.uint32(2**32 - 1))
-    code = np.searchsorted(known, words).astype(np.int32)
-    used = np.flatnonzero(table[code] == words)
-    sentence, code = once(np.searchsorted(at, used, side="right") - 1, code[used], len(table))
-    texts = np.unique(code * n + np.repeat(np.arange(n), np.diff(per_text))[sentence]) // n
+    found = []
+    for a in range(0, len(words), 1 << 19):  # in pieces, to keep the driver small
+        piece = words[a : a + (1 << 19)]
+        place = np.searchsorted(known, piece)
+        used = np.flatnonzero(table[place] == piece)
+        pair = once(np.searchsorted(at, a + used, side="right") - 1, place[used], len(table))
+        found.append([x.astype(np.int32) for x in pair])
+    sentence, code = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int32),) * 2
+    del found
+    texts = np.unique(code.astype(np.int64) * n + np.repeat(np.arange(n), np.diff(per_text))[sentence]) // n
     frequent = np.bincount(texts, minlength=len(table)) >= LEAST_TEXTS
     frequent[-1] = False
     place = np.cumsum(frequent) - 1
