@@ -27,6 +27,8 @@ from vitals.session import run_folder
 BLOCK = 128
 FITTING = 0.9
 """Share of a block's values that its width must hold."""
+SLICE = 8192
+"""Words that are encoded at once."""
 
 
 def _bits(values: np.ndarray) -> np.ndarray:
@@ -129,7 +131,10 @@ def encode(texts: pa.Array, definition: bytes) -> tuple[np.ndarray, np.ndarray]:
     """
     chunks, at = space_chunks(texts)
     distinct = chunks.dictionary_encode()
-    found = [e.ids for e in _tokenizer(definition).encode_batch_fast(distinct.dictionary.to_pylist(), add_special_tokens=False)]
+    words, found = distinct.dictionary, []
+    for a in range(0, len(words), SLICE):  # an encoding is far larger than its ids
+        some = words.slice(a, SLICE).to_pylist()
+        found += [e.ids for e in _tokenizer(definition).encode_batch_fast(some, add_special_tokens=False)]
     sizes = np.fromiter(map(len, found), np.int64, len(found))
     flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
     codes = distinct.indices.to_numpy()
@@ -182,18 +187,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             for row in batch.to_pylist():
                 ids, sizes = unpack(row["packed"]).astype("<u4"), np.array(row["n_tokens"])
                 ends = np.cumsum(sizes)
-                n = len(sizes)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(n, row["part"], np.int32)), pa.array(np.full(n, row["segment"], np.int32)), pa.array(row["doc_ids"], pa.int64()),
-                    pa.array(ends - sizes), pa.array(sizes), pa.array([ids[a:b].tobytes() for a, b in zip(ends - sizes, ends)], pa.binary()),
-                ], names=["part", "segment", "doc_id", "offset", "n_tokens", "ids"])
+                    pa.array(row["doc_ids"], pa.int64()), pa.array(row["first"] + ends - sizes), pa.array(sizes), pa.array([ids[a:b].tobytes() for a, b in zip(ends - sizes, ends)], pa.binary()),
+                ], names=["doc_id", "start", "n_tokens", "ids"])
 
     stored = spark.read.schema(SEGMENTS).parquet(path)
-    decoded = stored.select("part", "segment", "doc_ids", "n_tokens", "packed").mapInArrow(
-        documents, "part int, segment int, doc_id bigint, offset bigint, n_tokens bigint, ids binary")
-    starts = segment_starts(stored)
-    return decoded.join(starts, ["part", "segment"]).select(
-        "doc_id", (F.col("first") + F.col("offset")).alias("start"), "n_tokens", "ids")
+    # Segments get their place while their ids are still packed.
+    placed = stored.select("part", "segment", "doc_ids", "n_tokens", "packed").join(segment_starts(stored), ["part", "segment"])
+    return placed.mapInArrow(documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 def tokenized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
