@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
 
 from vitals.operators.store import Warehouse, public_columns
 from vitals.session import concurrently, configure, run_folder
@@ -151,8 +150,9 @@ def load_samples(wh: Warehouse, samples: DataFrame) -> int:
     return _report(wh, SAMPLES_TABLE)
 
 
-def samples_table(wh: Warehouse) -> DataFrame:
-    return public_columns(wh.read("bronze", SAMPLES_TABLE)).select(*heart_rate.COLUMNS)
+def samples_table(wh: Warehouse, among: DataFrame | None = None) -> DataFrame:
+    """Stored samples, or those whose key columns are in ``among``."""
+    return public_columns(wh.read("bronze", SAMPLES_TABLE, among)).select(*heart_rate.COLUMNS)
 
 
 def bronze_google_heart_rate_samples(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -168,43 +168,29 @@ APPLE_TABLES = ("health_records", "health_workouts", "health_activity_summary")
 
 
 def load_apple(wh: Warehouse, exports: DataFrame, tables=APPLE_TABLES) -> dict[str, int]:
-    """Validate exports, land the complete ones as files and upsert the Apple
-    bronze ``tables`` (all three by default; each is one scan of the landed
-    files).  Cut-off exports contribute nothing."""
+    """Parse exports once, land their elements and upsert the Apple bronze
+    ``tables`` (all three by default).  Cut-off and malformed exports contribute
+    nothing."""
     from vitals.sources import apple
 
-    spark = wh.spark
-    meta = exports.select("export_id", "subject_id", "exported_at")
-    land = f"{wh.table_path('landing', 'apple_exports')}/b{_batch_id()}"
-    apple.land_exports(exports, land)
-    fs, hpath = wh._fs(land)
-    has_files = any(st.isDirectory() for st in fs.listStatus(hpath)) if fs.exists(hpath) else False
+    landed = wh.replace("landing", "apple_elements", apple.elements(exports), partition_by=["element"])
+    found = wh.spark.read.schema(apple.ELEMENTS).parquet(landed)
     parts = {
-        "health_records": (apple.RECORD_SCHEMA, "Record", apple.records, apple.RECORD_KEY),
-        "health_workouts": (apple.WORKOUT_SCHEMA, "Workout", apple.workouts, apple.WORKOUT_KEY),
-        "health_activity_summary": (apple.SUMMARY_SCHEMA, "ActivitySummary", apple.summaries, apple.SUMMARY_KEY),
+        "health_records": (apple.records, apple.RECORD_KEY),
+        "health_workouts": (apple.workouts, apple.WORKOUT_KEY),
+        "health_activity_summary": (apple.summaries, apple.SUMMARY_KEY),
     }
     wanted = [t for t in parts if t in tables]
 
     def load(table: str) -> int:
-        schema, tag, build, key = parts[table]
-        if has_files:
-            elements = apple.read_elements(spark, land, tag, schema)
-        else:
-            elements = spark.createDataFrame([], StructType([*schema.fields, StructField("export_id", LongType()), StructField("_pos", LongType())]))
-        wh.upsert("bronze", table, build(elements, meta), key, apple.MERGE_ORDER, check_keys=table == "health_activity_summary")
+        build, key = parts[table]
+        wh.upsert("bronze", table, build(found), key, apple.MERGE_ORDER, check_keys=table == "health_activity_summary")
         return _report(wh, table)
 
-    # the tables share only the landed files, so they are written side by side
+    # the tables share only the landed elements, so they are written side by side
     return dict(zip(wanted, concurrently([lambda t=t: load(t) for t in wanted])))
 
 
-def _batch_id() -> str:
-    import uuid
-
-    return uuid.uuid4().hex[:12]
-
-
 def apple_table(wh: Warehouse, table: str) -> DataFrame:
     from vitals.sources import apple
 
@@ -291,3 +277,13 @@ def bronze_weather_daily(spark: SparkSession, input_dir: str) -> DataFrame:
     wh = new_warehouse(spark)
     load_weather(wh, read_input(spark, input_dir, "weather_payloads"))
     return weather_table(wh)
+
+
+# -- upkeep -------------------------------------------------------------------------
+
+def compact(spark: SparkSession, store: str) -> None:
+    """Merge the batches of each bronze table in ``store`` into one whole copy.
+    Run it now and then on a store that many refreshes or streams write to."""
+    wh = new_warehouse(spark, store)
+    for table in (*google.SPEC_BY_TABLE, SAMPLES_TABLE, *APPLE_TABLES, WITHINGS_TABLE, WEATHER_TABLE):
+        wh.compact("bronze", table)

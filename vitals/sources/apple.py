@@ -5,21 +5,19 @@ An export is one ``HealthData`` document whose data sit in attributes:
 ``Workout`` elements with ``WorkoutStatistics`` children, and one
 ``ActivitySummary`` per day.
 
-Complete exports are landed once as one XML file each (partitioned by
-``export_id``) and read with Spark's XML reader, one scan per element type.
-Spark's reader returns the complete elements of a cut-off file without an
-error, so completeness is checked on the text first and cut-off files are
-never landed.
+Each export is parsed once, on the executors and piece by piece, into a table of
+elements that all three bronze tables are built from.  A cut-off or malformed
+file contributes nothing and harms no other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from xml.parsers import expat
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from vitals.functions import content_key, lenient_double
 
@@ -42,19 +40,17 @@ DISTANCE_STATISTIC = "HKQuantityTypeIdentifierDistanceWalkingRunning"
 ENERGY_STATISTIC = "HKQuantityTypeIdentifierActiveEnergyBurned"
 
 
-def _attrs(*names: str) -> list[StructField]:
-    return [StructField(f"_{n}", StringType()) for n in names]
-
-
-RECORD_SCHEMA = StructType(_attrs("type", "sourceName", "unit", "value", "creationDate", "startDate", "endDate"))
-WORKOUT_SCHEMA = StructType(
-    _attrs("workoutActivityType", "sourceName", "startDate", "endDate", "totalDistance", "totalEnergyBurned")
-    + [StructField("WorkoutStatistics", ArrayType(StructType(_attrs("type", "sum"))))]
-)
-SUMMARY_SCHEMA = StructType(
-    _attrs("dateComponents", "activeEnergyBurned", "activeEnergyBurnedGoal", "appleExerciseTime",
-           "appleExerciseTimeGoal", "appleStandHours", "appleStandHoursGoal")
-)
+ATTRIBUTES = {
+    "Record": ("type", "sourceName", "unit", "value", "creationDate", "startDate", "endDate"),
+    "Workout": ("workoutActivityType", "sourceName", "startDate", "endDate", "totalDistance", "totalEnergyBurned"),
+    "ActivitySummary": ("dateComponents", "activeEnergyBurned", "activeEnergyBurnedGoal", "appleExerciseTime",
+                        "appleExerciseTimeGoal", "appleStandHours", "appleStandHoursGoal"),
+}
+"""The elements that are read, and their attributes."""
+ELEMENTS = ("element string, _pos bigint, attributes map<string, string>, statistics array<struct<type: string, sum: string>>, "
+            "subject_id bigint, _exported_at timestamp")
+PIECE = 1 << 20
+"""Bytes of a file that are parsed before their elements are handed on."""
 
 
 def _start_tags(element: str) -> Column:
@@ -80,47 +76,71 @@ def complete_exports(exports: DataFrame) -> DataFrame:
     return exports.where(F.col("xml").rlike(ROOT_CLOSE))
 
 
-@F.pandas_udf(BooleanType())
-def well_formed(xml: pd.Series) -> pd.Series:
-    """Whether the text parses as XML; Spark's reader would fail the whole read."""
-    def parses(text: str) -> bool:
-        try:
-            expat.ParserCreate().Parse(text.encode(), True)
-        except (expat.ExpatError, AttributeError):
-            return False
-        return True
-
-    return xml.map(parses)
-
-
-def land_exports(exports: DataFrame, path: str) -> None:
-    """Write each complete, well-formed export as one XML file under ``path/export_id=<id>/``."""
-    complete_exports(exports).where(well_formed("xml")).select("export_id", "xml").write.mode("error").partitionBy("export_id").text(path)
-
-
-def read_elements(spark: SparkSession, path: str, row_tag: str, schema: StructType) -> DataFrame:
-    """All ``row_tag`` elements of the landed files, with ``export_id`` and the
-    element's position (increasing in file order within each file)."""
-    return (
-        spark.read.schema(schema)
-        .option("rowTag", row_tag)
-        .option("ignoreSurroundingSpaces", "false")
-        .option("mode", "FAILFAST")
-        .xml(path)
-        .withColumn("export_id", F.regexp_extract(F.input_file_name(), r"export_id=(-?\d+)", 1).cast("long"))
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-
-
-def _with_export(elements: DataFrame, meta: DataFrame) -> DataFrame:
-    m = meta.select("export_id", "subject_id", F.col("exported_at").alias("_exported_at"))
-    return elements.join(m, "export_id")
-
-
-def records(elements: DataFrame, meta: DataFrame) -> DataFrame:
+def _well_formed(document: bytes) -> bool:
+    try:
+        expat.ParserCreate("UTF-8").Parse(document, True)
+    except expat.ExpatError:
+        return False
+    return True
+
+
+def _elements(document: bytes) -> Iterator[list[tuple[str, int, dict, list]]]:
+    """Name, position, attributes and statistics of the elements that end in
+    each piece of a document."""
+    ended, open_, count = [], [], 0
+
+    def start(name: str, attributes: dict[str, str]) -> None:
+        nonlocal count
+        count += 1
+        if name == "WorkoutStatistics" and open_ and open_[-1][0] == "Workout":
+            open_[-1][3].append({"type": attributes.get("type"), "sum": attributes.get("sum")})
+        kept = {a: attributes[a] for a in ATTRIBUTES.get(name, ()) if a in attributes}
+        open_.append((name, count, kept, []))
+
+    def end(name: str) -> None:
+        element = open_.pop()
+        if name in ATTRIBUTES:
+            ended.append(element)
+
+    parser = expat.ParserCreate("UTF-8")
+    parser.StartElementHandler, parser.EndElementHandler = start, end
+    for at in range(0, len(document), PIECE):
+        parser.Parse(document[at : at + PIECE], at + PIECE >= len(document))
+        if ended:
+            yield ended
+            ended.clear()
+
+
+def elements(exports: DataFrame) -> DataFrame:
+    """The elements of all complete, well-formed exports, at any depth, with
+    their position in the file (see :data:`ELEMENTS`)."""
+    kinds = pa.map_(pa.string(), pa.string()), pa.list_(pa.struct([("type", pa.string()), ("sum", pa.string())]))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                document = batch["xml"][i].as_py().encode()
+                if not _well_formed(document):
+                    continue
+                for found in _elements(document):
+                    names, places, attributes, statistics = zip(*found)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(names), pa.array(places, pa.int64()), pa.array([list(a.items()) for a in attributes], kinds[0]),
+                        pa.array(statistics, kinds[1]), *(pa.repeat(batch[c][i], len(found)) for c in ("subject_id", "exported_at")),
+                    ], names=["element", "_pos", "attributes", "statistics", "subject_id", "_exported_at"])
+
+    return complete_exports(exports).select("subject_id", "exported_at", "xml").mapInArrow(parse, ELEMENTS)
+
+
+def _attributes(found: DataFrame, element: str) -> DataFrame:
+    """The elements of one name, with a column ``_<name>`` for each attribute."""
+    return found.where(F.col("element") == element).select(
+        "subject_id", "_exported_at", "_pos", "statistics", *[F.col("attributes")[a].alias(f"_{a}") for a in ATTRIBUTES[element]])
+
+
+def records(found: DataFrame) -> DataFrame:
     """Record elements to bronze rows (not yet deduplicated)."""
-    e = _with_export(elements, meta)
-    return e.select(
+    return _attributes(found, "Record").select(
         "subject_id",
         content_key("_type", "_sourceName", "_startDate", "_endDate", "_value").alias("record_id"),
         F.col("_type").alias("type"),
@@ -140,14 +160,13 @@ def workout_total(attribute: str, statistic_type: str) -> Column:
     """The total attribute if it is a non-zero number, else the ``sum`` of the
     first direct statistic child of ``statistic_type`` (NULL if none)."""
     direct = F.nullif(lenient_double(attribute), F.lit(0.0))
-    first = F.get(F.filter(F.col("WorkoutStatistics"), lambda s: s.getField("_type") == statistic_type), 0)
-    return F.coalesce(direct, lenient_double(first.getField("_sum")))
+    first = F.get(F.filter(F.col("statistics"), lambda s: s.getField("type") == statistic_type), 0)
+    return F.coalesce(direct, lenient_double(first.getField("sum")))
 
 
-def workouts(elements: DataFrame, meta: DataFrame) -> DataFrame:
+def workouts(found: DataFrame) -> DataFrame:
     """Workout elements to bronze rows (not yet deduplicated)."""
-    e = _with_export(elements, meta)
-    return e.select(
+    return _attributes(found, "Workout").select(
         "subject_id",
         content_key("_workoutActivityType", "_sourceName", "_startDate", "_endDate").alias("workout_id"),
         F.col("_workoutActivityType").alias("workout_type"),
@@ -161,10 +180,9 @@ def workouts(elements: DataFrame, meta: DataFrame) -> DataFrame:
     )
 
 
-def summaries(elements: DataFrame, meta: DataFrame) -> DataFrame:
+def summaries(found: DataFrame) -> DataFrame:
     """ActivitySummary elements to bronze rows (not yet deduplicated)."""
-    e = _with_export(elements, meta)
-    return e.select(
+    return _attributes(found, "ActivitySummary").select(
         "subject_id",
         F.col("_dateComponents").alias("date"),
         lenient_double("_activeEnergyBurned").alias("active_energy_kcal"),

@@ -114,7 +114,7 @@ def heart_rate_daily_stream(wh: Warehouse, landing: str, schema: StructType, **k
         fresh = heart_rate.decode_samples(batch, technical=False)
         touched = fresh.select("subject_id", sample_day().alias("date"))
         if wh.exists("bronze", bronze.SAMPLES_TABLE):
-            replaced = bronze.samples_table(wh).join(fresh.select(*heart_rate.KEY).distinct(), list(heart_rate.KEY), "left_semi")
+            replaced = bronze.samples_table(wh, fresh.select(*heart_rate.KEY))
             touched = touched.union(replaced.select("subject_id", sample_day().alias("date")))
         touched = wh.spark.read.parquet(wh.replace("landing", "touched_heart_rate_days", touched.distinct()))
         bronze.load_samples(wh, batch)
@@ -122,7 +122,7 @@ def heart_rate_daily_stream(wh: Warehouse, landing: str, schema: StructType, **k
         def same_day(other: DataFrame):
             return touched["subject_id"].eqNullSafe(other["subject_id"]) & touched["date"].eqNullSafe(other["date"])
 
-        stored = bronze.samples_table(wh).withColumn("date", sample_day())
+        stored = bronze.samples_table(wh, touched.select("subject_id")).withColumn("date", sample_day())
         daily = heart_rate_daily(stored.join(touched, same_day(stored), "left_semi").drop("date")).withColumn("_gone", F.lit(False))
         fresh_days = touched.join(daily, same_day(daily), "left").select(
             touched["subject_id"], touched["date"], "avg_bpm", "min_bpm", "max_bpm",
