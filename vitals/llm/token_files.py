@@ -14,6 +14,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -136,7 +137,7 @@ def encode(texts: pa.Array, definition: bytes) -> tuple[np.ndarray, np.ndarray]:
         some = words.slice(a, SLICE).to_pylist()
         found += [e.ids for e in _tokenizer(definition).encode_batch_fast(some, add_special_tokens=False)]
     sizes = np.fromiter(map(len, found), np.int64, len(found))
-    flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
+    flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
     codes = distinct.indices.to_numpy()
     lengths = sizes[codes]
     return flat[runs((np.cumsum(sizes) - sizes)[codes], lengths)], totals(lengths, at)
