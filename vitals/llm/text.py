@@ -122,18 +122,22 @@ _BLANK = np.arange(256) <= 0x20
 _BLANK[0x7F] = True
 
 
-def space_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each single space between two visible characters.
-
-    No match of a byte-level BPE split pattern spans such a place, so texts
-    can be tokenized chunk by chunk.  Returns the chunks of all texts and how
-    many lie before each text.
-    """
-    data, at = text_bytes(texts)
+def space_cuts(data: np.ndarray) -> np.ndarray:
+    """For each byte, and the end, whether a single space between two visible
+    characters stands there.  No match of a byte-level BPE split pattern spans
+    such a place."""
     cut = np.zeros(len(data) + 1, bool)
     if len(data) > 2:
         last, late, next_ = data[:-2], np.concatenate(([0], data[:-3])), data[2:]
         cut[1:-2] = (data[1:-1] == 0x20) & ~_BLANK[last] & ~_LATE_BYTES[late] & ~_BLANK[next_] & ~_FIRST_BYTES[next_]
+    return cut
+
+
+def space_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts at all :func:`space_cuts`, so that they can be tokenized chunk
+    by chunk.  Returns the chunks of all texts and how many lie before each text."""
+    data, at = text_bytes(texts)
+    cut = space_cuts(data)
     cut[at] = True
     cuts = np.flatnonzero(cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data))

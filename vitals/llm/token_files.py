@@ -22,14 +22,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitals.llm.text import read_documents, runs, space_chunks, tokenizer_file, totals
+from vitals.llm.text import read_documents, runs, space_chunks, space_cuts, text_bytes, tokenizer_file, totals
 from vitals.session import run_folder
 
 BLOCK = 128
 FITTING = 0.9
 """Share of a block's values that its width must hold."""
-SLICE = 8192
-"""Words that are encoded at once."""
+ROW = 256
+"""Most distinct chunks that are encoded as one text."""
+SLICE = 64
+"""Such texts that are encoded at once."""
 
 
 def _bits(values: np.ndarray) -> np.ndarray:
@@ -118,29 +120,44 @@ def unpack(data: bytes, first: int = 0, last: int | None = None) -> np.ndarray:
 
 @lru_cache(maxsize=2)
 def _tokenizer(definition: bytes):
+    """The tokenizer, and how many bytes each of its ids stands for."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition.decode())
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return tokenizer
+    vocabulary = tokenizer.get_vocab()
+    widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    widths[list(vocabulary.values())] = [len(token) for token in vocabulary]  # a character for each byte
+    return tokenizer, widths
 
 
 def encode(texts: pa.Array, definition: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts and the count of each text.
 
     A chunk between spaces that occurs many times in the batch is encoded once.
+    Distinct chunks are encoded in rows of many, since each call has its cost,
+    and told apart again by the bytes that their ids stand for.
     """
+    tokenizer, widths = _tokenizer(definition)
     chunks, at = space_chunks(texts)
     distinct = chunks.dictionary_encode()
-    words, found = distinct.dictionary, []
-    for a in range(0, len(words), SLICE):  # an encoding is far larger than its ids
-        some = words.slice(a, SLICE).to_pylist()
-        found += [e.ids for e in _tokenizer(definition).encode_batch_fast(some, add_special_tokens=False)]
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+    data, edges = text_bytes(distinct.dictionary)
+    joined = space_cuts(data)[edges[:-1]]  # no token reaches over these edges
+    joined[::ROW] = False
+    starts = np.append(edges[:-1][~joined], len(data))
+    rows = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+    found = [np.zeros(0, np.uint32)]
+    for a in range(0, len(rows), SLICE):  # an encoding is far larger than its ids
+        some = tokenizer.encode_batch_fast(rows.slice(a, SLICE).to_pylist(), add_special_tokens=False)
+        found.append(np.fromiter(chain.from_iterable(e.ids for e in some), np.uint32))
+    flat = np.concatenate(found)
+    ends = np.cumsum(widths[flat])
+    if len(data) and (not len(ends) or ends[-1] != len(data)):
+        raise ValueError("the tokenizer does not keep every byte of a text")
+    first = np.searchsorted(ends, edges, side="right")
     codes = distinct.indices.to_numpy()
-    lengths = sizes[codes]
-    return flat[runs((np.cumsum(sizes) - sizes)[codes], lengths)], totals(lengths, at)
+    lengths = np.diff(first)[codes]
+    return flat[runs(first[codes], lengths)], totals(lengths, at)
 
 
 SEGMENTS = "part int, segment int, doc_ids array<bigint>, n_tokens array<bigint>, n_ids bigint, packed binary"
