@@ -25,6 +25,8 @@ SAMPLE_BYTES = 50_000
 """Longest text taken for training; scoring takes texts of any length."""
 LEAST_TEXTS = 4
 """Training texts that must share a word before it gets a weight."""
+PIECE = 1 << 19
+"""Words that the fit takes at once, to keep the driver small."""
 STEM = 5
 """Bytes of a word's beginning that count as a word too: insults are inflected."""
 
@@ -83,16 +85,20 @@ def fit(words: np.ndarray, at: np.ndarray, per_text: np.ndarray, toxic: np.ndarr
     del ordered, last
     table = np.append(known, np.uint32(2**32 - 1))
     found = []
-    for a in range(0, len(words), 1 << 19):  # in pieces, to keep the driver small
-        piece = words[a : a + (1 << 19)]
+    for a in range(0, len(words), PIECE):
+        piece = words[a : a + PIECE]
         place = np.searchsorted(known, piece)
         used = np.flatnonzero(table[place] == piece)
         pair = once(np.searchsorted(at, a + used, side="right") - 1, place[used], len(table))
         found.append([x.astype(np.int32) for x in pair])
     sentence, code = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int32),) * 2
     del found
-    texts = np.unique(code.astype(np.int64) * n + np.repeat(np.arange(n), np.diff(per_text))[sentence]) // n
-    frequent = np.bincount(texts, minlength=len(table)) >= LEAST_TEXTS
+    owner = np.repeat(np.arange(n), np.diff(per_text))
+    texts = np.zeros(len(table), np.int64)
+    edges = np.searchsorted(sentence, np.append(per_text[:-1:100], per_text[-1]))
+    for a, b in zip(edges, edges[1:]):  # a hundred texts at a time
+        texts += np.bincount(np.unique(code[a:b].astype(np.int64) * n + owner[sentence[a:b]]) // n, minlength=len(table))
+    frequent = texts >= LEAST_TEXTS
     frequent[-1] = False
     place = np.cumsum(frequent) - 1
     used = frequent[code]
@@ -101,13 +107,18 @@ def fit(words: np.ndarray, at: np.ndarray, per_text: np.ndarray, toxic: np.ndarr
     weights, bias = np.zeros(len(known) + 1), -4.0
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     weights[-1] = bias
-    owner = np.repeat(np.arange(n), np.diff(per_text))
+    pieces = [(sentence[a : a + PIECE], code[a : a + PIECE]) for a in range(0, len(code), PIECE)]
     for step in range(1, rounds + 1):
-        z = weights[-1] + np.bincount(sentence, weights[code], minlength=len(at) - 1)
+        z = np.full(len(at) - 1, weights[-1])
+        for own, word in pieces:
+            sums = np.bincount(own - own[0], weights[word])
+            z[own[0] : own[0] + len(sums)] += sums
         total = totals(softplus(z), per_text)  # minus the log of 1 - P(toxic)
         pull = np.where(toxic, -1 / np.expm1(np.clip(total, 1e-6, 500)), 1.0) * cost
         slope = pull[owner] / (1 + np.exp(-np.clip(z, -500, 500)))
-        gradient = np.append(np.bincount(code, slope[sentence], minlength=len(known)), slope.sum())
+        gradient = np.append(np.zeros(len(known)), slope.sum())
+        for own, word in pieces:
+            gradient[:-1] += np.bincount(word, slope[own], minlength=len(known))
         gradient[:-1] += 2e-5 * np.sign(weights[:-1]) + 2e-5 * weights[:-1]
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
@@ -141,12 +152,15 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> M
                 pa.array([np.diff(at[a : b + 1]).astype(np.int32).tobytes() for a, b in spans], pa.binary()),
             ], names=["doc_id", "toxic", "words", "sizes"])
 
-    rows = sample.mapInArrow(features, "doc_id bigint, toxic int, words binary, sizes binary").toArrow().sort_by("doc_id")
-    words = np.frombuffer(b"".join(rows["words"].to_pylist()), np.uint32)
-    sizes = [np.frombuffer(x, np.int32) for x in rows["sizes"].to_pylist()]
+    rows = sample.mapInArrow(features, "doc_id bigint, toxic int, words binary, sizes binary").toArrow()
+    order = pc.sort_indices(rows["doc_id"]).to_pylist()
+    words = np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(rows["words"][i].as_buffer(), np.uint32) for i in order)])
+    sizes = [np.frombuffer(rows["sizes"][i].as_py(), np.int32) for i in order]
     at = np.concatenate(([0], np.cumsum(np.concatenate([np.zeros(0, np.int32), *sizes]))))
     per_text = np.concatenate(([0], np.cumsum([len(s) for s in sizes]))).astype(np.int64)
-    toxic = rows["toxic"].to_numpy().astype(bool)
+    toxic = rows["toxic"].to_numpy()[order].astype(bool)
+    del rows  # the fit needs the memory
+    pa.default_memory_pool().release_unused()
     return fit(words, at, per_text, toxic, counts.get(1, 0) / max(1, sum(counts.values())))
 
 
