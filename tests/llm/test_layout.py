@@ -1,5 +1,6 @@
 """Sharding, mixing and vector search."""
 
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -19,6 +20,16 @@ def test_shards_are_exact_and_gapless(spark, odd_docs, no_docs):
     assert sharding.shuffle_into_shards(no_docs, 16).count() == 0
 
 
+def test_texts_travel_into_the_shards(odd_docs, tmp_path, monkeypatch):
+    odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    dealt, shuffle = [], sharding.shuffle_into_shards
+    monkeypatch.setattr(sharding, "shuffle_into_shards", lambda rows, *a: dealt.append(shuffle(rows, *a)) or dealt[0])
+    found = sharding.shard_documents(odd_docs.sparkSession, str(tmp_path)).collect()
+    texts = [(r.text or "").encode() for r in odd_docs.collect()]
+    assert sorted((r.size, r.text_crc32) for r in found) == sorted((len(t) + 1, zlib.crc32(t)) for t in texts)
+    assert sorted((r.text or "").encode() for r in dealt[0].collect()) == sorted(texts)
+
+
 def test_matrix_has_the_right_sums():
     parts, buckets = np.array([5, 0, 17, 30]), np.array([13, 13, 13, 13])
     matrix = np.array([sharding.matrix_row(parts, buckets, p, 1) for p in range(4)])

@@ -109,12 +109,11 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0, bucket
 
 
 def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Place of every document in 16 shards of equal row counts, with the size
-    and checksum of its text."""
-    docs = read_documents(spark, sf_dir, "doc_id", "text").select(
+    """Every document dealt with its text into 16 shards of equal row counts: its
+    place, and the size and checksum of the text that arrived there."""
+    sharded = shuffle_into_shards(read_documents(spark, sf_dir, "doc_id", "text"), 16)
+    return sharded.select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-    )
-    return shuffle_into_shards(docs, 16).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
