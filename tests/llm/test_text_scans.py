@@ -69,14 +69,17 @@ def test_patterns_find_what_plain_ones_find():
 
 
 def test_repeated_number_in_another_form(spark):
-    # Made-up numbers; the second form of each has no pattern.
-    texts = [f"{prose(i, 8)} call +1 (555) 010-{1000 + i} today {prose(i, 5)} or 1555010{1000 + i} later" for i in range(40)]
+    # Made-up numbers; the second and third form of each have no pattern.
+    texts = [f"{prose(i, 8)} call +1 (555) 010-{1000 + i} today {prose(i, 5)} or 1555010{1000 + i} later, 1 (555) 010-{1000 + i} too" for i in range(40)]
     texts += [f"order 1555010{1000 + i} shipped" for i in range(40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     for row in personal_data.find(docs, personal_data.train(docs)).collect():
         text = texts[row.doc_id]
         assert [text[s.start : s.end] for s in row.base] == ([f"+1 (555) 010-{1000 + row.doc_id}"] if row.doc_id < 40 else [])
         assert {tuple(s) for s in row.base} <= {tuple(s) for s in row.spans}
+        number = 1000 + row.doc_id
+        forms = [f"+1 (555) 010-{number}", f"1555010{number}", f"1 (555) 010-{number}"]
+        assert [text[s.start : s.end] for s in row.spans] == (forms if row.doc_id < 40 else [])
 
 
 def test_toxic_sentences_are_learnt_from_document_labels(spark):
