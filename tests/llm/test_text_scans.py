@@ -82,6 +82,14 @@ def test_repeated_number_in_another_form(spark):
         assert [text[s.start : s.end] for s in row.spans] == (forms if row.doc_id < 40 else [])
 
 
+def test_number_is_found_to_the_end_of_a_long_text(spark):
+    # A made-up number, once with its plus sign and then many times without.
+    texts = ["call +15550101000 now" + " or 15550101000 then" * 300] + [f"order 1555010{2000 + i} shipped" for i in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: len(r.spans) for r in personal_data.find(docs, personal_data.train(docs)).collect()}
+    assert found == {i: 301 * (i == 0) for i in range(501)}
+
+
 def test_toxic_sentences_are_learnt_from_document_labels(spark):
     rng = random.Random(8)
     insults = ["zorgle", "blimfex", "snorvat"]  # made-up insults

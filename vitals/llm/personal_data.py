@@ -37,8 +37,10 @@ GROUPED = (KINDS.index("card"), KINDS.index("phone"))
 """Kinds whose numbers may be written over several words."""
 LOCAL_DIGITS, PHONE_DIGITS, CARD_DIGITS = 7, 9, 19
 """Fewest digits of a local and of a whole phone number, and most of a card."""
-ROUNDS = 10
-"""Rounds of message passing: labels travel that many links."""
+SETTLED = 0.01
+"""Messages of a text that change by less are final."""
+ROUNDS = 1000
+"""Most rounds of message passing, for loops in which messages never settle."""
 SHAPES = 21 * 4 * 2 * 2 * 2 * 2
 """How many word shapes there are (see :func:`shape`)."""
 
@@ -202,7 +204,8 @@ def train(docs: DataFrame) -> dict[str, np.ndarray]:
 
 
 def infer(n: dict[str, np.ndarray], model: dict[str, np.ndarray]) -> np.ndarray:
-    """Label of every word by max-product message passing over all links."""
+    """Label of every word by max-product message passing over all links, in each
+    text until its messages no longer change."""
     own = np.concatenate((model["shape"][n["shape"]], np.zeros((len(n["number"]), len(LABELS)))))
     label = np.concatenate((n["label"], n["number"]))
     fixed = np.flatnonzero(label != OTHER)
@@ -216,13 +219,19 @@ def infer(n: dict[str, np.ndarray], model: dict[str, np.ndarray]) -> np.ndarray:
     potential = np.stack((model["next"], model["same"], model["next"].T, model["same"].T))[link]
     back = np.roll(np.arange(len(source)), len(pairs))
     message = np.zeros((len(source), len(LABELS)))
-    belief = own
+    belief = own.copy()
+    text = np.tile(n["text"][pairs[:, 0]], 2)
+    on = np.arange(len(source))  # links of the texts that have not settled
     for _ in range(ROUNDS):
-        fresh = ((belief[source] - message[back])[:, :, None] + potential).max(1)
+        fresh = ((belief[source[on]] - message[back[on]])[:, :, None] + potential[on]).max(1)
         fresh -= fresh.max(1, keepdims=True)
-        message = (message + fresh) / 2  # damped, for loops
-        belief = own.copy()
-        np.add.at(belief, target, message)
+        moved = np.abs(fresh - message[on]).max(1) > SETTLED
+        message[on] = (message[on] + fresh) / 2  # damped, for loops
+        belief[target[on]] = own[target[on]]
+        np.add.at(belief, target[on], message[on])
+        on = on[np.isin(text[on], text[on[moved]])]
+        if not len(on):
+            break
     return belief[: len(n["label"])].argmax(1)
 
 
