@@ -110,3 +110,18 @@ def test_toxic_sentences_are_learnt_from_document_labels(spark):
     offending = [s for r in found if r.toxic for s in r.offending]
     assert offending and sum(any(x in s for x in insults) for s in offending) >= 0.95 * len(offending)
     assert toxicity.clean(docs, model).join(known.where("toxic = 1"), "doc_id").count() <= 5
+    long = ". ".join(prose(50_000 + k, 9) for k in range(8000))
+    longs = spark.createDataFrame([(1, long), (2, f"{long}. {insults[0]} you")], "doc_id bigint, text string")
+    assert {r.doc_id: r.score >= 0.5 for r in toxicity.score(longs, model).collect()} == {1: False, 2: True}
+
+
+def test_long_texts_are_learnt_from(spark, monkeypatch):
+    # Made-up labels: the word that tells them apart stands in long texts alone.
+    rows = [(i, f"{prose(i, 12_000)}. {'zorgle' if i % 2 else 'mirror'} you") for i in range(16)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    learnt, fit = [], toxicity.fit
+    monkeypatch.setattr(toxicity, "fit", lambda words, at, per_text, toxic, share: learnt.append(len(toxic)) or fit(words, at, per_text, toxic, share))
+    toxicity.train(docs, docs.selectExpr("doc_id", "int(doc_id % 2) as toxic"))
+    monkeypatch.setattr(toxicity, "SAMPLE_BYTES", 3 * max(len(text.encode()) for _, text in rows))
+    toxicity.train(docs, docs.selectExpr("doc_id", "int(doc_id % 2) as toxic"))
+    assert learnt == [16, 6]

@@ -3,7 +3,9 @@
 Only whole documents carry labels, but single sentences offend.  Each sentence
 gets a score from its words, a document's score is the noisy-or of its
 sentences, and the word weights are fitted so that the document scores match
-the labels.  The sentence scores then show where the offence is.
+the labels.  The sentence scores then show where the offence is.  What every
+harmless sentence scores counts once for a document, not once for each sentence,
+so a long text is not toxic for its length.
 """
 
 from __future__ import annotations
@@ -21,8 +23,11 @@ from vitals.llm.text import LOWER, read_documents, text_bytes, totals, word_hash
 
 SAMPLE = 4_000
 """Most training texts of each label."""
-SAMPLE_BYTES = 50_000
-"""Longest text taken for training; scoring takes texts of any length."""
+SAMPLE_BYTES = 16 << 20
+"""Most bytes of all training texts of each label; scoring takes texts of any length."""
+BACKGROUND = np.log(2)
+"""Up to this much, what a text's sentences say is averaged and not added up.  It
+is a score of one half: without an offending sentence no text is toxic."""
 LEAST_TEXTS = 4
 """Training texts that must share a word before it gets a weight."""
 PIECE = 1 << 19
@@ -66,6 +71,16 @@ def softplus(x: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, x)
 
 
+def pooled(z: np.ndarray, per_text: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Minus the log of 1 - P(toxic) for each text, from the counted ones of its
+    sentences, and the share at which a small change of each sentence reaches it."""
+    each = np.where(counted, softplus(z), 0.0)
+    low = np.minimum(each, BACKGROUND)
+    sentences = np.maximum(1, totals(counted, per_text))
+    reach = np.where(each > BACKGROUND, 1.0, np.repeat(1 / sentences, np.diff(per_text)))
+    return totals(each - low, per_text) + totals(low, per_text) / sentences, reach
+
+
 def fit(words: np.ndarray, at: np.ndarray, per_text: np.ndarray, toxic: np.ndarray, share: float, rounds: int = 150) -> Model:
     """Fit word weights to document labels.
 
@@ -113,9 +128,9 @@ def fit(words: np.ndarray, at: np.ndarray, per_text: np.ndarray, toxic: np.ndarr
         for own, word in pieces:
             sums = np.bincount(own - own[0], weights[word])
             z[own[0] : own[0] + len(sums)] += sums
-        total = totals(softplus(z), per_text)  # minus the log of 1 - P(toxic)
+        total, reach = pooled(z, per_text, np.ones(len(z), bool))
         pull = np.where(toxic, -1 / np.expm1(np.clip(total, 1e-6, 500)), 1.0) * cost
-        slope = pull[owner] / (1 + np.exp(-np.clip(z, -500, 500)))
+        slope = pull[owner] * reach / (1 + np.exp(-np.clip(z, -500, 500)))
         gradient = np.append(np.zeros(len(known)), slope.sum())
         for own, word in pieces:
             gradient[:-1] += np.bincount(word, slope[own], minlength=len(known))
@@ -131,7 +146,8 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> M
     """Fit a model on a bounded sample of the labelled texts.
 
     At most :data:`SAMPLE` texts of each label, chosen by a hash of doc_id, come
-    to the driver as word hashes.  ``usable`` limits the labels that may be
+    to the driver as word hashes: those of any length that fit into
+    :data:`SAMPLE_BYTES` together.  ``usable`` limits the labels that may be
     learnt.  Labels that are null, or whose document is missing, are left out.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null")
@@ -140,8 +156,15 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> M
     picked = [
         known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for kind in (0, 1)
     ]
-    sample = docs.select("doc_id", "text").where(F.octet_length("text") <= SAMPLE_BYTES).join(
+    texts = docs.select("doc_id", "text").where("text is not null")
+    sizes = texts.select("doc_id", F.octet_length("text").alias("size")).join(
         F.broadcast(picked[0].union(picked[1])), "doc_id")  # two bounded samples of ids
+    room, chosen = [SAMPLE_BYTES] * 2, []
+    for doc_id, kind, size in sizes.groupBy("doc_id", "toxic").agg(F.sum("size")).orderBy(F.xxhash64("doc_id"), "doc_id").collect():
+        if size <= room[kind]:
+            room[kind] -= size
+            chosen.append((doc_id, kind))
+    sample = texts.join(F.broadcast(docs.sparkSession.createDataFrame(chosen, "doc_id bigint, toxic int")), "doc_id")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,7 +196,7 @@ def scored(texts: pa.Array, model: Model) -> tuple[pa.Array, pa.Array]:
     sentence, word = once(np.searchsorted(at, known, side="right") - 1, place[known], len(table))
     z = np.bincount(sentence, weights[word], minlength=len(at) - 1) + model.bias
     worded = np.diff(at) > 0
-    scores = -np.expm1(-totals(np.where(worded, softplus(z), 0.0), per_text))
+    scores = -np.expm1(-pooled(z, per_text, worded)[0])
     scores[totals(worded, per_text) == 0] = -np.expm1(-softplus(np.float64(model.bias)))
     bad = np.flatnonzero((z >= 0) & worded)
     found = pa.array([data[edges[i] : edges[i + 1]].tobytes().decode().strip() for i in bad], pa.string())
