@@ -92,6 +92,13 @@ def test_search_is_exact(spark, count, spread):
     assert sorted(map(tuple, found.collect())) == brute(rows, lambda i: i % 10 == 0, 7)
 
 
+def test_one_very_large_vector_changes_no_other_result(spark):
+    rows = [(i, [-1, 3]) for i in range(30)] + [(1001, [2**27, 0])]  # the best rows of a query lie beside it
+    table = spark.createDataFrame(rows, "vec_id bigint, v array<bigint>").coalesce(1)
+    found = vector_search.top_k(table, F.col("vec_id") % 10 == 0, k=7)
+    assert sorted(map(tuple, found.collect())) == brute(rows, lambda i: i % 10 == 0, 7)
+
+
 def test_odd_vectors(spark):
     rows = [(1, [0.5, -0.01]), (2, None), (3, [float("nan"), 1.0]), (4, [float("inf"), 1.0]), (5, [None, 1.0]), (6, [1.0, 1.0]), (7, [])]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")

@@ -159,7 +159,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
                     continue
                 q_rows, q_ids = (np.frombuffer(x[c], np.int64)[near] for c in ("q_rows", "q_ids"))
                 s = products(np.frombuffer(x["q_m"]).reshape(-1, dims)[near], np.frombuffer(x["m"]).reshape(-1, dims))
-                few = best(np.where(q_rows[:, None] == rows_, -(2.0**51) / len(ids), s) if exact else s, ids)
+                few = best(np.where(q_rows[:, None] == rows_, s.min() - 1, s), ids)  # a query's own row comes last
                 value = np.take_along_axis(s, few, 1)
                 keep = (value >= least[near, None]) & (q_rows[:, None] != rows_[few])
                 q = np.nonzero(keep)[0]
