@@ -32,7 +32,7 @@ def whole_vectors(rows: DataFrame, vector: str = "embedding", factor: int = 64)
     return rows.where(x.isNotNull() & finite).select("vec_id", F.transform(x, lambda v: F.floor(v.cast("double") * factor)).alias("v"))
 
 
-def _matrix(vectors: pa.Array, dims: int) -> np.ndarray:
+def matrix(vectors: pa.Array, dims: int) -> np.ndarray:
     """Vectors as rows; a shorter one ends in zeros."""
     sizes = np.diff(np.asarray(vectors.offsets))
     out = np.zeros((len(vectors), dims))
@@ -74,12 +74,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 
     # Pivots only steer the search, so a fixed number of rows is enough.
     sample = rows.orderBy(F.xxhash64("row")).limit(SAMPLE).select("v").toArrow()["v"].combine_chunks()
-    pivots = _centres(lifted(_matrix(sample, dims)), PIVOTS)
+    pivots = _centres(lifted(matrix(sample, dims)), PIVOTS)
     width = 2 * np.sqrt(reach) / RINGS + 1e-9
 
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            far = from_pivots(lifted(_matrix(batch["v"], dims)))
+            far = from_pivots(lifted(matrix(batch["v"], dims)))
             pivot = far.argmin(1).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(pivot), pa.array(far[np.arange(len(far)), pivot]), *batch.columns], names=["pivot", "distance", *batch.schema.names])
 
@@ -105,7 +105,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         k-th best score within its block: what it can reach at least."""
         for batch in batches:
             cell, distance = batch["cell"].to_numpy(), batch["distance"].to_numpy()
-            m, ids, row = _matrix(batch["v"], dims), batch["vec_id"].to_numpy(zero_copy_only=False), batch["row"].to_numpy()
+            m, ids, row = matrix(batch["v"], dims), batch["vec_id"].to_numpy(zero_copy_only=False), batch["row"].to_numpy()
             asks = batch["asks"].to_numpy(zero_copy_only=False)
             for a, b in zip(e := sorted({*np.flatnonzero(np.diff(cell, prepend=-1)), *range(0, len(cell), BLOCK), len(cell)}), e[1:]):
                 q = a + np.flatnonzero(asks[a:b])
