@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitals.llm.positions import positions
-from vitals.llm.text import read_documents
+from vitals.llm.text import read_documents, stored
 
 SECTIONS = r"(?<=\n\r?\n)(?![\r\n])"
 PARAGRAPHS = r"(?<=\n)"
@@ -116,12 +116,14 @@ def edited_copies(docs: DataFrame) -> DataFrame:
     Null texts count as empty.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = followers(docs).withColumnRenamed("doc_id", "own")
-    beginning = F.struct(F.left("text", F.col("third")).alias("text"), fingerprint(F.col("text")).alias("fingerprint"))
-    following = docs.join(order, F.col("doc_id").eqNullSafe(F.col("own"))).groupBy("before").agg(F.min(beginning).alias("next"))
+    order = stored(followers(docs).withColumnRenamed("doc_id", "own"), "followers")
+    linked = docs.join(order, F.col("doc_id").eqNullSafe(F.col("own"))).withColumn("fingerprint", fingerprint(F.col("text")))
+    # A text travels in two pieces: its beginning to the document before it, the part that stays to its own row.
+    beginning = F.struct(F.left("text", F.col("third")).alias("text"), "fingerprint")
+    following = linked.groupBy("before").agg(F.min(beginning).alias("next"))
     n = F.char_length("text")
     third = F.floor(n / 3).cast("int")
-    kept = docs.select("doc_id", n.alias("n_chars"), third.alias("third"), F.left("text", n - third).alias("kept"), fingerprint(F.col("text")).alias("fingerprint"))
+    kept = linked.select("doc_id", n.alias("n_chars"), third.alias("third"), F.left("text", n - third).alias("kept"), "fingerprint")
     both = kept.join(following, F.col("doc_id").eqNullSafe(F.col("before")))
     edited = both.withColumn("edited", F.concat("kept", F.left(F.col("next.text"), F.col("third"))))
     return edited.select(
