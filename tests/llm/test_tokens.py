@@ -80,3 +80,14 @@ def test_token_files(odd_docs, spark):
         assert (row.doc_id, row.start, row.n_tokens) == (doc.doc_id, start, len(ids))
         assert np.frombuffer(row.ids, "<u4").tolist() == ids
         start += len(ids)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.text(st.sampled_from("abS'é1.,!? \n\t\r　世🙂"), max_size=20), max_size=4), max_size=3))
+def test_remembered_chunks_encode_like_whole_texts(batches):
+    definition = tokenizer_file("byte_bpe_50k.json")
+    encode, whole = token_files.Encoder(definition), token_files._tokenizer(definition)[0]
+    for texts in batches:
+        ids, sizes = encode(pa.array(texts, pa.string()))
+        ends = np.cumsum(sizes)
+        assert [ids[b - n : b].tolist() for b, n in zip(ends, sizes)] == [whole.encode(t, add_special_tokens=False).ids for t in texts]

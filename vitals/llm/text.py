@@ -8,6 +8,7 @@ Python code runs per word.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -127,17 +128,16 @@ def space_cuts(data: np.ndarray) -> np.ndarray:
     characters stands there.  No match of a byte-level BPE split pattern spans
     such a place."""
     cut = np.zeros(len(data) + 1, bool)
-    if len(data) > 2:
-        last, late, next_ = data[:-2], np.concatenate(([0], data[:-3])), data[2:]
-        cut[1:-2] = (data[1:-1] == 0x20) & ~_BLANK[last] & ~_LATE_BYTES[late] & ~_BLANK[next_] & ~_FIRST_BYTES[next_]
+    at = np.flatnonzero(data[1:-1] == 0x20) + 1
+    last, late, next_ = data[at - 1], np.where(at > 1, data[at - 2], 0), data[at + 1]
+    cut[at[~(_BLANK[last] | _LATE_BYTES[late] | _BLANK[next_] | _FIRST_BYTES[next_])]] = True
     return cut
 
 
-def space_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts at all :func:`space_cuts`, so that they can be tokenized chunk
-    by chunk.  Returns the chunks of all texts and how many lie before each text."""
+def space_chunks(texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray] = space_cuts) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts at all ``cuts``, so that they can be tokenized chunk by chunk.  Returns the chunks of all texts and how many lie before each text."""
     data, at = text_bytes(texts)
-    cut = space_cuts(data)
+    cut = cuts(data)
     cut[at] = True
     cuts = np.flatnonzero(cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data))

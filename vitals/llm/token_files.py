@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ ROW = 256
 """Most distinct chunks that are encoded as one text."""
 SLICE = 64
 """Such texts that are encoded at once."""
+REMEMBERED = 16 << 20
+"""Bytes of distinct chunks that a task remembers before it starts anew."""
 
 
 def _bits(values: np.ndarray) -> np.ndarray:
@@ -131,18 +134,28 @@ def _tokenizer(definition: bytes):
     return tokenizer, widths
 
 
-def encode(texts: pa.Array, definition: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts and the count of each text.
+_LETTER = np.isin(np.arange(256), [*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)])
+_MARK = np.isin(np.arange(256), [ord(c) for c in ",.;:!?\n"])
 
-    A chunk between spaces that occurs many times in the batch is encoded once.
-    Distinct chunks are encoded in rows of many, since each call has its cost,
-    and told apart again by the bytes that their ids stand for.
-    """
+
+def chunk_cuts(data: np.ndarray) -> np.ndarray:
+    """:func:`space_cuts`, and those between a plain letter and a punctuation mark
+    and before the end of a line: the tokenizer's split pattern never reaches over them."""
+    cut = space_cuts(data)
+    at = np.flatnonzero(_MARK[data[1:]]) + 1
+    last = data[at - 1]
+    cut[at[_LETTER[last] | (data[at] == 0x0A) & _MARK[last] & (last != 0x0A)]] = True
+    return cut
+
+
+def _encode_chunks(chunks: pa.Array, definition: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of distinct chunks and the edges between them.
+
+    They are encoded in rows of many, since each call has its cost, and told
+    apart again by the bytes that their ids stand for."""
     tokenizer, widths = _tokenizer(definition)
-    chunks, at = space_chunks(texts)
-    distinct = chunks.dictionary_encode()
-    data, edges = text_bytes(distinct.dictionary)
-    joined = space_cuts(data)[edges[:-1]]  # no token reaches over these edges
+    data, edges = text_bytes(chunks)
+    joined = chunk_cuts(data)[edges[:-1]]  # no token reaches over these edges
     joined[::ROW] = False
     starts = np.append(edges[:-1][~joined], len(data))
     rows = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
@@ -154,10 +167,37 @@ def encode(texts: pa.Array, definition: bytes) -> tuple[np.ndarray, np.ndarray]:
     ends = np.cumsum(widths[flat])
     if len(data) and (not len(ends) or ends[-1] != len(data)):
         raise ValueError("the tokenizer does not keep every byte of a text")
-    first = np.searchsorted(ends, edges, side="right")
-    codes = distinct.indices.to_numpy()
-    lengths = np.diff(first)[codes]
-    return flat[runs(first[codes], lengths)], totals(lengths, at)
+    return flat, np.searchsorted(ends, edges, side="right")
+
+
+class Encoder:
+    """Encodes batches of texts and remembers their chunks, up to
+    :data:`REMEMBERED` bytes, so that a chunk is encoded once for many batches."""
+
+    def __init__(self, definition: bytes):
+        self.definition = definition
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.ids, self.edges = pa.array([], pa.large_string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts (null: none) and the count of each text."""
+        if self.known.nbytes > REMEMBERED:
+            self._forget()
+        chunks, at = space_chunks(texts, chunk_cuts)
+        distinct = chunks.dictionary_encode()
+        place = pc.index_in(distinct.dictionary, value_set=self.known)
+        new = distinct.dictionary.filter(place.is_null())
+        place = place.fill_null(-1).to_numpy().astype(np.int64)
+        place[place < 0] = len(self.known) + np.arange(len(new))
+        ids, edges = _encode_chunks(new, self.definition)
+        self.known = pa.concat_arrays([self.known, new])
+        self.edges = np.concatenate((self.edges, len(self.ids) + edges[1:]))
+        self.ids = np.concatenate((self.ids, ids))
+        codes = place[distinct.indices.to_numpy()]
+        lengths = np.diff(self.edges)[codes]
+        return self.ids[runs(self.edges[codes], lengths)], totals(lengths, at)
 
 
 SEGMENTS = "part int, segment int, doc_ids array<bigint>, n_tokens array<bigint>, n_ids bigint, packed binary"
@@ -172,9 +212,9 @@ def write_token_files(docs: DataFrame, path: str, definition: bytes, end_id: int
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
+        part, encode = TaskContext.get().partitionId(), Encoder(definition)
         for k, batch in enumerate(b for b in batches if b.num_rows):
-            ids, sizes = encode(batch["text"], definition)
+            ids, sizes = encode(batch["text"])
             ids = np.insert(ids, np.cumsum(sizes), np.uint32(end_id))
             yield pa.RecordBatch.from_arrays([
                 pa.array([part], pa.int32()), pa.array([k], pa.int32()), pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
