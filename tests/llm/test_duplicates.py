@@ -44,6 +44,14 @@ def test_second_delivery_finds_the_first(spark):
     assert exact_dedup.unique_documents(second, index).count() == 0
 
 
+def test_indexes_of_like_paths_stay_apart(spark):
+    root = f"{storage_root(spark)}/{uuid.uuid4().hex}"
+    docs = spark.createDataFrame([(1, "a b"), (2, "c")], "doc_id bigint, text string")
+    for name in ("prod-a", "test-a"):
+        index = exact_dedup.DigestIndex(spark, f"{root}/{name}/index/data", buckets=4)
+        assert exact_dedup.unique_documents(docs, index).count() == 2
+
+
 def test_rows_keep_their_columns(odd_docs, no_docs, spark):
     kept = exact_dedup.unique_documents(odd_docs, new_index(spark))
     assert kept.columns == odd_docs.columns and kept.count() == len({bare(r.text) for r in odd_docs.collect()})

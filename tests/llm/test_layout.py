@@ -100,9 +100,9 @@ def test_one_very_large_vector_changes_no_other_result(spark):
 
 
 def test_odd_vectors(spark):
-    rows = [(1, [0.5, -0.01]), (2, None), (3, [float("nan"), 1.0]), (4, [float("inf"), 1.0]), (5, [None, 1.0]), (6, [1.0, 1.0]), (7, [])]
+    rows = [(None, [9.0, 9.0]), (1, [0.5, -0.01]), (2, None), (3, [float("nan"), 1.0]), (4, [float("inf"), 1.0]), (5, [None, 1.0]), (6, [1.0, 1.0]), (7, [])]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
     whole = vector_search.whole_vectors(table)
-    assert {r.vec_id: r.v for r in whole.collect()} == {1: [32, -1], 6: [64, 64], 7: []}
+    assert {r.vec_id: r.v for r in whole.collect()} == {None: [576, 576], 1: [32, -1], 6: [64, 64], 7: []}
     assert {tuple(r) for r in vector_search.top_k(whole, F.lit(True), 1).collect()} == {(1, 1, 6, 1984), (6, 1, 1, 1984), (7, 1, 1, 0)}
     assert vector_search.top_k(whole.limit(0), F.lit(True)).count() == 0

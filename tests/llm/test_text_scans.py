@@ -1,12 +1,16 @@
 """Licences, personal data and toxicity on small made-up texts."""
 
+import math
 import random
 import re
+import time
 
+import numpy as np
 import pytest
 
 from tests.llm.conftest import prose
 from vitals.llm import licenses, personal_data, toxicity
+from vitals.llm.text import word_hashes
 
 
 def test_phrases_and_places(spark):
@@ -125,3 +129,50 @@ def test_long_texts_are_learnt_from(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "SAMPLE_BYTES", 3 * max(len(text.encode()) for _, text in rows))
     toxicity.train(docs, docs.selectExpr("doc_id", "int(doc_id % 2) as toxic"))
     assert learnt == [16, 6]
+
+
+def plain_score(text, model):
+    """Noisy-or over the sentences of a text, one word at a time."""
+    weights = dict(zip(model.words.tolist(), model.weights.tolist()))
+    left, worst = 1.0, 0.0
+    for sentence in re.split(r"(?<=[.!?\n])", text or ""):
+        words = [w.lower().encode() for w in re.findall(r"[A-Za-z'\x80-\U0010ffff]+", sentence)]
+        if not words:
+            continue
+        parts = [np.frombuffer(w[:n], np.uint8) for w in words for n in (len(w), toxicity.STEM)]
+        hashes = {int(word_hashes(x, np.array([0]), np.array([len(x)]))[0] >> np.uint64(32)) for x in parts}
+        score = 1 / (1 + math.exp(-(model.bias + sum(weights.get(h, 0) for h in hashes))))
+        left *= min(1, (1 - score) / 0.8)  # what it scores beyond a harmless sentence
+        worst = max(worst, score)
+    return 1 - left * (1 - min(worst, 0.2)), worst
+
+
+def test_scores_are_a_noisy_or_of_sentences(spark):
+    insults = ["zorgle", "blimfex", "snorvat"]  # made-up insults
+    x = [np.frombuffer(w.encode(), np.uint8) for w in [*insults, "river", "stone"]]
+    hashes = np.array([word_hashes(w, np.array([0]), np.array([len(w)]))[0] >> np.uint64(32) for w in x], np.uint32)
+    order = np.argsort(hashes)
+    model = toxicity.Model(hashes[order], np.array([3.4, 5.0, 2.5, 0.4, -0.3])[order], -3.0)
+    rows = [(i, ". ".join(prose(i * 50 + k, 6) + f" {insults[k % 3]}" * ((i + k) % 5 == 0) for k in range(i))) for i in range(1, 40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for r in toxicity.score(docs, model).collect():
+        score, worst = plain_score(rows[r.doc_id - 1][1], model)
+        assert r.score == pytest.approx(score) and r.score >= worst - 1e-12
+        assert bool(r.offending) == (worst >= 0.5)
+
+
+def test_cleaning_odd_rows(odd_docs, no_docs):
+    model = toxicity.Model(np.zeros(0, np.uint32), np.zeros(0), -3.0)
+    clash = odd_docs.withColumnRenamed("lang", "offending")
+    kept = toxicity.clean(clash, model)
+    assert kept.columns == clash.columns and sorted(map(str, kept.collect())) == sorted(map(str, clash.collect()))
+    assert toxicity.clean(clash, model, limit=0.01).count() == 0 == toxicity.clean(no_docs, model).count()
+
+
+def test_many_notices_take_linear_time():
+    def seconds(notices):
+        start = time.process_time()
+        assert licenses.scan(b"mit license x " * notices)[1:4] == (notices, 0, 3 * notices - 3)
+        return time.process_time() - start
+
+    assert seconds(80_000) < 5 + 20 * seconds(8_000)

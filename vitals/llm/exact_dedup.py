@@ -8,6 +8,8 @@ appended.  The stored side is never shuffled.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ class DigestIndex:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
         self.spark, self.buckets = spark, buckets
-        self.table = "digest_index_" + "".join(c if c.isalnum() else "_" for c in path.rsplit("/", 2)[-2] + path[-12:])
+        self.table = f"digest_index_{sha256(path.encode()).hexdigest()[:32]}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} (text_sha256 STRING, keep_id BIGINT) USING parquet "
             f"CLUSTERED BY (text_sha256) SORTED BY (text_sha256) INTO {int(buckets)} BUCKETS LOCATION '{path}'"

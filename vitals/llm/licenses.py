@@ -122,7 +122,9 @@ def scan(text: bytes) -> tuple:
     words = text.translate(_WORDS).split()
     line = f" {b' '.join(words).decode(errors='replace')} "
     hits = [(end - len(phrase) - 1, phrase) for end, phrase in _automaton().iter(line)]
-    places = [line.count(" ", 0, at) for at, phrase in hits if phrase in PHRASES]
+    places = [at for at, phrase in hits if phrase in PHRASES]
+    first = line.count(" ", 0, min(places)) if places else None
+    last = first + line.count(" ", min(places), max(places)) if places else None
     base = {PHRASES[phrase] for _, phrase in hits if phrase in PHRASES}
     notices = {at: phrase for at, phrase in hits if phrase in NOTICES}  # of those that begin at a word the longest, found last
     own = {NOTICES[phrase] for phrase in notices.values()}
@@ -133,7 +135,7 @@ def scan(text: bytes) -> tuple:
                 own |= parsed[0]
                 scores.append(parsed[1])
     return (
-        len(words), len(places), min(places, default=None), max(places, default=None),
+        len(words), len(places), first, last,
         ",".join(sorted(base)), ",".join(sorted(base | own)), max(scores, default=0.0),
     )
 

@@ -3,9 +3,10 @@
 Only whole documents carry labels, but single sentences offend.  Each sentence
 gets a score from its words, a document's score is the noisy-or of its
 sentences, and the word weights are fitted so that the document scores match
-the labels.  The sentence scores then show where the offence is.  What every
-harmless sentence scores counts once for a document, not once for each sentence,
-so a long text is not toxic for its length.
+the labels.  The sentence scores then show where the offence is.  What any
+harmless sentence can score is background: it counts once for a document, and
+only what a sentence scores beyond it enters the noisy-or.  So a document never
+scores below its worst sentence, and a long text is not toxic for its length.
 """
 
 from __future__ import annotations
@@ -25,9 +26,8 @@ SAMPLE = 4_000
 """Most training texts of each label."""
 SAMPLE_BYTES = 16 << 20
 """Most bytes of all training texts of each label; scoring takes texts of any length."""
-BACKGROUND = np.log(2)
-"""Up to this much, what a text's sentences say is averaged and not added up.  It
-is a score of one half: without an offending sentence no text is toxic."""
+BACKGROUND = -np.log(0.8)
+"""Harmless sentences score up to 0.2 (here as minus the log of what is left of one)."""
 LEAST_TEXTS = 4
 """Training texts that must share a word before it gets a weight."""
 PIECE = 1 << 19
@@ -73,12 +73,18 @@ def softplus(x: np.ndarray) -> np.ndarray:
 
 def pooled(z: np.ndarray, per_text: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Minus the log of 1 - P(toxic) for each text, from the counted ones of its
-    sentences, and the share at which a small change of each sentence reaches it."""
+    sentences, and the share at which a small change of each sentence reaches it.
+
+    The background is that of the worst sentence; ties share its change."""
     each = np.where(counted, softplus(z), 0.0)
-    low = np.minimum(each, BACKGROUND)
-    sentences = np.maximum(1, totals(counted, per_text))
-    reach = np.where(each > BACKGROUND, 1.0, np.repeat(1 / sentences, np.diff(per_text)))
-    return totals(each - low, per_text) + totals(low, per_text) / sentences, reach
+    low, sizes = np.minimum(each, BACKGROUND), np.diff(per_text)
+    background = np.zeros(len(sizes))
+    if len(low):
+        background[sizes > 0] = np.maximum.reduceat(low, per_text[:-1][sizes > 0])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    worst = counted & (each <= BACKGROUND) & (low == background[owner])
+    ties = np.maximum(1, np.bincount(owner, worst, minlength=len(sizes)))
+    return background + totals(each - low, per_text), np.where(each > BACKGROUND, 1.0, worst / ties[owner])
 
 
 def fit(words: np.ndarray, at: np.ndarray, per_text: np.ndarray, toxic: np.ndarray, share: float, rounds: int = 150) -> Model:
@@ -205,7 +211,10 @@ def scored(texts: pa.Array, model: Model) -> tuple[pa.Array, pa.Array]:
 
 
 def clean(docs: DataFrame, model: Model, limit: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that score below ``limit``."""
+    """The rows of ``docs``, with all their columns, that score below ``limit``.
+
+    Null and empty texts score as one without known words, so they stay unless
+    that alone reaches the limit.  Columns may have any names and hold nulls."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -55,9 +55,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     ``vectors`` has vec_id and v, an array of whole numbers (see
     :func:`whole_vectors`).  Returns query_id, rank (from 1), vec_id and score,
     ties by the smaller vec_id, fewer than ``k`` where there are fewer rows.
-    Repeated rows are candidates of each other.  No vectors, no rows.
+    Repeated rows are candidates of each other.  Rows without a vec_id cannot be
+    named and take no part.  No vectors, no rows.
     """
-    rows = stored(vectors.select("vec_id", "v").withColumn("row", F.monotonically_increasing_id()), "vectors")
+    rows = stored(vectors.select("vec_id", "v").where("vec_id is not null").withColumn("row", F.monotonically_increasing_id()), "vectors")
     norm = F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
     dims, reach = rows.agg(F.max(F.size("v")), F.max(norm)).first()
     out = "query bigint, query_id bigint, vec_id bigint, score bigint"
@@ -165,7 +166,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
                 q = np.nonzero(keep)[0]
                 yield pa.RecordBatch.from_arrays([pa.array(q_rows[q]), pa.array(q_ids[q]), pa.array(ids[few[keep]]), pa.array(value[keep].astype(np.int64))], names=["query", "query_id", "vec_id", "score"])
 
-    queries = packed.where(F.length("asking") > 0).select("rows", "ids", "m", "asking", "least").coalesce(8).mapInArrow(ask, ASKED)
+    queries = packed.where(F.length("asking") > 0).select("rows", "ids", "m", "asking", "least").mapInArrow(ask, ASKED)
     found = packed.select("cell", "low", "high", "rows", "ids", "m").join(queries, "cell").mapInArrow(search, out)
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
