@@ -77,9 +77,25 @@ class Warehouse:
             table = table.join(wanted, reduce(lambda a, b: a & b, [table[c].eqNullSafe(wanted[c]) for c in wanted.columns]), "left_semi")
         if len(paths) == 1:
             return table
-        rule = next(f.metadata for f in self.spark.read.parquet(paths[-1]).schema if "merge_key" in f.metadata)
+        rule = self._rule(paths[-1])
         return keep_latest(table, rule["merge_key"], rule["merge_order"])
 
+    def _rule(self, path: str) -> dict:
+        """Key and order by which a write is merged."""
+        return next(f.metadata for f in self.spark.read.parquet(path).schema if "merge_key" in f.metadata)
+
+    def merge_counts(self, layer: str, name: str, earlier: Sequence[str]) -> tuple[int, int, int]:
+        """Keys of the table in its ``earlier`` writes (see :meth:`current_paths`),
+        those that later upserts added, and those that they replaced.  Only key
+        columns are read."""
+        later = [p for p in self.current_paths(layer, name) if p not in earlier]
+        if not later and not earlier:
+            return 0, 0, 0
+        key = self._rule((later or earlier)[-1])["merge_key"]
+        seen = [self.spark.read.parquet(*paths).select(*key, F.lit(bit).alias("_seen")) for paths, bit in ((earlier, 1), (later, 2)) if paths]
+        both = reduce(DataFrame.union, seen).groupBy(*key).agg(F.bit_or("_seen").alias("_seen"))
+        return tuple(both.agg(F.count_if(F.col("_seen") != 2), F.count_if(F.col("_seen") == 2), F.count_if(F.col("_seen") == 3)).first())
+
     def row_count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count() if self.exists(layer, name) else 0
 

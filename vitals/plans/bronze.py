@@ -1,8 +1,8 @@
 """Bronze loads: decode raw inputs and upsert them into keyed tables.
 
 Each ``load_*`` function merges one batch of raw input into a
-:class:`~vitals.operators.Warehouse` and returns the table's total row
-count.  Each ``bronze_*`` job runs the load over a whole input folder into a
+:class:`~vitals.operators.Warehouse`; it neither reads nor counts the rows
+stored before.  Each ``bronze_*`` job runs the load over a whole input folder into a
 new warehouse folder and returns the resulting table.
 """
 
@@ -30,15 +30,9 @@ def new_warehouse(spark: SparkSession, store: str | None = None) -> Warehouse:
     return Warehouse(spark, store or run_folder(spark))
 
 
-def _report(wh: Warehouse, table: str) -> int:
-    n = wh.row_count("bronze", table)
-    log.info("bronze.%s: %d rows", table, n)
-    return n
-
-
 # -- Google pages -------------------------------------------------------------
 
-def load_google_type(wh: Warehouse, pages: DataFrame, spec: google.PointSpec) -> int:
+def load_google_type(wh: Warehouse, pages: DataFrame, spec: google.PointSpec) -> None:
     """Decode one data type's pages and upsert its bronze table.
 
     Day-grain tables refuse a NULL date before anything is committed.
@@ -46,7 +40,6 @@ def load_google_type(wh: Warehouse, pages: DataFrame, spec: google.PointSpec) ->
     rows = google.decode(pages, spec)
     wh.upsert("bronze", spec.table, rows, spec.key, google.MERGE_ORDER,
               check_keys=spec.shape in ("daily", "rollup"))
-    return _report(wh, spec.table)
 
 
 def stage_pages(wh: Warehouse, pages: DataFrame) -> DataFrame:
@@ -56,12 +49,11 @@ def stage_pages(wh: Warehouse, pages: DataFrame) -> DataFrame:
     return wh.spark.read.schema(pages.schema).parquet(path)
 
 
-def load_google(wh: Warehouse, pages: DataFrame, specs=google.SPECS) -> dict[str, int]:
+def load_google(wh: Warehouse, pages: DataFrame, specs=google.SPECS) -> None:
     """All Google bronze tables from one batch of pages (independent upserts,
     submitted together)."""
     staged = stage_pages(wh, pages) if len(specs) > 1 else pages
-    counts = concurrently([lambda spec=spec: load_google_type(wh, staged, spec) for spec in specs])
-    return {spec.table: n for spec, n in zip(specs, counts)}
+    concurrently([lambda spec=spec: load_google_type(wh, staged, spec) for spec in specs])
 
 
 def google_table(wh: Warehouse, table: str) -> DataFrame:
@@ -143,11 +135,10 @@ def bronze_google_hrv_daily(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # -- raw heart-rate samples -------------------------------------------------------
 
-def load_samples(wh: Warehouse, samples: DataFrame) -> int:
+def load_samples(wh: Warehouse, samples: DataFrame) -> None:
     """Upsert raw heart-rate samples into the keyed samples table."""
     rows = heart_rate.decode_samples(samples)
     wh.upsert("bronze", SAMPLES_TABLE, rows, heart_rate.KEY, heart_rate.MERGE_ORDER)
-    return _report(wh, SAMPLES_TABLE)
 
 
 def samples_table(wh: Warehouse, among: DataFrame | None = None) -> DataFrame:
@@ -167,28 +158,34 @@ def bronze_google_heart_rate_samples(spark: SparkSession, input_dir: str) -> Dat
 APPLE_TABLES = ("health_records", "health_workouts", "health_activity_summary")
 
 
-def load_apple(wh: Warehouse, exports: DataFrame, tables=APPLE_TABLES) -> dict[str, int]:
+def load_apple(wh: Warehouse, exports: DataFrame, tables=APPLE_TABLES) -> DataFrame:
     """Parse exports once, land their elements and upsert the Apple bronze
     ``tables`` (all three by default).  Cut-off and malformed exports contribute
-    nothing."""
+    nothing.  Returns the elements that were used."""
+    from vitals.sources import apple
+
+    return load_apple_elements(wh, apple.elements(exports), tables)
+
+
+def load_apple_elements(wh: Warehouse, parsed: DataFrame, tables=APPLE_TABLES) -> DataFrame:
+    """The same from elements that were parsed from anywhere."""
     from vitals.sources import apple
 
-    landed = wh.replace("landing", "apple_elements", apple.elements(exports), partition_by=["element"])
-    found = wh.spark.read.schema(apple.ELEMENTS).parquet(landed)
+    landed = wh.replace("landing", "apple_elements", parsed, partition_by=["element"])
+    found = apple.well_formed(wh.spark.read.schema(apple.ELEMENTS).parquet(landed))
     parts = {
         "health_records": (apple.records, apple.RECORD_KEY),
         "health_workouts": (apple.workouts, apple.WORKOUT_KEY),
         "health_activity_summary": (apple.summaries, apple.SUMMARY_KEY),
     }
-    wanted = [t for t in parts if t in tables]
 
-    def load(table: str) -> int:
+    def load(table: str) -> None:
         build, key = parts[table]
         wh.upsert("bronze", table, build(found), key, apple.MERGE_ORDER, check_keys=table == "health_activity_summary")
-        return _report(wh, table)
 
     # the tables share only the landed elements, so they are written side by side
-    return dict(zip(wanted, concurrently([lambda t=t: load(t) for t in wanted])))
+    concurrently([lambda t=t: load(t) for t in parts if t in tables])
+    return found
 
 
 def apple_table(wh: Warehouse, table: str) -> DataFrame:
@@ -225,7 +222,7 @@ def bronze_apple_activity_summary(spark: SparkSession, input_dir: str) -> DataFr
 WITHINGS_TABLE = "withings_measures"
 
 
-def load_withings(wh: Warehouse, payloads: DataFrame) -> int:
+def load_withings(wh: Warehouse, payloads: DataFrame) -> None:
     """Upsert measure groups of successful downloads; report the failed ones."""
     from vitals.sources import withings
 
@@ -236,7 +233,6 @@ def load_withings(wh: Warehouse, payloads: DataFrame) -> int:
         log.warning("withings: %d downloads with non-zero status skipped (first fetch ids: %s)", failed, sample)
     rows = withings.decode(payloads)
     wh.upsert("bronze", WITHINGS_TABLE, rows, withings.KEY, withings.MERGE_ORDER, check_keys=True)
-    return _report(wh, WITHINGS_TABLE)
 
 
 def withings_table(wh: Warehouse) -> DataFrame:
@@ -257,13 +253,12 @@ def bronze_withings_measures(spark: SparkSession, input_dir: str) -> DataFrame:
 WEATHER_TABLE = "weather_daily"
 
 
-def load_weather(wh: Warehouse, payloads: DataFrame) -> int:
+def load_weather(wh: Warehouse, payloads: DataFrame) -> None:
     """Upsert daily weather rows; error payloads (no ``daily.time``) are skipped."""
     from vitals.sources import weather
 
     rows = weather.decode(payloads)
     wh.upsert("bronze", WEATHER_TABLE, rows, weather.KEY, weather.MERGE_ORDER, check_keys=True)
-    return _report(wh, WEATHER_TABLE)
 
 
 def weather_table(wh: Warehouse) -> DataFrame:
@@ -285,5 +280,8 @@ def compact(spark: SparkSession, store: str) -> None:
     """Merge the batches of each bronze table in ``store`` into one whole copy.
     Run it now and then on a store that many refreshes or streams write to."""
     wh = new_warehouse(spark, store)
-    for table in (*google.SPEC_BY_TABLE, SAMPLES_TABLE, *APPLE_TABLES, WITHINGS_TABLE, WEATHER_TABLE):
+    for table in BRONZE_TABLES:
         wh.compact("bronze", table)
+
+
+BRONZE_TABLES = (*google.SPEC_BY_TABLE, SAMPLES_TABLE, *APPLE_TABLES, WITHINGS_TABLE, WEATHER_TABLE)

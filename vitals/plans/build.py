@@ -130,6 +130,11 @@ def _run_checks(wh: Warehouse, run: SourceRun, tables: list[str]) -> bool:
     return not bad
 
 
+def _count(wh: Warehouse, run: SourceRun, *tables: str) -> None:
+    """Note the total rows of bronze tables, which refresh jobs report."""
+    run.counts += [("bronze", t, n) for t, n in zip(tables, concurrently([lambda t=t: wh.row_count("bronze", t) for t in tables]))]
+
+
 def _materialize(wh: Warehouse, run: SourceRun, layer: str, table: str, df: DataFrame) -> None:
     wh.replace(layer, table, df)
     run.counts.append((layer, table, wh.row_count(layer, table)))
@@ -151,7 +156,8 @@ def build_weather(wh: Warehouse, payloads: DataFrame) -> SourceRun:
     run = SourceRun("weather")
 
     def body():
-        run.counts.append(("bronze", bronze.WEATHER_TABLE, bronze.load_weather(wh, payloads)))
+        bronze.load_weather(wh, payloads)
+        _count(wh, run, bronze.WEATHER_TABLE)
         _materialize(wh, run, "silver", "weather_daily", models.weather_daily(bronze.weather_table(wh)))
         _run_checks(wh, run, ["weather_daily"])
 
@@ -163,7 +169,8 @@ def build_withings(wh: Warehouse, payloads: DataFrame) -> SourceRun:
     run = SourceRun("withings")
 
     def body():
-        run.counts.append(("bronze", bronze.WITHINGS_TABLE, bronze.load_withings(wh, payloads)))
+        bronze.load_withings(wh, payloads)
+        _count(wh, run, bronze.WITHINGS_TABLE)
         _materialize(wh, run, "silver", "withings_measures", models.withings_measures(bronze.withings_table(wh)))
         _run_checks(wh, run, ["withings_measures"])
 
@@ -194,8 +201,8 @@ def build_apple(wh: Warehouse, exports: DataFrame, outputs=APPLE_OUTPUTS) -> Sou
         if exports.limit(1).count() == 0:
             raise FileNotFoundError("no Apple export has been landed")
         needed = tuple(t for t in bronze.APPLE_TABLES if t in {APPLE_SOURCES[o] for o in outputs})
-        for table, n in bronze.load_apple(wh, exports, needed).items():
-            run.counts.append(("bronze", table, n))
+        bronze.load_apple(wh, exports, needed)
+        _count(wh, run, *needed)
         for out in outputs:
             _materialize(wh, run, "silver", out, builders[out](bronze.apple_table(wh, APPLE_SOURCES[out])))
         _run_checks(wh, run, list(outputs))
@@ -228,8 +235,9 @@ def build_google(wh: Warehouse, pages: DataFrame, outputs=GOOGLE_OUTPUTS) -> Sou
     run = SourceRun("google")
 
     def body():
-        for table, n in bronze.load_google(wh, pages, google_inputs(outputs)).items():
-            run.counts.append(("bronze", table, n))
+        specs = google_inputs(outputs)
+        bronze.load_google(wh, pages, specs)
+        _count(wh, run, *(spec.table for spec in specs))
         if "google_health_daily" in outputs:
             t = google_tables(wh)
             _materialize(wh, run, "silver", "google_health_daily", models.google_health_daily(t))
@@ -255,7 +263,8 @@ def build_samples(wh: Warehouse, samples: DataFrame) -> SourceRun:
     run = SourceRun("samples")
 
     def body():
-        run.counts.append(("bronze", bronze.SAMPLES_TABLE, bronze.load_samples(wh, samples)))
+        bronze.load_samples(wh, samples)
+        _count(wh, run, bronze.SAMPLES_TABLE)
 
     return _guard(run, body)
 
@@ -265,6 +274,12 @@ def counts_frame(spark: SparkSession, runs: list[SourceRun]) -> DataFrame:
     return spark.createDataFrame(rows, COUNT_SCHEMA)
 
 
+def _finish(wh: Warehouse, run: SourceRun) -> DataFrame:
+    """Store the outcome of a single source's build and return its row counts."""
+    save_outcomes(wh, [run])
+    return counts_frame(wh.spark, [_raise_if_error(run)])
+
+
 def _raise_if_error(run: SourceRun) -> SourceRun:
     if run.error is not None:
         raise RuntimeError(f"{run.source} build failed: {run.error}")
@@ -276,29 +291,25 @@ def _raise_if_error(run: SourceRun) -> SourceRun:
 def refresh_weather(spark: SparkSession, input_dir: str, store: str | None = None) -> DataFrame:
     """Whole weather job; returns ``layer, table_name, row_count`` per table written."""
     wh = bronze.new_warehouse(spark, store)
-    run = _raise_if_error(build_weather(wh, read_input(spark, input_dir, "weather_payloads")))
-    return counts_frame(spark, [run])
+    return _finish(wh, build_weather(wh, read_input(spark, input_dir, "weather_payloads")))
 
 
 def refresh_withings(spark: SparkSession, input_dir: str, store: str | None = None) -> DataFrame:
     """Whole Withings job; returns the bronze and silver row counts."""
     wh = bronze.new_warehouse(spark, store)
-    run = _raise_if_error(build_withings(wh, read_input(spark, input_dir, "withings_payloads")))
-    return counts_frame(spark, [run])
+    return _finish(wh, build_withings(wh, read_input(spark, input_dir, "withings_payloads")))
 
 
 def refresh_apple(spark: SparkSession, input_dir: str, store: str | None = None) -> DataFrame:
     """Whole Apple job; returns three bronze and three silver row counts."""
     wh = bronze.new_warehouse(spark, store)
-    run = _raise_if_error(build_apple(wh, read_input(spark, input_dir, "apple_exports")))
-    return counts_frame(spark, [run])
+    return _finish(wh, build_apple(wh, read_input(spark, input_dir, "apple_exports")))
 
 
 def refresh_google(spark: SparkSession, input_dir: str, store: str | None = None) -> DataFrame:
     """Whole Google job; returns 13 bronze, 2 silver and 1 gold row counts."""
     wh = bronze.new_warehouse(spark, store)
-    run = _raise_if_error(build_google(wh, read_input(spark, input_dir, "google_pages")))
-    return counts_frame(spark, [run])
+    return _finish(wh, build_google(wh, read_input(spark, input_dir, "google_pages")))
 
 
 OUTCOMES = "source string, built boolean, passed boolean, failed_checks bigint, bronze_rows bigint, error string"
@@ -315,13 +326,15 @@ def _read_and_build(wh: Warehouse, input_dir: str, build: Callable[..., SourceRu
 
 
 def save_outcomes(wh: Warehouse, runs: list[SourceRun]) -> None:
-    """Store whether each source was built and passed its checks, beside its tables."""
+    """Store whether each source was built and passed its checks, beside its tables.
+    Outcomes of other sources stay; of each source the latest is read."""
     rows = [
         (r.source, r.error is None, r.passed, None if r.error else len(r.failed_checks),
          None if r.error else sum(n for layer, _, n in r.counts if layer == "bronze"), r.error)
         for r in runs
     ]
-    wh.replace("reports", "refresh_outcomes", wh.spark.createDataFrame(rows, OUTCOMES))
+    outcomes = wh.spark.createDataFrame(rows, OUTCOMES).withColumn("_at", F.current_timestamp())
+    wh.upsert("reports", "refresh_outcomes", outcomes, ("source",), ("_at",))
 
 
 def refresh_outcomes(spark: SparkSession, input_dir: str, store: str | None = None) -> DataFrame:
@@ -437,29 +450,32 @@ def gold_exercise_minutes_by_type(spark: SparkSession, input_dir: str) -> DataFr
 
 # -- checks as jobs -----------------------------------------------------------------------
 
-def _all_checked(spark: SparkSession, input_dir: str) -> Warehouse:
-    wh = bronze.new_warehouse(spark)
-    for r in (build_weather(wh, read_input(spark, input_dir, "weather_payloads")),
-              build_withings(wh, read_input(spark, input_dir, "withings_payloads")),
-              build_apple(wh, read_input(spark, input_dir, "apple_exports")),
-              build_google(wh, read_input(spark, input_dir, "google_pages"))):
+def built_and_checked(spark: SparkSession, input_dir: str, store: str | None = None) -> Warehouse:
+    wh = bronze.new_warehouse(spark, store)
+    runs = [build_weather(wh, read_input(spark, input_dir, "weather_payloads")),
+            build_withings(wh, read_input(spark, input_dir, "withings_payloads")),
+            build_apple(wh, read_input(spark, input_dir, "apple_exports")),
+            build_google(wh, read_input(spark, input_dir, "google_pages"))]
+    save_outcomes(wh, runs)
+    for r in runs:
         _raise_if_error(r)
     return wh
 
 
 def check_unique_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """Key values occurring more than once in each silver and gold table."""
-    return check_frames(_all_checked(spark, input_dir))[0]
+    return check_frames(built_and_checked(spark, input_dir))[0]
 
 
 def check_not_null(spark: SparkSession, input_dir: str) -> DataFrame:
     """NULL counts of each checked column of the silver and gold tables."""
-    return check_frames(_all_checked(spark, input_dir))[1]
+    return check_frames(built_and_checked(spark, input_dir))[1]
 
 
-def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """All checks with failure counts, by source; ``passed`` when none fail."""
-    return check_frames(_all_checked(spark, input_dir))[2]
+def quality_report(spark: SparkSession, input_dir: str, store: str | None = None) -> DataFrame:
+    """All checks with failure counts, by source; ``passed`` when none fail.  A
+    source whose checks fail is marked as failed in the stored outcomes."""
+    return check_frames(built_and_checked(spark, input_dir, store))[2]
 
 
 def bronze_row_counts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -77,6 +77,41 @@ def heart_rate_daily_from_samples(spark: SparkSession, input_dir: str) -> DataFr
     return heart_rate_daily(_samples_loaded(spark, input_dir)[1])
 
 
+def asleep_awake(samples: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Mean heart rate asleep and awake per subject and day.
+
+    A sample is asleep if some session that began by then ends later.  So samples
+    and session starts are put in one order of time, and the latest end so far
+    decides; overlapping sessions need no merging, and no sample meets a session
+    one by one.  Sessions are cut at midnight (UTC), so that each order covers one
+    day of one person.
+    """
+    spans = sessions.select(
+        "subject_id", F.col("start_time").cast("timestamp").alias("at"), F.col("end_time").cast("timestamp").alias("until")).where("at < until")
+    days = F.explode(F.sequence(F.to_date("at"), F.to_date("until")))
+    spans = spans.withColumn("day", days).select(
+        "subject_id", "day", F.greatest("at", F.col("day").cast("timestamp")).alias("at"), "until", F.lit(None).cast("double").alias("bpm"), F.lit(None).cast("date").alias("date"))
+    finite = F.abs("bpm") < float("inf")
+    taken = F.col("sample_time").cast("timestamp")
+    points = samples.where(finite & ~F.isnan("bpm")).select(
+        "subject_id", F.to_date(taken).alias("day"), taken.alias("at"), F.lit(None).cast("timestamp").alias("until"), "bpm", sample_day().alias("date"))
+    so_far = Window.partitionBy("subject_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = points.unionByName(spans).withColumn("asleep", F.coalesce(F.max("until").over(so_far) > F.col("at"), F.lit(False))).where("bpm is not null")
+    asleep, awake = F.when(F.col("asleep"), F.col("bpm")), F.when(~F.col("asleep"), F.col("bpm"))
+    daily = marked.groupBy("subject_id", "date").agg(
+        F.count(asleep).alias("asleep_samples"), F.count(awake).alias("awake_samples"), F.avg(asleep).alias("asleep_bpm"), F.avg(awake).alias("awake_bpm"))
+    dip = 100 * (F.col("awake_bpm") - F.col("asleep_bpm")) / F.nullif("awake_bpm", F.lit(0.0))
+    return daily.withColumn("dip_pct", dip)
+
+
+def heart_rate_asleep_awake(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each person's heart rate asleep and awake per day, from raw samples and
+    sleep sessions, which shows the nightly dip that daily averages hide."""
+    wh, samples = _samples_loaded(spark, input_dir)
+    bronze.load_google_type(wh, read_input(spark, input_dir, "google_pages"), google.SPEC_BY_TYPE["sleep"])
+    return asleep_awake(samples, bronze.google_table(wh, "google_health_sleep"))
+
+
 def rollup_check(rollup: DataFrame, from_samples: DataFrame) -> DataFrame:
     """Full alignment of provider rollups and sample statistics on (subject, day)."""
     r = rollup.select(
@@ -160,13 +195,16 @@ def late_samples_by_subject(spark: SparkSession, input_dir: str) -> DataFrame:
     return late_samples(read_input(spark, input_dir, "heart_rate_samples"))
 
 
+EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def duplicate_landings(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct rows (NULLs equal) and the extra copies."""
     frames = []
     for name, df in tables.items():
         frames.append(
             # a digest of the row, so that payloads are not shuffled
-            df.groupBy(F.sha2(F.to_json(F.struct(*df.columns)), 256)).count().agg(
+            df.groupBy(F.sha2(F.to_json(F.struct(*df.columns), {"timestampFormat": EXACT_TIME}), 256)).count().agg(
                 F.sum("count").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")
             ).select(
                 F.lit(name).alias("table_name"),

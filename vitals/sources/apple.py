@@ -6,17 +6,20 @@ An export is one ``HealthData`` document whose data sit in attributes:
 ``ActivitySummary`` per day.
 
 Each export is parsed once, on the executors and piece by piece, into a table of
-elements that all three bronze tables are built from.  A cut-off or malformed
-file contributes nothing and harms no other.
+elements that all three bronze tables are built from.  Exports come as a table
+or as files, which may be larger than an executor's memory.  A cut-off or
+malformed file contributes nothing and harms no other.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from xml.parsers import expat
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitals.functions import content_key, lenient_double
@@ -48,7 +51,10 @@ ATTRIBUTES = {
 }
 """The elements that are read, and their attributes."""
 ELEMENTS = ("element string, _pos bigint, attributes map<string, string>, statistics array<struct<type: string, sum: string>>, "
-            "subject_id bigint, _exported_at timestamp")
+            "export_id bigint, subject_id bigint, _exported_at timestamp")
+ROOT = "HealthData"
+FILE_PATH = r"subject_id=(-?\d+)/exported_at=(-?\d+)/export_id=(-?\d+)/[^/]+\.xml$"
+"""Where an export lies: by person, time of export (microseconds since 1970, UTC) and number."""
 PIECE = 1 << 20
 """Bytes of a file that are parsed before their elements are handed on."""
 
@@ -76,60 +82,123 @@ def complete_exports(exports: DataFrame) -> DataFrame:
     return exports.where(F.col("xml").rlike(ROOT_CLOSE))
 
 
-def _well_formed(document: bytes) -> bool:
-    try:
-        expat.ParserCreate("UTF-8").Parse(document, True)
-    except expat.ExpatError:
-        return False
-    return True
+class _Export:
+    """Parses one export piece by piece.  The last element, ``HealthData``, stands
+    for the file itself and comes only if the whole file was well-formed."""
 
+    def __init__(self):
+        self.ended, self.open, self.count, self.failed = [], [], 0, False
+        self.parser = expat.ParserCreate("UTF-8")
+        self.parser.StartElementHandler, self.parser.EndElementHandler = self._start, self._end
 
-def _elements(document: bytes) -> Iterator[list[tuple[str, int, dict, list]]]:
-    """Name, position, attributes and statistics of the elements that end in
-    each piece of a document."""
-    ended, open_, count = [], [], 0
-
-    def start(name: str, attributes: dict[str, str]) -> None:
-        nonlocal count
-        count += 1
-        if name == "WorkoutStatistics" and open_ and open_[-1][0] == "Workout":
-            open_[-1][3].append({"type": attributes.get("type"), "sum": attributes.get("sum")})
+    def _start(self, name: str, attributes: dict[str, str]) -> None:
+        self.count += 1
+        if name == "WorkoutStatistics" and self.open and self.open[-1][0] == "Workout":
+            self.open[-1][3].append({"type": attributes.get("type"), "sum": attributes.get("sum")})
         kept = {a: attributes[a] for a in ATTRIBUTES.get(name, ()) if a in attributes}
-        open_.append((name, count, kept, []))
+        self.open.append((name, self.count, kept, []))
 
-    def end(name: str) -> None:
-        element = open_.pop()
+    def _end(self, name: str) -> None:
+        element = self.open.pop()
         if name in ATTRIBUTES:
-            ended.append(element)
+            self.ended.append(element)
+
+    def feed(self, piece: bytes | memoryview, last: bool = False) -> list[tuple[str, int, dict, list]]:
+        """Name, position, attributes and statistics of the elements that end in ``piece``."""
+        if not self.failed:
+            try:
+                self.parser.Parse(piece, last)
+                if last:
+                    self.ended.append((ROOT, self.count + 1, {}, []))
+            except expat.ExpatError:
+                self.failed = True
+        ended, self.ended = self.ended, []
+        return ended
 
-    parser = expat.ParserCreate("UTF-8")
-    parser.StartElementHandler, parser.EndElementHandler = start, end
-    for at in range(0, len(document), PIECE):
-        parser.Parse(document[at : at + PIECE], at + PIECE >= len(document))
-        if ended:
-            yield ended
-            ended.clear()
+
+def _element_rows(found: list[tuple[str, int, dict, list]], **about: pa.Scalar) -> pa.RecordBatch:
+    names, places, attributes, statistics = zip(*found)
+    return pa.RecordBatch.from_arrays([
+        pa.array(names), pa.array(places, pa.int64()), pa.array([list(a.items()) for a in attributes], pa.map_(pa.string(), pa.string())),
+        pa.array(statistics, pa.list_(pa.struct([("type", pa.string()), ("sum", pa.string())]))), *(pa.repeat(x, len(found)) for x in about.values()),
+    ], names=["element", "_pos", "attributes", "statistics", *about])
 
 
 def elements(exports: DataFrame) -> DataFrame:
-    """The elements of all complete, well-formed exports, at any depth, with
-    their position in the file (see :data:`ELEMENTS`)."""
-    kinds = pa.map_(pa.string(), pa.string()), pa.list_(pa.struct([("type", pa.string()), ("sum", pa.string())]))
+    """The elements of all complete exports, at any depth, with their position in
+    the file (see :data:`ELEMENTS`).  Use them through :func:`well_formed`."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                document = batch["xml"][i].as_py().encode()
-                if not _well_formed(document):
+                document, export = memoryview(batch["xml"][i].as_buffer()), _Export()
+                for at in range(0, len(document), PIECE):
+                    if found := export.feed(document[at : at + PIECE], at + PIECE >= len(document)):
+                        yield _element_rows(found, export_id=batch["export_id"][i], subject_id=batch["subject_id"][i], _exported_at=batch["exported_at"][i])
+
+    return complete_exports(exports).select("export_id", "subject_id", "exported_at", "xml").mapInArrow(parse, ELEMENTS)
+
+
+def well_formed(found: DataFrame) -> DataFrame:
+    """Elements of the exports that were parsed to their end without an error."""
+    return found.join(found.where(F.col("element") == ROOT).select("export_id"), "export_id", "left_semi")
+
+
+def export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The export files anywhere under ``folder``: export_id, subject_id, the size
+    in bytes.  Files are found by :data:`FILE_PATH`; none at all is an error."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.xml").load(folder)
+    part = [F.regexp_extract("path", FILE_PATH, i).cast("long") for i in (1, 3)]
+    files = listed.where(F.col("path").rlike(FILE_PATH)).select(part[1].alias("export_id"), part[0].alias("subject_id"), "length")
+    if files.isEmpty():
+        raise FileNotFoundError(f"no Apple export under {folder}")
+    return files
+
+
+def file_elements(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`elements` of the export files under ``folder``, read as streams.
+
+    Spark's text reader cuts a file at every ``>``, so neither a file nor a long
+    line is ever held whole, and a file stays in one task, in its order.
+    """
+    largest = export_files(spark, folder).agg(F.max("length")).first()[0]
+    whole = spark.newSession()  # with settings of its own, which keep the reader from splitting files
+    whole.conf.set("spark.sql.session.timeZone", "UTC")
+    whole.conf.set("spark.sql.files.maxPartitionBytes", str(2**60))
+    whole.conf.set("spark.sql.files.openCostInBytes", str(largest + 1))
+    texts = whole.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.xml").option("lineSep", ">").text(folder)
+    texts = texts.select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, export, about, size, read = None, None, {}, 0, 0
+
+        def finished() -> Iterator[pa.RecordBatch]:
+            # Whether the file ends with a ">" shows in its size alone; the reader drops
+            # a byte order mark, which has three bytes.
+            if export is not None and (found := export.feed(b">" if (size - read) % 3 == 1 else b"", True)):
+                yield _element_rows(found, **about)
+
+        for batch in batches:
+            paths = batch["path"].dictionary_encode()
+            codes = paths.indices.to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(codes)) + 1), batch.num_rows]
+            for a, b in zip(edges, edges[1:]):
+                if a == b:
                     continue
-                for found in _elements(document):
-                    names, places, attributes, statistics = zip(*found)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(names), pa.array(places, pa.int64()), pa.array([list(a.items()) for a in attributes], kinds[0]),
-                        pa.array(statistics, kinds[1]), *(pa.repeat(batch[c][i], len(found)) for c in ("subject_id", "exported_at")),
-                    ], names=["element", "_pos", "attributes", "statistics", "subject_id", "_exported_at"])
-
-    return complete_exports(exports).select("subject_id", "exported_at", "xml").mapInArrow(parse, ELEMENTS)
+                here, text = paths.dictionary[int(codes[a])].as_py(), b">".join(batch["value"].slice(a, b - a).cast(pa.binary()).to_pylist())
+                if here != path:
+                    yield from finished()
+                    path, export, size, read = here, _Export(), batch["size"][a].as_py(), 0
+                    subject, exported, number = map(int, re.search(FILE_PATH, here).groups())
+                    about = {"export_id": pa.scalar(number), "subject_id": pa.scalar(subject), "_exported_at": pa.scalar(exported, pa.timestamp("us", "UTC"))}
+                else:
+                    text = b">" + text
+                read += len(text)
+                if found := export.feed(text):
+                    yield _element_rows(found, **about)
+        yield from finished()
+
+    return texts.where(F.col("path").rlike(FILE_PATH)).mapInArrow(parse, ELEMENTS)
 
 
 def _attributes(found: DataFrame, element: str) -> DataFrame:
