@@ -102,7 +102,8 @@ def exports(spark, *xmls):
 
 def test_apple_export_parse(spark):
     wh = warehouse(spark)
-    assert bronze.load_apple(wh, exports(spark, APPLE_XML)) == {"health_records": 5, "health_workouts": 1, "health_activity_summary": 1}
+    bronze.load_apple(wh, exports(spark, APPLE_XML))
+    assert [wh.row_count("bronze", t) for t in bronze.APPLE_TABLES] == [5, 1, 1]
     records = bronze.apple_table(wh, "health_records")
     nap = records.where("type like '%Sleep%'").first()
     assert (nap.value, nap.value_text) == (None, "HKCategoryValueSleepAnalysisAsleepREM")
@@ -133,7 +134,8 @@ def test_cut_off_exports_leave_empty_tables(spark):
 def test_malformed_export_is_refused_alone(spark):
     broken = APPLE_XML.replace("<ActivitySummary ", "<ActivitySummary <")  # damaged on purpose
     wh = warehouse(spark)
-    assert bronze.load_apple(wh, exports(spark, broken, APPLE_XML, None))["health_records"] == 5
+    bronze.load_apple(wh, exports(spark, broken, APPLE_XML, None))
+    assert wh.row_count("bronze", "health_records") == 5
 
 
 def test_workout_totals_fall_back_to_statistics(spark):

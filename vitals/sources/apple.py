@@ -144,15 +144,18 @@ def well_formed(found: DataFrame) -> DataFrame:
     return found.join(found.where(F.col("element") == ROOT).select("export_id"), "export_id", "left_semi")
 
 
+def _listed(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.xml").load(folder)
+
+
 def export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The export files anywhere under ``folder``: export_id, subject_id, the size
-    in bytes.  Files are found by :data:`FILE_PATH`; none at all is an error."""
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.xml").load(folder)
-    part = [F.regexp_extract("path", FILE_PATH, i).cast("long") for i in (1, 3)]
-    files = listed.where(F.col("path").rlike(FILE_PATH)).select(part[1].alias("export_id"), part[0].alias("subject_id"), "length")
-    if files.isEmpty():
+    """export_id and subject_id of the export files anywhere under ``folder``, empty
+    ones too.  Files are found by :data:`FILE_PATH`; none at all is an error."""
+    found = [re.search(FILE_PATH, path) for path in _listed(spark, folder).inputFiles()]  # names alone
+    files = [(int(place[3]), int(place[1])) for place in found if place]
+    if not files:
         raise FileNotFoundError(f"no Apple export under {folder}")
-    return files
+    return spark.createDataFrame(files, "export_id bigint, subject_id bigint")
 
 
 def file_elements(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +164,7 @@ def file_elements(spark: SparkSession, folder: str) -> DataFrame:
     Spark's text reader cuts a file at every ``>``, so neither a file nor a long
     line is ever held whole, and a file stays in one task, in its order.
     """
-    largest = export_files(spark, folder).agg(F.max("length")).first()[0]
+    largest = _listed(spark, folder).agg(F.max("length")).first()[0] or 0
     whole = spark.newSession()  # with settings of its own, which keep the reader from splitting files
     whole.conf.set("spark.sql.session.timeZone", "UTC")
     whole.conf.set("spark.sql.files.maxPartitionBytes", str(2**60))
