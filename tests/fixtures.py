@@ -46,7 +46,7 @@ def interval(start, end, offset=None):
     return iv
 
 
-def _record(kind, source, start, end, value, unit=""):
+def apple_record(kind, source, start, end, value, unit=""):
     return (f'<Record type="HK{kind}" sourceName="{source}"{f' unit="{unit}"' if unit else ""} startDate="{start} +0300" '
             f'endDate="{end} +0300" value="{value}"/>')
 
@@ -54,11 +54,11 @@ def _record(kind, source, start, end, value, unit=""):
 # A Tuesday of an invented person who walks, naps and rows.
 APPLE_XML = "\n".join([
     "<HealthData>",
-    _record("QuantityTypeIdentifierStepCount", "Pocket", "2025-11-18 13:05:00", "2025-11-18 13:20:00", 431, "count"),
-    _record("QuantityTypeIdentifierStepCount", "Pocket", "2025-11-18 18:40:00", "2025-11-18 19:10:00", 2577, "count"),
-    _record("QuantityTypeIdentifierHeartRate", "Wrist", "2025-11-18 13:06:00", "2025-11-18 13:06:00", 71, "count/min"),
-    _record("QuantityTypeIdentifierHeartRate", "Wrist", "2025-11-18 18:50:00", "2025-11-18 18:50:00", 99, "count/min"),
-    _record("CategoryTypeIdentifierSleepAnalysis", "Wrist", "2025-11-18 14:00:00", "2025-11-18 14:45:00", "HKCategoryValueSleepAnalysisAsleepREM"),
+    apple_record("QuantityTypeIdentifierStepCount", "Pocket", "2025-11-18 13:05:00", "2025-11-18 13:20:00", 431, "count"),
+    apple_record("QuantityTypeIdentifierStepCount", "Pocket", "2025-11-18 18:40:00", "2025-11-18 19:10:00", 2577, "count"),
+    apple_record("QuantityTypeIdentifierHeartRate", "Wrist", "2025-11-18 13:06:00", "2025-11-18 13:06:00", 71, "count/min"),
+    apple_record("QuantityTypeIdentifierHeartRate", "Wrist", "2025-11-18 18:50:00", "2025-11-18 18:50:00", 99, "count/min"),
+    apple_record("CategoryTypeIdentifierSleepAnalysis", "Wrist", "2025-11-18 14:00:00", "2025-11-18 14:45:00", "HKCategoryValueSleepAnalysisAsleepREM"),
     '<Workout workoutActivityType="HKWorkoutActivityTypeRowing" sourceName="Wrist" startDate="2025-11-18 20:00:00 +0300" '
     'endDate="2025-11-18 20:42:00 +0300" totalDistance="7.75" totalEnergyBurned="411.5"/>',
     '<ActivitySummary dateComponents="2025-11-18" activeEnergyBurned="612" activeEnergyBurnedGoal="580" appleExerciseTime="51" '
