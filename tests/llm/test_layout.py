@@ -20,6 +20,16 @@ def test_shards_are_exact_and_gapless(spark, odd_docs, no_docs):
     assert sharding.shuffle_into_shards(no_docs, 16).count() == 0
 
 
+def test_shards_keep_their_sizes_where_files_are_short(spark):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 7)
+    try:
+        found = sharding.shuffle_into_shards(spark.range(0, 100, 1, 2), 4).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert sorted((r.shard, r.slot) for r in found) == [(s, i) for s in range(4) for i in range(25)]
+    assert sorted(r.id for r in found) == list(range(100))
+
+
 def test_texts_travel_into_the_shards(odd_docs, tmp_path, monkeypatch):
     odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
     dealt, shuffle = [], sharding.shuffle_into_shards

@@ -30,22 +30,37 @@ def bucket_sizes(rows: int, shards: int, bucket_rows: int = BUCKET_ROWS) -> tupl
     return np.array(sizes, np.int64), np.repeat(np.arange(shards), pieces)
 
 
-def draw(colours: np.ndarray, n: int, rng: np.random.Generator) -> np.ndarray:
-    """How many of each colour are among ``n`` balls drawn without return.
+def hypergeometric(good: int, bad: int, n: int, rng: np.random.Generator, limit: int = 10**9) -> int:
+    """How many good balls are among ``n`` drawn without return.
 
-    Exact below 10^9 balls, the bound of the generator; above, the split of a
-    colour group is drawn from the normal law with the same mean and variance.
+    From ``limit`` balls on, which is the bound of numpy's generator, each ball
+    is first taken with probability n / (good + bad).  The few that are then
+    missing or too many are drawn from those left or those taken, so every
+    choice of n balls stays equally likely at any size.
     """
+    balls = good + bad
+    if balls < limit:
+        return int(rng.hypergeometric(good, bad, n)) if balls else 0
+    if n <= 32:
+        found = 0
+        for drawn in range(n):
+            found += int(rng.integers(balls - drawn)) < good - found
+        return found
+    if 2 * n > balls:
+        return good - hypergeometric(good, bad, balls - n, rng, limit)
+    taken, other = int(rng.binomial(good, n / balls)), int(rng.binomial(bad, n / balls))
+    missing = n - taken - other
+    if missing >= 0:
+        return taken + hypergeometric(good - taken, bad - other, missing, rng, limit)
+    return taken - hypergeometric(taken, other, -missing, rng, limit)
+
+
+def draw(colours: np.ndarray, n: int, rng: np.random.Generator) -> np.ndarray:
+    """How many of each colour are among ``n`` balls drawn without return."""
     if len(colours) == 1:
         return np.array([n], np.int64)
     half = len(colours) // 2
-    good, bad = int(colours[:half].sum()), int(colours[half:].sum())
-    if good + bad < 10**9:
-        left = int(rng.hypergeometric(good, bad, n)) if good + bad else 0
-    else:
-        all_ = good + bad
-        spread = math.sqrt(n * good / all_ * bad / all_ * (all_ - n) / (all_ - 1))
-        left = min(good, n, max(0, n - bad, round(rng.normal(n * good / all_, spread))))
+    left = hypergeometric(int(colours[:half].sum()), int(colours[half:].sum()), n, rng)
     return np.concatenate((draw(colours[:half], left, rng), draw(colours[half:], n - left, rng)))
 
 

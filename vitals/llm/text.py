@@ -42,9 +42,10 @@ def bound_batches(spark: SparkSession) -> None:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back: later steps do not
-    repeat its work, and a lost executor costs nothing that was written."""
+    repeat its work, and a lost executor costs nothing that was written.  Each
+    partition is one file, whatever the session says about rows in a file."""
     path = f"{run_folder(df.sparkSession, name)}/data"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("maxRecordsPerFile", 0).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
