@@ -93,6 +93,12 @@ def test_near_duplicates(spark):
     assert sorted(map(tuple, near_duplicates.near_duplicates(docs).collect())) == all_pairs(rows)
 
 
+def test_sets_that_share_many_shingles_meet_once(spark):
+    rare = near_duplicates.pack(np.arange(1, 31, dtype=np.uint64), keep=slice(0, 6))
+    sets = spark.createDataFrame([(k, k, 100, rare) for k in (5, 3, 9)], "key bigint, family bigint, n bigint, rare binary")
+    assert sorted(map(tuple, near_duplicates.shared_shingles(sets).collect())) == [(3, 3, 3), (5, 5, 3), (9, 9, 3)]
+
+
 def test_one_of_each(odd_docs, no_docs):
     kept = near_duplicates.one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns
