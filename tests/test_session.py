@@ -3,9 +3,11 @@
 import threading
 import time
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from vitals.session import concurrently
+from vitals.session import BATCH_BYTES, concurrently, configure
 
 
 def test_results_come_back_in_call_order():
@@ -50,3 +52,14 @@ def test_one_call_or_one_worker_runs_in_the_calling_thread():
     me = threading.get_ident()
     assert concurrently([threading.get_ident]) == [me]
     assert concurrently([threading.get_ident] * 2, max_workers=1) == [me, me]
+
+
+def test_large_values_travel_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    rows = configure(spark).range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    assert max(r.size for r in rows.mapInArrow(sizes, "size bigint").collect()) < 2 * BATCH_BYTES
