@@ -12,7 +12,7 @@ from tests.fixtures import (APPLE_XML, EXPORT_DDL, PAGE_DDL, SAMPLE_DDL, WEATHER
                             points)
 from vitals.operators.store import Warehouse
 from vitals.plans import bronze, build, deliveries, insights
-from vitals.session import run_folder
+from vitals.session import BATCH_BYTES, run_folder
 from vitals.sources import apple
 
 INPUTS = {"google_pages": PAGE_DDL, "heart_rate_samples": SAMPLE_DDL, "apple_exports": EXPORT_DDL,
@@ -65,6 +65,12 @@ def test_a_long_file_is_parsed_piece_by_piece(spark, tmp_path):
     assert found.where("element = 'Record'").select(F.col("attributes")["value"]).distinct().count() == 60_000
 
 
+def test_tasks_read_a_bounded_share_of_the_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(apple, "TASK_BYTES", 1, raising=False)
+    write_exports(tmp_path, {n: APPLE_XML for n in range(40)})
+    assert apple.file_elements(spark, str(tmp_path)).rdd.getNumPartitions() == 40
+
+
 def test_a_folder_without_exports_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no Apple export"):
         deliveries.load_apple_files(Warehouse(spark, run_folder(spark, "none")), str(tmp_path))
@@ -182,3 +188,9 @@ def test_failed_checks_are_stored_as_the_outcome(spark):
     build.refresh_weather(spark, folder, store)
     outcomes = {r.source: (r.built, r.passed, r.failed_checks) for r in Warehouse(spark, store).read("reports", "refresh_outcomes").collect()}
     assert outcomes == {"withings": (True, False, 1), "weather": (True, True, 0)}
+
+
+def test_field_inventory_bounds_what_a_worker_holds(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    deliveries.google_field_inventory(spark, landed(spark))
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == str(BATCH_BYTES)
