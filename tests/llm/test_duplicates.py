@@ -99,6 +99,19 @@ def test_sets_that_share_many_shingles_meet_once(spark):
     assert sorted(map(tuple, near_duplicates.shared_shingles(sets).collect())) == [(3, 3, 3), (5, 5, 3), (9, 9, 3)]
 
 
+def test_links_grow_with_the_copies_not_their_pairs(spark):
+    common = np.arange(1, 101, dtype=np.uint64) << np.uint64(24)
+    family = [np.append(common, np.uint64(200 + i) << np.uint64(24)) for i in range(80)]
+    others = [(np.arange(1, 101, dtype=np.uint64) + np.uint64(1000 * i)) << np.uint64(24) for i in range(1, 41)]
+    rows = spark.createDataFrame(
+        [(k, len(s), near_duplicates.pack(s, keep=slice(3, 8))) for k, s in enumerate(family + others)], "key bigint, n bigint, hashes binary")
+    members = rows.select("key", F.col("key").alias("family"), F.lit(7).cast("long").alias("bucket"))
+    links = near_duplicates.links_between(members, rows)
+    assert links.count() == 79
+    assert {r.node: r.component for r in components(links).collect()} == {k: 0 for k in range(80)}
+    assert set(range(80)) <= {r.key for r in near_duplicates.within_reach(members, rows).collect()}
+
+
 def test_one_of_each(odd_docs, no_docs):
     kept = near_duplicates.one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns
