@@ -4,13 +4,15 @@ import math
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.conftest import prose
 from vitals.llm import licenses, personal_data, toxicity
-from vitals.llm.text import word_hashes
+from vitals.llm.text import text_bytes, word_hashes
 
 
 def test_phrases_and_places(spark):
@@ -176,3 +178,22 @@ def test_many_notices_take_linear_time():
         return time.process_time() - start
 
     assert seconds(80_000) < 5 + 20 * seconds(8_000)
+
+
+def test_memory_of_scoring_does_not_follow_the_batch():
+    texts = pa.array([prose(i, 400) + "." for i in range(2000)] + [None, ""])
+    model = toxicity.Model(np.zeros(0, np.uint32), np.zeros(0), -1.0)
+    tracemalloc.start()
+    scores, offending = toxicity.scored(texts, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * texts.nbytes
+    assert len(scores) == len(offending) == len(texts) and scores[:50].equals(toxicity.scored(texts[:50], model)[0])
+
+
+def test_words_hash_alike_in_any_company():
+    words = [f"w{i}" * (1 + i % 5) for i in range(50_000)]
+    data, at = text_bytes(pa.array(words))
+    together = word_hashes(data, at[:-1], at[1:])
+    assert len(set(together.tolist())) == len(set(words))
+    assert all(word_hashes(data, at[i : i + 1], at[i + 1 : i + 2])[0] == together[i] for i in range(0, 50_000, 997))

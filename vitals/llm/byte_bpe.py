@@ -59,6 +59,9 @@ def expand(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
 
 
+PIECE = 1 << 16
+"""Token ids that are decoded at once."""
+
 BLOCKS = "block bigint, doc_ids array<bigint>, sizes array<int>, codes binary"
 WORDS = "block bigint, part int, sizes binary, words binary"
 ANSWERS = "block bigint, part int, sizes binary, ids binary"
@@ -161,7 +164,8 @@ def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
             lists = batch["ids"]
             ids = lists.flatten().to_numpy()
             counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
-            out = data[runs(starts[ids], lengths[ids])]
+            pieces = np.array_split(ids, len(ids) // PIECE + 1)  # a position takes eight times its byte
+            out = np.concatenate([data[runs(starts[piece], lengths[piece])] for piece in pieces])
             ends = np.concatenate(([0], np.cumsum(totals(lengths[ids], np.concatenate(([0], np.cumsum(counts)))))))
             decoded = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(out))])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], lists, decoded], names=["doc_id", "ids", "decoded"])

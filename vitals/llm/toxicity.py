@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitals.llm.text import LOWER, read_documents, text_bytes, totals, word_hashes, word_spans
+from vitals.llm.text import LOWER, portions, read_documents, text_bytes, totals, word_hashes, word_spans
 
 SAMPLE = 4_000
 """Most training texts of each label."""
@@ -32,6 +32,8 @@ LEAST_TEXTS = 4
 """Training texts that must share a word before it gets a weight."""
 PIECE = 1 << 19
 """Words that the fit takes at once, to keep the driver small."""
+PORTION_BYTES = 1 << 20
+"""Bytes of text that a task splits into words at once, to keep Python workers small."""
 STEM = 5
 """Bytes of a word's beginning that count as a word too: insults are inflected."""
 
@@ -173,7 +175,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> M
     sample = texts.join(F.broadcast(docs.sparkSession.createDataFrame(chosen, "doc_id bigint, toxic int")), "doc_id")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(a, z - a) for b in batches for a, z in portions(b["text"], PORTION_BYTES)):
             _, _, per_text, words, at = sentences(batch["text"])
             spans = list(zip(per_text[:-1], per_text[1:]))
             yield pa.RecordBatch.from_arrays([
@@ -195,6 +197,12 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> M
 
 def scored(texts: pa.Array, model: Model) -> tuple[pa.Array, pa.Array]:
     """Score and offending sentences of each text."""
+    parts = [_scored(texts.slice(a, b - a), model) for a, b in portions(texts, PORTION_BYTES)]
+    scores, offending = zip(*parts)
+    return pa.concat_arrays(scores), pa.concat_arrays(offending)
+
+
+def _scored(texts: pa.Array, model: Model) -> tuple[pa.Array, pa.Array]:
     table, weights = np.append(model.words, np.uint32(2**32 - 1)), np.append(model.weights, 0.0)
     data, edges, per_text, words, at = sentences(texts)
     place = np.searchsorted(table[:-1], words)
